@@ -137,8 +137,15 @@ def _round_value(x: str, i: str, modulus: str) -> str:
     )
 
 
+def _sql_text(s: str) -> str:
+    return s.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _feistel(col: str, alphabet: str, decrypt: bool) -> str:
     radix = len(alphabet)
+    if radix < 2 or len(set(alphabet)) != radix:
+        raise ValueError("alphabet needs at least two distinct symbols")
+    alphabet = _sql_text(alphabet)
     chars = f"split({col}, '')"
     n = f"size({chars})"
     u = f"cast(ceil({n} / 2.0) as int)"
@@ -184,3 +191,21 @@ def ff3_encrypt(col_name: str, alphabet: str = DIGITS) -> Column:
 
 def ff3_decrypt(col_name: str, alphabet: str = DIGITS) -> Column:
     return F.expr(_feistel(f"`{col_name}`", alphabet, decrypt=True))
+
+
+def attach_alphabet_cipher(
+    df: DataFrame, column: str, out_col: str, alphabet: str, width: int, cipher: Cipher
+) -> DataFrame:
+    """Tokenize ``column`` over a fitted ``alphabet`` into ``out_col``.
+
+    Values are right-padded to ``width`` with the alphabet's first symbol and
+    encrypted with the FF3-1 rounds at radix ``len(alphabet)``; empty values
+    give null.  The token replaces ``column`` in the output.
+    """
+    if len(alphabet) < 2:
+        return df.withColumn(out_col, F.lit(None).cast("string")).drop(column)
+    padded = F.rpad(F.col(column), F.greatest(F.lit(width), F.length(column)), alphabet[0])
+    tmp = f"__fit_in_{column}"
+    out = cipher.attach(df.withColumn(tmp, F.when(F.col(column) != "", padded)))
+    out = out.withColumn(out_col, ff3_encrypt(tmp, alphabet))
+    return detach(out).drop(tmp, column)

@@ -124,8 +124,9 @@ def detokenize(df: DataFrame, column: str, out_col: str, cipher: Cipher, alphabe
 
 
 def hash_ids(df: DataFrame, column: str, out_col: str, key: HmacKey) -> DataFrame:
-    """HMAC-SHA-256 pseudonym of the normalized ID (64 lower-case hex)."""
-    norm = pad_id(drop_float_suffix(trim_ws(F.col(column))))
+    """HMAC-SHA-256 pseudonym of the ID normalized as :func:`pad_id`
+    (64 lower-case hex characters); null or empty gives null."""
+    norm = pad_id(F.col(column))
     out = key.attach(df.withColumn("__hash_in", norm))
     out = out.withColumn(
         out_col,

@@ -86,6 +86,7 @@ def structure_reports(
     rules: RuleSet,
     residual_col: str = "residual",
     stats: bool = False,
+    clean: bool = True,
 ) -> DataFrame:
     """Strip boilerplate, extract every field in order and clean the fields.
 
@@ -98,6 +99,8 @@ def structure_reports(
     for rule in rules.fields:
         df = extract_rule(df, residual_col, rule, f"extracted_{rule.key}", stats=stats)
     fixes = {}
+    if not clean:
+        return df
     if "specimen" in rules.keys:
         guard = rules.field("specimen").guard
         fixes["extracted_specimen"] = clean_specimen(F.col("extracted_specimen"), guard.token if guard else "육")

@@ -155,6 +155,7 @@ class ReleaseRun:
     reconcile_path: str
     audit_path: str
     leak_path: str
+    run_id: str
 
 
 def run_release(
@@ -203,6 +204,7 @@ def run_release(
         run.reconcile_path,
         audit_path,
         leak_path,
+        run_id,
     )
 
 
@@ -210,27 +212,18 @@ def release_pathology_reports(spark: SparkSession, data_dir: str, cipher: Cipher
     return run_release(spark, data_dir, cipher).release
 
 
-def _protected_work(spark: SparkSession, data_dir: str, rules: RuleSet | None = None) -> tuple[DataFrame, dict]:
-    rules = rules or site_rules()
-    structured = run_structuring(spark, data_dir, rules).structured
-    policies = load_policies(spark, data_dir)
-    return deidentified_frame(structured, policies, keep_inputs=True), policies
-
-
 def audit_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells changed per protected column and policy, with no cell values."""
-    rules = site_rules()
-    structured = run_structuring(spark, data_dir, rules).structured
-    policies = load_policies(spark, data_dir)
-    work = deidentified_frame(structured, policies, keep_inputs=True)
-    return deid.audit_counts(work, deid.covered_columns(structured, policies))
+    """Cells changed per protected column and policy, with no cell values
+    (the audit record of one release run)."""
+    run = run_release(spark, data_dir)
+    return spark.read.json(run.audit_path).where(F.col("run_id") == run.run_id).select(
+        "column_name", "policy", "n_rows", "n_null_in", "n_changed"
+    )
 
 
 def leak_check_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Released cells that still contain a protected source value."""
-    rules = site_rules()
-    work, policies = _protected_work(spark, data_dir, rules)
-    return deid.leak_rows(work, policies, release_columns(rules))
+    return spark.read.parquet(run_release(spark, data_dir).leak_path)
 
 
 def reports_per_year_age_band(spark: SparkSession, data_dir: str, rules: RuleSet | None = None) -> DataFrame:
