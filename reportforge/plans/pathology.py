@@ -49,14 +49,18 @@ def field_columns(rules: RuleSet) -> list[str]:
     return [f"extracted_{k}" for k in rules.keys]
 
 
-def structured_frame(reports: DataFrame, rules: RuleSet | None = None, stats: bool = False) -> DataFrame:
+def structured_frame(
+    reports: DataFrame, rules: RuleSet | None = None, stats: bool = False, parallel: bool = True
+) -> DataFrame:
     """Lazy structuring of report rows: 25 fields, leftover text and checks.
 
     Output: ``row_id``, the three workbook twins, ``extracted_*``,
     ``residual``, ``residual_ok`` and ``agrees``.  One row per input row.
     """
     rules = rules or site_rules()
-    base = spread(reports.select(*REPORT_COLUMNS))
+    base = reports.select(*REPORT_COLUMNS)
+    if parallel and not reports.isStreaming:
+        base = spread(base)
     out = st.structure_reports(base, "pathology_report", rules, stats=stats)
     out = out.withColumns(
         {"residual_ok": is_blank(F.col("residual")), "agrees": val.twins_agree(out, rules.twins)}
