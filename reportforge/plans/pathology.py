@@ -23,9 +23,12 @@ from ..operators import validate as val
 from ..rules import RuleSet, pathology_rules
 from ..session import checkpoint_root, new_output_path, new_stage_path, read_table, spread
 
-# Hospital line and e-signature sentence printed on every page of the reports
-# these jobs read.  Pass other values for another site's layout.
-SITE_INSTITUTION = "가람의료원"
+# The department line that opens every page header and footer of the reports
+# these jobs read: a hospital name at the start of a line, a space, then
+# 병리과 (pathology department).  It serves every site of this layout; the
+# space keeps a referring department such as 임상병리과 from matching.  Pass
+# another pattern, and the e-signature sentence, for another layout.
+SITE_INSTITUTION = r"^[ \t\u3000]*[가-힣A-Za-z]+[ \t\u3000]+병리과"
 SITE_SIGNATURE = r"본\s*결과지는\s*전자서명\s*되었습니다."
 
 # Public FF3-1 sample key and tweak (NIST SP 800-38G Rev. 1 test data), used
