@@ -44,16 +44,23 @@ def extract_rule(df: DataFrame, text_col: str, rule: Rule, value_col: str, stats
     """
     jp = to_java(rule.pattern).pattern
     text = F.col(text_col)
-    captures = F.regexp_extract_all(text, F.lit(jp), 1)
+    # The value needs only the first match: ``regexp_extract`` stops there and
+    # gives '' when nothing matches, which becomes null like an empty capture.
+    # Stats need every match, so only they pay for ``regexp_extract_all``.
+    first = F.regexp_extract(text, jp, 1)
     cols: dict[str, Column] = {}
     if rule.guard is None and not stats:
-        cols[value_col] = nonblank_or_null(trim_ws(F.get(captures, 0)))
+        cols[value_col] = nonblank_or_null(trim_ws(first))
         cols[text_col] = delete_matches(text, jp)
         return df.withColumns(cols)
 
     caps_col = f"__caps_{rule.key}"
-    df = df.withColumn(caps_col, captures)
-    raw = F.get(F.col(caps_col), 0)
+    if stats:
+        df = df.withColumn(caps_col, F.regexp_extract_all(text, F.lit(jp), 1))
+        raw = F.get(F.col(caps_col), 0)
+    else:
+        df = df.withColumn(caps_col, first)
+        raw = F.col(caps_col)
     value = nonblank_or_null(trim_ws(raw))
     new_text = delete_matches(text, jp)
     fired = F.lit(False)
