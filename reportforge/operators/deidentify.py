@@ -48,7 +48,13 @@ def policies_from_rows(rows: list[dict]) -> dict[str, Policy]:
         raise ValueError("empty policy set")
     out: dict[str, Policy] = {}
     for r in rows:
-        out[r["target"]] = Policy(r["deidentification_policy"], r.get("method"), r.get("anonymization_value"))
+        policy, method, value = r["deidentification_policy"], r.get("method"), r.get("anonymization_value")
+        if policy == "anonymization" and method is None and value is not None:
+            # An anonymization row that names a mask value but no method is
+            # read as masking: protecting the column is the safe reading,
+            # whereas skipping it would release the value.
+            method = "masking"
+        out[r["target"]] = Policy(policy, method, value)
     return out
 
 
