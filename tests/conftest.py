@@ -36,3 +36,8 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
