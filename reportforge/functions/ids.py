@@ -38,8 +38,10 @@ def zfill_id(c: Column, width: int = 8) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), F.lpad(t, F.greatest(F.length(t), F.lit(width)), "0")).otherwise(t)
 
 
-# A registry ID is valid when it is 4 to 8 ASCII digits, or starts with T, S or E.
-VALID_ID_PATTERN = r"^([0-9]{4,8}|[TtSsEe].*)$"
+# A registry ID is valid when it is exactly 4 to 8 ASCII digits, or starts
+# with T, S or E in either case.  ``\A`` and ``\z`` anchor the whole value, so
+# surrounding white space (a trailing newline included) makes it invalid.
+VALID_ID_PATTERN = r"\A(?:[0-9]{4,8}|[TtSsEe][\s\S]*)\z"
 
 
 def is_valid_id(c: Column) -> Column:

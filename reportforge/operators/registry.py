@@ -33,13 +33,15 @@ def backfill(
 ) -> DataFrame:
     """Update-join ``value`` from ``lookup`` on ``keys``, null matching null.
 
-    The lookup is reduced to one row per key (largest ``order``) with a
-    partially aggregated ``max_by``; a matched row takes the lookup value even
+    The lookup is reduced to one row per key (largest ``order``, ties to the
+    larger value) with a partially aggregated ``max_by``; a matched row takes the lookup value even
     when it is null, an unmatched row keeps its own.  Row count unchanged.
     Null-safe equality is spelled as an equi-join on (is-null flag, value)
     pairs so the join stays a hash or sort-merge join.
     """
-    reduced = lookup.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order)).alias("__v"))
+    # Ties on ``order`` go to the later value (a null value last), so the
+    # chosen row never depends on how the lookup happens to be partitioned.
+    reduced = lookup.groupBy(*keys).agg(F.max_by(F.col(value), F.struct(order, value)).alias("__v"))
     left_keys, right_keys = [], []
     lk = df
     rk = reduced

@@ -19,6 +19,38 @@ PET_KEY = "pet_row_id"
 BROADCAST_COHORT_LIMIT = 1_000_000
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs below
+# whose result SQL can state; tests compare each job with it.
+STAGING_TAGS_SQL = """
+SELECT pet_row_id,
+       CASE WHEN coalesce(contains(lower(findings), 'staging'), false) THEN 'staging' ELSE '' END AS scan_purpose
+FROM pet_reports
+"""
+
+STAGING_COHORT_SQL = """
+SELECT pet_row_id, source_file, source_row, patient_no, exam_date, findings
+FROM pet_reports
+WHERE coalesce(contains(lower(findings), 'staging'), false)
+"""
+
+STAGING_TAG_COUNTS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN coalesce(contains(lower(findings), 'staging'), false) THEN 'staging' ELSE '' END AS v
+  FROM pet_reports
+)
+SELECT v AS value, count(*) AS n_rows FROM t WHERE v <> ''
+GROUP BY v ORDER BY n_rows DESC, value
+"""
+
+CURRENT_ANSWERS_SQL = """
+SELECT task, request_id, answer_id, response, error, n_answers FROM (
+  SELECT *, row_number() OVER (PARTITION BY task, request_id ORDER BY answered_at DESC, answer_id DESC) AS rn,
+         count(*) OVER (PARTITION BY task, request_id) AS n_answers
+  FROM model_answers
+) WHERE rn = 1
+"""
+
+
 def tagged(pets: DataFrame) -> DataFrame:
     return pets.withColumn("scan_purpose", co.tag_keyword(F.col("findings"), "staging"))
 

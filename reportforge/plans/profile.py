@@ -7,8 +7,48 @@ from pyspark.sql import functions as F
 
 from ..operators import profile as pr
 from ..operators.cohort import tag_keyword
+from ..functions.sql_fragments import WHITE_SPACE, normalized_patient_id
 from ..session import read_table
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs below
+# whose result SQL can state; tests compare each job with it.
+REPORTS_PER_PATIENT_SQL = f"""
+WITH n AS (
+  SELECT {normalized_patient_id("patient_id")} AS pid, pathology_id, received_at FROM pathology_reports
+)
+SELECT pid AS patient_id, count(*) AS n_reports, count(DISTINCT pathology_id) AS n_distinct_reports,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM n WHERE pid IS NOT NULL
+GROUP BY pid
+"""
+
+PATIENTS_IN_PATHOLOGY_AND_PET_SQL = f"""
+WITH p AS (
+  SELECT pid, count(*) AS n_pathology FROM (
+    SELECT {normalized_patient_id("patient_id")} AS pid FROM pathology_reports
+  ) WHERE pid IS NOT NULL GROUP BY pid
+), q AS (
+  SELECT pid, count(*) AS n_pet, count(*) FILTER (WHERE staging) AS n_staging FROM (
+    SELECT {normalized_patient_id("patient_no")} AS pid,
+           coalesce(contains(lower(findings), 'staging'), false) AS staging
+    FROM pet_reports
+  ) WHERE pid IS NOT NULL GROUP BY pid
+)
+SELECT p.pid AS patient_id, n_pathology, n_pet, n_staging FROM p JOIN q USING (pid)
+"""
+
+LATE_REPORTS_SQL = f"""
+WITH d AS (
+  SELECT row_id, received_at,
+         try_strptime(regexp_extract(pathology_report,
+             '결 과 일{WHITE_SPACE}*:{WHITE_SPACE}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d') AS start_ts
+  FROM pathology_reports
+), s AS (
+  SELECT row_id, CAST(floor(epoch(received_at - start_ts)) AS BIGINT) AS secs FROM d WHERE start_ts IS NOT NULL
+)
+SELECT row_id, CAST(floor(secs / 86400) AS BIGINT) AS delay_days FROM s WHERE secs > 30 * 86400
+"""
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pathology_reports")

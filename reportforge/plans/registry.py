@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ff3 import Cipher, attach_alphabet_cipher
 from ..functions.ids import pad_id
+from ..functions.sql_fragments import padded_id
 from ..operators import deidentify as deid
 from ..operators import registry as reg
 from ..session import new_output_path, read_table
@@ -15,6 +16,56 @@ from .pathology import sample_cipher
 
 REGISTRY_COLUMNS = ("registry_file", "row_no", "ptid", "pt_name", "req_date", "exam_date", "dept")
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs below
+# whose result SQL can state; tests compare each job with it.
+PADDED_IDS_SQL = f"""
+SELECT registry_file, row_no, ptid AS ptid_raw, {padded_id("ptid")} AS ptid
+FROM registry_rows
+"""
+
+INVALID_ID_ROWS_SQL = r"""
+SELECT registry_file, row_no, ptid, pt_name, req_date, exam_date, dept
+FROM registry_rows
+WHERE NOT coalesce(regexp_full_match(ptid, '(?s)[0-9]{4,8}|[TtSsEe].*'), false)
+"""
+
+ROWS_WITHOUT_JUNK_SQL = r"""
+SELECT registry_file, row_no, ptid, pt_name, req_date, exam_date, dept
+FROM registry_rows
+WHERE NOT (pt_name IS NULL AND exam_date IS NULL
+           AND (ptid IS NULL OR ptid IN ('0', '0.') OR contains(ptid, '\') OR contains(ptid, '12:')))
+"""
+
+BACKFILLED_EXAM_DATES_SQL = """
+WITH reduced AS (
+  SELECT ptid, req_date, exam_date, true AS hit FROM (
+    SELECT *, row_number() OVER (PARTITION BY ptid, req_date ORDER BY seq DESC, exam_date DESC NULLS LAST) AS rn
+    FROM exam_lookup
+  ) WHERE rn = 1
+)
+SELECT l.registry_file, l.row_no, l.ptid, l.pt_name, l.req_date,
+       CASE WHEN r.hit THEN r.exam_date ELSE l.exam_date END AS exam_date,
+       l.dept, coalesce(r.hit, false) AS matched
+FROM registry_rows l
+LEFT JOIN reduced r
+  ON l.ptid IS NOT DISTINCT FROM r.ptid AND l.req_date IS NOT DISTINCT FROM r.req_date
+"""
+
+MONTHLY_EXAM_COUNTS_SQL = """
+SELECT CAST(date_trunc('month', exam_date) AS DATE) AS month, count(*) AS n_rows
+FROM registry_rows
+GROUP BY 1
+ORDER BY 1 ASC NULLS LAST
+"""
+
+MASKED_NAME_AND_DEPT_SQL = """
+SELECT registry_file, row_no, ptid,
+       CASE WHEN pt_name IS NOT NULL THEN 'OOOO' END AS pt_name,
+       req_date, exam_date,
+       CASE WHEN dept IS NOT NULL THEN 'OOOO' END AS dept
+FROM registry_rows
+"""
+
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_rows").select(*REGISTRY_COLUMNS)

@@ -1,8 +1,10 @@
 """Session-level helpers: table loading and stage locations.
 
 Stage tables and checkpoints live under the shared folder the cluster names in
-``spark.checkpoint.dir``.  The library never invents a machine-local folder;
-if the setting is absent it stops with a clear message.
+``spark.checkpoint.dir``.  The library never invents a machine-local folder:
+when the setting is absent it uses a folder under the session's warehouse
+directory (``spark.sql.warehouse.dir``, shared storage on a cluster) and
+records that choice in the session so every later step agrees.
 """
 
 from __future__ import annotations
@@ -23,10 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage so stage "
-            "tables and checkpoints survive executor loss"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; point "
+                "spark.checkpoint.dir at shared storage so stage tables survive executor loss"
+            )
+        root = f"{warehouse.rstrip('/')}/reportforge-checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
