@@ -10,11 +10,12 @@ require (the first match is kept, all matches are consumed).
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import delete_matches, is_blank, java, nonblank_or_null, to_java, trim_ws
+from ..functions.text import delete_matches, is_blank, java, literal_pattern, nonblank_or_null, to_java, trim_ws
 from ..rules import Rule, RuleSet
 
 HANGUL_NAME_IN_BRACKETS = r"\[[가-힣]+\]"
@@ -131,3 +132,55 @@ def extract_section(df: DataFrame, text_col: str, heading: str, end_marker: str)
         r"\s*" + re.escape(heading) + r"[^\n]*\n(?P<section>[\s\S]*?)(?=\n\s*" + re.escape(end_marker) + ")",
     )
     return extract_rule(df.withColumn("text", F.col(text_col)), "text", rule, "value")
+
+
+@dataclass(frozen=True)
+class Section:
+    """A bracket-headed section of a report.
+
+    ``kind`` is ``extraction`` (the body goes to ``<name>_raw``) or ``remove``
+    (the section only leaves the remaining text).
+    """
+
+    name: str
+    heading: str
+    kind: str = "extraction"
+
+    def __post_init__(self) -> None:
+        if self.kind not in ("extraction", "remove"):
+            raise ValueError(f"section {self.name!r}: unknown kind {self.kind!r}")
+
+
+def structure_sections(
+    df: DataFrame,
+    text_col: str,
+    sections: tuple[Section, ...],
+    original_col: str | None = "original",
+    remaining_col: str | None = None,
+    next_heading: str = "【",
+) -> DataFrame:
+    """Split report text into named sections.
+
+    A section's body is the text after the first occurrence of its heading up
+    to the next ``next_heading`` character or the end, trimmed; an absent
+    heading gives null.  Extraction sections go to ``<name>_raw``.  With
+    ``original_col`` the unchanged text is kept under that name; with
+    ``remaining_col`` the text minus every section (heading and body) is kept.
+    One regular expression per section, evaluated row by row in the scan.
+    """
+    text = F.col(text_col)
+    stop = literal_pattern(next_heading)
+    cols: dict[str, Column] = {}
+    if original_col:
+        cols[original_col] = text
+    for s in sections:
+        if s.kind != "extraction":
+            continue
+        body = F.regexp_extract(text, literal_pattern(s.heading) + f"((?:(?!{stop})[\\s\\S])*)", 1)
+        cols[f"{s.name}_raw"] = F.when(F.instr(text, s.heading) > 0, trim_ws(body))
+    if remaining_col:
+        rest = text
+        for s in sections:
+            rest = F.regexp_replace(rest, literal_pattern(s.heading) + f"(?:(?!{stop})[\\s\\S])*", "")
+        cols[remaining_col] = rest
+    return df.withColumns(cols)

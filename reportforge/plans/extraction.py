@@ -11,11 +11,12 @@ from ..functions.text import is_blank
 from ..operators import answers as ans
 from ..operators import bundles as bd
 from ..operators import cohort as co
+from ..operators import inference as inf
 from ..operators.ordinal import with_ordinal
 from ..session import new_output_path, read_table
 from ..sources import decode
 from ..sources.files import write_named_files
-from .pet import PET_KEY, _cohort
+from .pet import PET_KEY, _cohort, tagged
 
 # Instruction of the shipped extraction prompt: one markdown table with nine
 # columns per bundle.
@@ -25,6 +26,21 @@ EXTRACTION_INSTRUCTION = (
     "Answer with one markdown table only; write N/A where a value is absent."
 )
 CLASSIFY_INSTRUCTION = "다음 PET 판독문에서 원격전이 가능성을 '높음/낮음/불명확' 중 하나로 답하세요:"
+# Model name recorded with fresh answers when the caller names none.
+DEFAULT_MODEL = "caller-supplied"
+# Answer task names by prompt kind.
+TASK_OF_KIND = {"bundle": "extract", "row": "classify"}
+
+
+class OfflineClient:
+    """The client used when the caller supplies none.  The library ships no
+    remote model client, so every call fails with a clear message and the
+    prompt shows as an error row, to be sent again by a run with a client."""
+
+    model = DEFAULT_MODEL
+
+    def invoke(self, prompt: str) -> str:
+        raise RuntimeError("no model client configured")
 
 
 def natural_sort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +100,47 @@ def render_prompts(
     return bundle_p.unionByName(row_p)
 
 
+def all_prompts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Every prompt of a run: one per bundle of text reports (bundle content,
+    then the extraction instruction) and one per non-blank report of the
+    whole staging cohort (the classification instruction, then the report)."""
+    bundle_p = bd.bundle_prompts(bundles(spark, data_dir, size), EXTRACTION_INSTRUCTION)
+    pets = read_table(spark, data_dir, "pet_reports")
+    cohort = co.select_cohort(tagged(pets), "scan_purpose", "staging").where(~is_blank(F.col("findings")))
+    row_p = bd.row_prompts(cohort, PET_KEY, "findings", CLASSIFY_INSTRUCTION)
+    return bundle_p.unionByName(row_p)
+
+
+def batch_infer(
+    spark: SparkSession,
+    data_dir: str,
+    client_factory=None,
+    model: str = DEFAULT_MODEL,
+    size: int = 10,
+) -> DataFrame:
+    """One answer or error message per prompt.
+
+    Answers already on record (the latest answer per task and request in
+    ``model_answers``, when it succeeded) are reused; only the other prompts
+    are sent, by ``client_factory()`` clients on the executors.  The result is
+    staged once, so later actions never call the model again.
+    """
+    prompts = all_prompts(spark, data_dir, size)
+    kind = F.create_map(*[x for k, t in TASK_OF_KIND.items() for x in (F.lit(t), F.lit(k))])
+    on_record = read_table(spark, data_dir, "model_answers")
+    latest = co.latest_answers(on_record).join(on_record.select("answer_id", "model"), "answer_id")
+    staged = (
+        prompts.withColumn("prompt_hash", inf.prompt_hash(model))
+        .join(latest.select(kind[F.col("task")].alias("kind"), "request_id", "model", "response", "error"),
+              ["kind", "request_id"])
+        .select("kind", "request_id", "prompt_hash", "model", "response", "error")
+    )
+    answers = inf.batch_infer(prompts, client_factory or OfflineClient, model, staged)
+    path = new_output_path(spark, "stages", "model_answers")
+    answers.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_answers").where(F.col("task") == "extract")
 
