@@ -83,26 +83,40 @@ def mask_in_text(text: Column, rule: SplitRule, mask: str) -> Column:
     return F.regexp_replace(text, F.lit(rule.pattern), F.lit(rep))
 
 
-def replace_each_value(text: Column, rule: SplitRule, new_values: Callable[[Column], Column]) -> Column:
-    """Rebuild the text with every match's value replaced by the element of
-    ``new_values(values)`` at the same position (null keeps the old value)."""
+def replace_each_value(
+    df: DataFrame, text_col: str, rule: SplitRule, new_values: Callable[[Column], Column]
+) -> DataFrame:
+    """Rebuild ``text_col`` with every match's value replaced by the element of
+    ``new_values(values)`` at the same position (null keeps the old value).
+
+    The gaps between matches and the label, value and tail of each match are
+    first materialized as array columns in one projection; the text is then
+    rebuilt from their zip with no lambda that refers back to the text.  So a
+    chain of rules costs a fixed number of regex passes per rule, and the plan
+    grows linearly with the number of rules.
+    """
     p = F.lit(rule.pattern)
-    gaps = F.split(text, rule.pattern, -1)
-    pre = F.regexp_extract_all(text, p, rule.pre)
-    val = F.regexp_extract_all(text, p, rule.value)
-    post = F.regexp_extract_all(text, p, rule.post)
-    new = new_values(val)
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.size(val)),
-        lambda i: F.concat(
-            F.element_at(pre, i),
-            F.coalesce(F.element_at(new, i), F.element_at(val, i)),
-            F.element_at(post, i),
-            F.element_at(gaps, i + 1),
-        ),
+    t = F.col(text_col)
+    df = df.withColumns(
+        {
+            "__gaps": F.split(t, rule.pattern, -1),
+            "__pre": F.regexp_extract_all(t, p, rule.pre),
+            "__val": F.regexp_extract_all(t, p, rule.value),
+            "__post": F.regexp_extract_all(t, p, rule.post),
+        }
+    )
+    df = df.withColumns(
+        {
+            "__nv": F.zip_with(new_values(F.col("__val")), F.col("__val"), lambda n, v: F.coalesce(n, v)),
+            "__tail": F.slice(F.col("__gaps"), 2, F.greatest(F.size("__gaps") - 1, F.lit(0))),
+        }
+    )
+    zipped = F.arrays_zip(F.col("__pre"), F.col("__nv"), F.col("__post"), F.col("__tail"))
+    pieces = F.transform(zipped, lambda z: F.concat(z["__pre"], z["__nv"], z["__post"], z["__tail"]))
+    rebuilt = F.concat(F.element_at(F.col("__gaps"), 1), F.array_join(pieces, ""))
+    return df.withColumn(text_col, F.when(F.size("__val") > 0, rebuilt).otherwise(t)).drop(
+        "__gaps", "__pre", "__val", "__post", "__nv", "__tail"
     )
-    rebuilt = F.concat(F.element_at(gaps, 1), F.array_join(pieces, ""))
-    return F.when(F.size(val) > 0, rebuilt).otherwise(text)
 
 
 def year_first_values(values: Column) -> Column:
@@ -155,7 +169,8 @@ def tokenize_in_text(
     out = cipher.attach(df.withColumn("__vals", vals))
     out = out.withColumn("__toks", token_values("__vals", alphabet))
     if scope == "matches":
-        new_text = replace_each_value(F.col(text_col), rule, lambda _v: F.col("__toks"))
+        out = replace_each_value(out, text_col, rule, lambda _v: F.col("__toks"))
+        new_text = F.col(text_col)
     elif scope == "first_value":
         first, tok = F.get(F.col("__vals"), 0), F.get(F.col("__toks"), 0)
         new_text = F.when(first.isNotNull() & tok.isNotNull(), F.replace(F.col(text_col), first, tok)).otherwise(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.ff3 import Cipher
 from ..operators import redact as rd
 from ..operators import structure as st
-from ..session import read_table, spread
+from ..session import new_stage_path, read_table, spread
 from .pathology import load_policies, sample_cipher, site_rules
 
 # In-text rules: labelled values inside pathology report text.
@@ -43,15 +43,15 @@ def tokenize_in_text(spark: SparkSession, data_dir: str, cipher: Cipher | None =
 
 
 def generalize_dates_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    text = F.col("text")
+    df = _texts(spark, data_dir)
     for r in DATE_RULES:
-        text = rd.replace_each_value(text, rd.split_rule(r), rd.year_first_values)
-    return _texts(spark, data_dir).select("row_id", text.alias("text"))
+        df = rd.replace_each_value(df, "text", rd.split_rule(r), rd.year_first_values)
+    return df.select("row_id", "text")
 
 
 def generalize_ages_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    text = rd.replace_each_value(F.col("text"), rd.split_rule(AGE_RULE), rd.age_group_values(10))
-    return _texts(spark, data_dir).select("row_id", text.alias("text"))
+    df = rd.replace_each_value(_texts(spark, data_dir), "text", rd.split_rule(AGE_RULE), rd.age_group_values(10))
+    return df.select("row_id", "text")
 
 
 def serial_in_text(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
@@ -88,16 +88,24 @@ def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None
             df = rd.tokenize_in_text(df, "text", sr, cipher, rd.ALPHABETS[p.method], first_col=copy_col)
         elif p.method == "serial_number":
             df = df.drop(copy_col) if copy_col else df
+            # Serial numbering reads its input twice (matching rows, then the
+            # join back).  Staging the text so far runs the chain above once,
+            # and keeps the match filter from being pushed down through (and
+            # inlining) every earlier rewrite.  The stage still holds
+            # identifiers, so it goes to the stage area, not the release.
+            path = new_stage_path(spark, "redaction_partial")
+            df.write.parquet(path)
+            df = spark.read.parquet(path)
             df = rd.serial_in_text(df, "text", sr, "row_id", first_col=copy_col)
         elif p.method == "masking":
             df = df.withColumn("text", rd.mask_in_text(F.col("text"), sr, p.mask or ""))
         elif p.method == "year_to_january_first":
-            df = df.withColumn("text", rd.replace_each_value(F.col("text"), sr, rd.year_first_values))
+            df = rd.replace_each_value(df, "text", sr, rd.year_first_values)
         elif p.method == "month_to_first_day":
-            df = df.withColumn("text", rd.replace_each_value(F.col("text"), sr, rd.month_first_values))
+            df = rd.replace_each_value(df, "text", sr, rd.month_first_values)
         elif p.method in ("age_to_5year_group", "age_to_10year_group"):
             width = 10 if p.method == "age_to_5year_group" else 100
-            df = df.withColumn("text", rd.replace_each_value(F.col("text"), sr, rd.age_group_values(width)))
+            df = rd.replace_each_value(df, "text", sr, rd.age_group_values(width))
         else:
             raise ValueError(f"policy {p.method!r} has no in-text form")
     df = st.strip_boilerplate(df, "text", rules.removals)
