@@ -45,18 +45,23 @@ def parse_tables(df: DataFrame, text_col: str = "response", key: str = "answer_i
     Adds ``header`` (array of trimmed header cells, null when there is no
     table), ``accepted`` (array of ``struct(line, cells)`` whose width equals
     the header's) and ``rejected`` (the other data lines).
+
+    Every lambda reads only its own arguments: per-line flags are zipped with
+    their successors to find the header, and the header width is repeated
+    into an array to compare widths.  A lambda that referred to the lines or
+    the header from outside could have that whole expression recomputed once
+    per element.
     """
     lines = F.split(trim_ws(F.col(text_col)), "\n")
     cleaned = F.filter(F.transform(lines, lambda x: trim_ws(x)), lambda x: (x != "") & ~x.startswith("```"))
     df = df.withColumn("__lines", cleaned)
     n = F.size("__lines")
-
-    def is_header(i: Column) -> Column:
-        line = F.element_at("__lines", i)
-        return line.contains("|") & ~line.contains("---") & F.element_at("__lines", i + 1).contains("---")
-
-    idx = F.when(n >= 2, F.get(F.filter(F.sequence(F.lit(1), n - 1), is_header), 0))
-    df = df.withColumn("__h", idx)
+    rest = F.greatest(n - 1, F.lit(0))
+    head_like = F.transform("__lines", lambda x: x.contains("|") & ~x.contains("---"))
+    rule_like = F.transform("__lines", lambda x: x.contains("---"))
+    pairs = F.zip_with(F.slice(head_like, 1, rest), F.slice(rule_like, 2, rest), lambda a, b: a & b)
+    pos = F.array_position(pairs, True)
+    df = df.withColumn("__h", F.when(pos > 0, pos.cast("int")))
     header = F.when(F.col("__h").isNotNull(), _cells(F.element_at("__lines", F.col("__h"))))
     data = F.when(
         F.col("__h").isNotNull(),
@@ -64,12 +69,23 @@ def parse_tables(df: DataFrame, text_col: str = "response", key: str = "answer_i
     )
     parsed = F.transform(data, lambda x: F.struct(x.alias("line"), _cells(x).alias("cells")))
     df = df.withColumns({"header": header, "__parsed": parsed})
-    return df.withColumns(
-        {
-            "accepted": F.filter("__parsed", lambda p: F.size(p["cells"]) == F.size("header")),
-            "rejected": F.filter("__parsed", lambda p: F.size(p["cells"]) != F.size("header")),
-        }
-    ).drop("__lines", "__h", "__parsed")
+    widths = F.array_repeat(F.size("header"), F.size("__parsed"))
+    df = df.withColumn(
+        "__checked",
+        F.zip_with(
+            "__parsed",
+            widths,
+            lambda p, w: F.struct(p["line"].alias("line"), p["cells"].alias("cells"), (F.size(p["cells"]) == w).alias("ok")),
+        ),
+    )
+
+    def keep(ok: bool) -> Column:
+        chosen = F.filter("__checked", lambda c: c["ok"] if ok else ~c["ok"])
+        return F.transform(chosen, lambda c: F.struct(c["line"].alias("line"), c["cells"].alias("cells")))
+
+    return df.withColumns({"accepted": keep(True), "rejected": keep(False)}).drop(
+        "__lines", "__h", "__parsed", "__checked"
+    )
 
 
 def explode_tables(answers: DataFrame, key: str = "answer_id", text_col: str = "response") -> DataFrame:
