@@ -3,10 +3,12 @@
 A streaming aggregation keeps, per ``(task, request_id)``, the answer with
 the latest ``answered_at`` (ties to the larger ``answer_id``) in the state
 store; that choice does not depend on arrival order, so late answers are
-accepted.  In update mode each micro-batch emits the changed requests, which
-are upserted into a versioned table: version ``b`` is version ``b-1`` with
-the changed keys replaced.  Versions are batch partitions written with
-dynamic overwrite, so a replayed batch rebuilds its own version.
+accepted.  In update mode each micro-batch emits only the requests it
+changed, with their full current answer, and writes them as its own batch
+partition (dynamic overwrite, so a replayed batch rewrites its own rows).
+The current table is the row of the newest batch per request, reduced with a
+partially aggregated ``max_by``: a batch costs work in proportion to what it
+changed, not to every request seen so far.
 """
 
 from __future__ import annotations
@@ -15,26 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .common import parquet_stream, write_batch_partition
+from .common import parquet_stream, read_partitions, write_batch_partition
 
-LATEST_SCHEMA = "task string, request_id long, answer_id long, response string, error string, batch long"
+CHANGES_SCHEMA = "task string, request_id long, answer_id long, response string, error string, batch long"
 
 
-def _upsert(table_path: str):
+def _write_changes(table_path: str):
     def run(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        try:
-            versions = spark.read.parquet(table_path)
-            prev = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        except Exception:
-            versions, prev = None, None
-        upd = changed.select("task", "request_id", "answer_id", "response", "error")
-        if prev is None:
-            current = upd
-        else:
-            old = versions.where(F.col("batch") == prev).drop("batch")
-            current = old.join(upd.select("task", "request_id"), ["task", "request_id"], "left_anti").unionByName(upd)
-        write_batch_partition(current, table_path, batch_id)
+        write_batch_partition(
+            changed.select("task", "request_id", "answer_id", "response", "error"), table_path, batch_id
+        )
 
     return run
 
@@ -53,7 +45,7 @@ def start_answers_stream(
     ).select("task", "request_id", "c.answer_id", "c.response", "c.error")
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_upsert(f"{state_folder}/latest"))
+        .foreachBatch(_write_changes(f"{state_folder}/latest"))
         .option("checkpointLocation", f"{state_folder}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -61,7 +53,9 @@ def start_answers_stream(
 
 
 def current_answers(spark: SparkSession, state_folder: str) -> DataFrame:
-    """The newest committed version of the latest-answer table."""
-    versions = spark.read.parquet(f"{state_folder}/latest")
-    newest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == newest).drop("batch")
+    """The current answer per request: its row from the newest batch."""
+    changes = read_partitions(spark, f"{state_folder}/latest", CHANGES_SCHEMA)
+    newest = F.max_by(F.struct("answer_id", "response", "error"), F.col("batch")).alias("c")
+    return changes.groupBy("task", "request_id").agg(newest).select(
+        "task", "request_id", "c.answer_id", "c.response", "c.error"
+    )
