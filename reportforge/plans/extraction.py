@@ -31,6 +31,23 @@ DEFAULT_MODEL = "caller-supplied"
 # Answer task names by prompt kind.
 TASK_OF_KIND = {"bundle": "extract", "row": "classify"}
 
+# Reference SQL (DuckDB, tables as views under their names) for the failure
+# summary; tests compare the job with it.
+CALL_FAILURES_SQL = """
+WITH c AS (
+  SELECT task, count(*) AS n_calls, count(*) FILTER (WHERE error IS NULL) AS n_ok,
+         count(*) FILTER (WHERE contains(lower(error), 'per day') OR contains(lower(error), 'daily')) AS n_daily,
+         count(*) FILTER (WHERE contains(lower(error), 'rate') OR contains(lower(error), 'per minute')) AS n_rate,
+         count(*) FILTER (WHERE contains(lower(error), 'month')) AS n_monthly,
+         count(*) FILTER (WHERE contains(lower(error), 'token')) AS n_token
+  FROM model_answers GROUP BY task
+)
+SELECT task, n_calls, n_ok, n_daily, n_rate, n_monthly, n_token,
+       n_ok / n_calls AS success_rate,
+       CASE WHEN n_ok / n_calls >= 0.8 THEN 'good' WHEN n_ok / n_calls >= 0.5 THEN 'fair' ELSE 'poor' END AS grade
+FROM c
+"""
+
 
 class OfflineClient:
     """The client used when the caller supplies none.  The library ships no

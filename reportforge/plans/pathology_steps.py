@@ -14,6 +14,7 @@ from ..functions import dates
 from ..functions.ff3 import Cipher
 from ..functions.hashing import HmacKey
 from ..functions.ids import drop_float_suffix
+from ..functions.sql_fragments import trimmed
 from ..functions.text import trim_ws
 from ..operators import deidentify as deid
 from ..operators import structure as st
@@ -27,6 +28,23 @@ SPECIMEN_RULE = Rule("specimen", r"^\s*검 체\s*:\s*(?P<specimen>[^\r\n]*)$", g
 GROSS_HEADING = "◎ 육 안 소 견"
 DIAGNOSIS_HEADING = "◎ 병 리 진 단"
 
+# Reference SQL (DuckDB, tables as views under their names) for the date
+# generalization step; tests compare the job with it.
+_PARSED_RESULT_DATE = (
+    "coalesce("
+    + ", ".join(
+        f"CAST(try_strptime({trimmed('result_date')}, '{f}') AS DATE)"
+        for f in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d", "%Y%m%d")
+    )
+    + ")"
+)
+GENERALIZED_RESULT_DATES_SQL = f"""
+SELECT row_id,
+       strftime(date_trunc('month', {_PARSED_RESULT_DATE}), '%Y-%m-%d') AS month_first,
+       strftime(date_trunc('year', {_PARSED_RESULT_DATE}), '%Y-%m-%d') AS year_first
+FROM pathology_reports
+"""
+
 
 def _reports(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "pathology_reports").select("row_id", *cols))

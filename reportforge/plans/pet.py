@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ff3 import Cipher
+from ..functions.sql_fragments import WHITE_SPACE
 from ..functions.text import is_blank
 from ..operators import cohort as co
 from ..operators import deidentify as deid
@@ -50,6 +51,45 @@ SELECT task, request_id, answer_id, response, error, n_answers FROM (
 ) WHERE rn = 1
 """
 
+FIRST_STAGING_ROWS_SQL = """
+SELECT pet_row_id, findings
+FROM pet_reports
+WHERE coalesce(contains(lower(findings), 'staging'), false)
+ORDER BY pet_row_id
+LIMIT 10
+"""
+
+LABELLED_ANSWERS_SQL = f"""
+WITH latest AS (
+  SELECT request_id, response, error FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY answered_at DESC, answer_id DESC) AS rn
+    FROM model_answers WHERE task = 'classify'
+  ) WHERE rn = 1
+)
+SELECT p.pet_row_id,
+       CASE WHEN p.findings IS NULL OR regexp_full_match(p.findings, '{WHITE_SPACE}*') THEN '판독문없음'
+            WHEN l.error IS NOT NULL THEN 'API오류'
+            WHEN contains(l.response, '높음') THEN '높음'
+            WHEN contains(l.response, '낮음') THEN '낮음'
+            ELSE '불명확' END AS label
+FROM pet_reports p JOIN latest l ON l.request_id = p.pet_row_id
+"""
+
+PENDING_REQUESTS_SQL = f"""
+WITH req AS (
+  SELECT pet_row_id FROM pet_reports
+  WHERE coalesce(contains(lower(findings), 'staging'), false)
+    AND NOT regexp_full_match(findings, '{WHITE_SPACE}*')
+), ans AS (
+  SELECT request_id, count(*) AS attempts,
+         count(*) FILTER (WHERE error IS NULL AND response IS NOT NULL) AS ok
+  FROM model_answers WHERE task = 'classify' GROUP BY request_id
+)
+SELECT r.pet_row_id, coalesce(a.attempts, 0) AS attempts
+FROM req r LEFT JOIN ans a ON a.request_id = r.pet_row_id
+WHERE coalesce(a.ok, 0) = 0
+"""
+
 
 def tagged(pets: DataFrame) -> DataFrame:
     return pets.withColumn("scan_purpose", co.tag_keyword(F.col("findings"), "staging"))

@@ -49,6 +49,27 @@ WITH d AS (
 SELECT row_id, CAST(floor(secs / 86400) AS BIGINT) AS delay_days FROM s WHERE secs > 30 * 86400
 """
 
+DUPLICATE_EXPORT_GROUPS_SQL = """
+SELECT min(row_id) AS keep_row_id, count(*) AS n_copies,
+       list_sort(list_distinct(list(source_path))) AS source_paths
+FROM pathology_reports
+GROUP BY patient_id, result_date, pathology_id, pathology_report
+HAVING count(*) >= 2
+"""
+
+ROWS_AND_MISSING_PER_SOURCE_SQL = """
+WITH m AS (
+  SELECT source_path,
+         CAST(patient_id IS NULL AS INT) + CAST(result_date IS NULL AS INT)
+         + CAST(pathology_id IS NULL AS INT) + CAST(pathology_report IS NULL AS INT) AS missing
+  FROM pathology_reports
+)
+SELECT source_path, count(*) AS n_rows, 4 AS n_columns, CAST(sum(missing) AS BIGINT) AS n_missing
+FROM m GROUP BY source_path
+UNION ALL
+SELECT NULL, count(*), 4, CAST(sum(missing) AS BIGINT) FROM m
+"""
+
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pathology_reports")

@@ -66,6 +66,21 @@ SELECT registry_file, row_no, ptid,
 FROM registry_rows
 """
 
+FITTED_PTID_ALPHABET_SQL = """
+WITH v AS (SELECT registry_file, row_no, ptid FROM registry_rows WHERE ptid IS NOT NULL),
+ch AS (
+  SELECT registry_file, row_no, i, substr(ptid, i, 1) AS c
+  FROM v, range(1, length(ptid) + 1) t(i)
+),
+firsts AS (
+  SELECT c, registry_file, row_no, i FROM (
+    SELECT *, row_number() OVER (PARTITION BY c ORDER BY registry_file, row_no, i) AS rn FROM ch
+  ) WHERE rn = 1
+)
+SELECT coalesce((SELECT string_agg(c, '' ORDER BY registry_file, row_no, i) FROM firsts), '') AS alphabet,
+       (SELECT CAST(max(length(ptid)) AS INT) FROM v) AS max_length
+"""
+
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_rows").select(*REGISTRY_COLUMNS)
