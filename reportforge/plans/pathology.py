@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ff3 import Cipher
 from ..functions.hashing import HmacKey
+from ..functions.sql_fragments import WHITE_SPACE
 from ..functions.text import is_blank
 from ..operators import deidentify as deid
 from ..operators import structure as st
@@ -39,6 +40,25 @@ SAMPLE_HMAC_KEY = b"reportforge-sample-hmac-key"
 
 REPORT_COLUMNS = ("row_id", "patient_id", "result_date", "pathology_id", "pathology_report")
 
+# Reference SQL (DuckDB, tables as views under their names) for the yearly
+# age-band counts.  It reads the result date and the age straight from the
+# labelled lines, without the rule chain, so it checks the chain's result
+# independently: the age is the number after the sex on the sex/age line.
+REPORTS_PER_YEAR_AGE_BAND_SQL = f"""
+WITH f AS (
+  SELECT try_strptime(regexp_extract(pathology_report,
+             '결 과 일{WHITE_SPACE}*:{WHITE_SPACE}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d') AS d,
+         regexp_extract(pathology_report,
+             '성별/나이{WHITE_SPACE}*:{WHITE_SPACE}*[FM]{WHITE_SPACE}*/{WHITE_SPACE}*([0-9]{{1,3}})', 1) AS age
+  FROM pathology_reports
+)
+SELECT CAST(year(d) AS INT) AS result_year,
+       CASE WHEN age <> '' THEN CAST(CAST(floor(CAST(age AS INT) / 10) * 10 AS BIGINT) AS VARCHAR) END AS age_band,
+       count(*) AS n_reports
+FROM f
+GROUP BY 1, 2
+"""
+
 
 def site_rules(institution: str = SITE_INSTITUTION, signature: str = SITE_SIGNATURE) -> RuleSet:
     return pathology_rules(institution, signature)
