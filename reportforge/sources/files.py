@@ -2,14 +2,15 @@
 
 Spark's writers choose part-file names; review folders and downstream tools
 need ``bundle_<n>.txt`` or ``result_<n>.csv``.  :func:`write_named_files`
-writes one file per row from the executors (write to a temporary name, then
-rename, so a retried task leaves one complete file) and returns a manifest.
-The output folder must be shared storage mounted on every executor.
+writes one file per row from the executors through ``pyarrow.fs`` (local
+paths, HDFS or object stores), to a temporary name first and then renamed, so
+a retried task leaves one complete file, and returns a manifest.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,26 +19,36 @@ from pyspark.sql import functions as F
 MANIFEST_SCHEMA = "file_name string, n_bytes long, error string"
 
 
+def filesystem(path: str):
+    """``(pyarrow filesystem, path inside it)`` for a URI or a local path."""
+    import pyarrow.fs as pafs
+
+    if "://" not in path:
+        path = "file://" + os.path.abspath(path.removeprefix("file:"))
+    return pafs.FileSystem.from_uri(path)
+
+
 def write_named_files(df: DataFrame, name_col: str, content_col: str, out_dir: str) -> DataFrame:
     """Write each row's content (text as UTF-8, or bytes) to ``out_dir/<name>``.
 
     Returns ``file_name, n_bytes, error`` per row; a failed write is an error
     row, not a failed job.
     """
-    target = out_dir.removeprefix("file:")
+    target = out_dir.rstrip("/")
 
     def write(batches):
-        os.makedirs(target, exist_ok=True)
+        fs, root = filesystem(target)
+        fs.create_dir(root, recursive=True)
         for pdf in batches:
             names, sizes, errors = [], [], []
             for name, content in zip(pdf[name_col], pdf[content_col]):
                 data = content.encode("utf-8") if isinstance(content, str) else bytes(content or b"")
-                path = os.path.join(target, os.path.basename(str(name)))
-                tmp = f"{path}.part-{os.getpid()}"
+                path = f"{root}/{os.path.basename(str(name))}"
+                tmp = f"{path}.tmp-{uuid.uuid4().hex}"
                 try:
-                    with open(tmp, "wb") as fh:
+                    with fs.open_output_stream(tmp) as fh:
                         fh.write(data)
-                    os.replace(tmp, path)
+                    fs.move(tmp, path)
                     names.append(name)
                     sizes.append(len(data))
                     errors.append(None)

@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordinal import with_ordinal
+from .files import filesystem
 
 SHEET_ROW_LIMIT = 1_048_576
 CELL_SCHEMA = (
@@ -403,8 +404,6 @@ def write_workbooks(
     schema = MANIFEST_SCHEMA
 
     def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        import pyarrow.fs as pafs
-
         source, part = key
         name = output_name(str(source), prefix)
         rel_dir = "" if combined_name else posixpath.dirname(str(source)).lstrip("/")
@@ -414,7 +413,7 @@ def write_workbooks(
         pdf = pdf.sort_values("__order", kind="stable")
         try:
             data = workbook_bytes(data_cols, pdf[data_cols].itertuples(index=False, name=None))
-            fs, fpath = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+            fs, fpath = filesystem(path)
             fs.create_dir(posixpath.dirname(fpath), recursive=True)
             tmp = f"{fpath}.tmp-{uuid.uuid4().hex}"
             with fs.open_output_stream(tmp) as fh:
