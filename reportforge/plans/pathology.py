@@ -176,6 +176,7 @@ def deidentify_pathology_reports(
 @dataclass
 class ReleaseRun:
     release: DataFrame
+    structured: DataFrame
     release_path: str
     stage_path: str
     residual_path: str
@@ -225,6 +226,7 @@ def run_release(
     deid.leak_rows(work, policies, release_columns(rules)).write.parquet(leak_path)
     return ReleaseRun(
         spark.read.parquet(release_path),
+        run.structured,
         release_path,
         run.stage_path,
         run.residual_path,
