@@ -104,16 +104,50 @@ def detach(df: DataFrame) -> DataFrame:
     return df.drop(*_CIPHER_COLS)
 
 
-def _num_le(chars: str, alphabet: str, radix: int) -> str:
-    # Integer whose least significant digit is the first symbol.
-    return f"aggregate(reverse({chars}), 0L, (acc, ch) -> acc * {radix} + (instr('{alphabet}', ch) - 1))"
+def _let(value: str, var: str, body: str) -> str:
+    """Evaluate ``value`` once and use it as ``var`` in ``body``."""
+    return f"element_at(transform(array({value}), {var} -> {body}), 1)"
+
+
+def _reverse_bytes(x: str) -> str:
+    """The 64-bit integer ``x`` with its byte order reversed (``x`` is read
+    eight times, so it should be a variable or a field)."""
+    parts = [f"shiftleft(shiftright({x}, {8 * k}) & 255L, {56 - 8 * k})" for k in range(8)]
+    return "(" + " | ".join(parts) + ")"
+
+
+def _reduce_le(p0: str, p1: str, modulus: str) -> str:
+    """The 16-byte AES output read little-endian, modulo ``modulus``.
+
+    ``p1`` holds output bytes 0-7 and ``p0`` bytes 8-15, each as a big-endian
+    64-bit integer.  Horner's rule from the last byte down keeps every step
+    below 2**63, since ``modulus`` <= 2**55.
+    """
+    r = "0L"
+    for j in range(15, -1, -1):
+        src, k = (p0, j - 8) if j >= 8 else (p1, j)
+        r = f"(({r}) * 256 + (shiftright({src}, {56 - 8 * k}) & 255L)) % {modulus}"
+    return r
+
 
+def _powers(radix: int) -> str:
+    """Literal array of radix**k for k = 0 .. the longest supported half."""
+    return "array(" + ", ".join(f"{radix ** k}L" for k in range(max_length(radix) // 2 + 1)) + ")"
 
-def _power(m: str, radix: int) -> str:
-    return f"aggregate(sequence(1, {m}), 1L, (acc, _p) -> acc * {radix})"
+
+def _num_le(part: str, alphabet: str, radix: int) -> str:
+    # Integer whose least significant digit is the first symbol.
+    if alphabet == DIGITS:
+        return f"cast(reverse({part}) as bigint)"
+    return (
+        f"aggregate(reverse(split({part}, '')), 0L, "
+        f"(acc, ch) -> acc * {radix} + (instr('{alphabet}', ch) - 1))"
+    )
 
 
 def _str_le(value: str, m: str, alphabet: str, radix: int) -> str:
+    if alphabet == DIGITS:
+        return f"reverse(lpad(cast({value} as string), {m}, '0'))"
     return (
         f"aggregate(sequence(1, {m}), named_struct('v', {value}, 's', ''), "
         f"(st2, _q) -> named_struct('v', st2.v div {radix}, "
@@ -123,18 +157,19 @@ def _str_le(value: str, m: str, alphabet: str, radix: int) -> str:
 
 
 def _round_value(x: str, i: str, modulus: str) -> str:
-    """F(i, x) mod modulus: AES of the reversed FF3 block, read little-endian."""
+    """F(i, x) mod modulus: AES of the reversed FF3 block, read little-endian.
+
+    The block is ``x`` as 12 little-endian bytes followed by the reversed
+    tweak half with the round number in its first byte.
+    """
     block = (
-        f"concat(regexp_replace(reverse(lpad(hex({x}), 24, '0')), '(.)(.)', '$2$1'), "
+        f"concat(lpad(hex({_reverse_bytes(x)}), 16, '0'), '00000000', "
         f"lpad(hex(if({i} % 2 = 0, {TR_COL}, {TL_COL}) ^ shiftleft(cast({i} as bigint), 24)), 8, '0'))"
     )
-    enc = f"substring(hex(aes_encrypt(unhex({block}), {KEY_COL}, 'ECB', 'PKCS')), 1, 32)"
-    return (
-        f"aggregate(sequence(15, 0, -1), named_struct('h', {enc}, 'r', 0L), "
-        f"(st3, j) -> named_struct('h', st3.h, 'r', "
-        f"(st3.r * 256 + cast(conv(substring(st3.h, j * 2 + 1, 2), 16, 10) as bigint)) % {modulus}), "
-        f"st3 -> st3.r)"
-    )
+    enc = f"hex(aes_encrypt(unhex({block}), {KEY_COL}, 'ECB', 'PKCS'))"
+    halves = "transform(array(substring(h_, 17, 16), substring(h_, 1, 16)), s_ -> cast(conv(s_, 16, -10) as bigint))"
+    reduce = _reduce_le("p_[0]", "p_[1]", f"({modulus})")
+    return _let(enc, "h_", _let(halves, "p_", reduce))
 
 
 def _sql_text(s: str) -> str:
@@ -146,14 +181,14 @@ def _feistel(col: str, alphabet: str, decrypt: bool) -> str:
     if radix < 2 or len(set(alphabet)) != radix:
         raise ValueError("alphabet needs at least two distinct symbols")
     alphabet = _sql_text(alphabet)
-    chars = f"split({col}, '')"
-    n = f"size({chars})"
+    n = f"length({col})"
     u = f"cast(ceil({n} / 2.0) as int)"
+    powers = _powers(radix)
     init = (
-        f"named_struct('a', {_num_le(f'slice({chars}, 1, {u})', alphabet, radix)}, "
-        f"'b', {_num_le(f'slice({chars}, {u} + 1, {n} - {u})', alphabet, radix)}, "
+        f"named_struct('a', {_num_le(f'substr({col}, 1, {u})', alphabet, radix)}, "
+        f"'b', {_num_le(f'substr({col}, {u} + 1)', alphabet, radix)}, "
         f"'u', {u}, 'v', {n} - {u}, "
-        f"'mu', {_power(u, radix)}, 'mv', {_power(f'{n} - {u}', radix)})"
+        f"'mu', element_at({powers}, {u} + 1), 'mv', element_at({powers}, {n} - {u} + 1))"
     )
     modulus = "if(i % 2 = 0, st.mu, st.mv)"
     if not decrypt:
@@ -173,9 +208,10 @@ def _feistel(col: str, alphabet: str, decrypt: bool) -> str:
         f"{_str_le('st.b', 'st.v', alphabet, radix)})"
     )
     body = f"aggregate({rounds}, {init}, (st, i) -> {step}, {finish})"
+    # Every symbol is in the alphabet when deleting the alphabet leaves nothing.
     valid = (
         f"{col} IS NOT NULL AND length({col}) >= 2 AND length({col}) <= {max_length(radix)} "
-        f"AND forall({chars}, ch -> instr('{alphabet}', ch) > 0)"
+        f"AND translate({col}, '{alphabet}', '') = ''"
     )
     return f"CASE WHEN {valid} THEN {body} END"
 

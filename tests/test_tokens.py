@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt
+from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, max_length
 from reportforge.functions.hashing import HmacKey
 from reportforge.operators import deidentify as deid
 from reportforge.operators.ordinal import serial_numbers, with_ordinal
@@ -48,6 +48,21 @@ def test_round_trip_numeric_and_alphanumeric(spark):
         assert len({r["t"] for r in back}) == len(set(values))
 
 
+def test_length_limits(spark):
+    # Shortest and longest supported inputs round-trip (the largest half is
+    # where the 64-bit arithmetic is tightest); one more symbol gives null.
+    cipher = Cipher(FF31_KEY, FF31_TWEAK)
+    for alphabet in (DIGITS, ALPHANUMERIC):
+        top = max_length(len(alphabet))
+        values = ["99", alphabet[-1] * top, alphabet[-1] * (top - 1), alphabet[1] * top, alphabet[-1] * (top + 1)]
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+        att = cipher.attach(df).withColumn("t", ff3_encrypt("v", alphabet))
+        rows = detach(att.withColumn("p", ff3_decrypt("t", alphabet))).orderBy("i").collect()
+        for row in rows[:-1]:
+            assert row["p"] == row["v"] and len(row["t"]) == len(row["v"])
+        assert rows[-1]["t"] is None
+
+
 def test_bad_symbols_give_null(spark):
     assert _enc(spark, Cipher(FF31_KEY, FF31_TWEAK), ["12a45678", None, "1"]) == [None, None, None]
 
