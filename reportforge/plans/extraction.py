@@ -264,3 +264,26 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_files(read_table(spark, data_dir, "report_files"))
+
+
+def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted records per T and N stage: the research summary the bundle
+    extraction feeds.
+
+    Over every result file: records, distinct accession numbers, and the sums
+    of positive and examined lymph nodes per ``(t_stage, n_stage)``.  A missing
+    stage is its own group.  One grouped aggregate with map-side partial
+    aggregation, so a stage pair holding most records is reduced before any
+    shuffle.
+    """
+    recs = merge_result_files(spark, data_dir)
+    return (
+        recs.groupBy("t_stage", "n_stage")
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.count_distinct("patho_number").alias("n_reports"),
+            F.sum("meta_ln").cast("long").alias("positive_nodes"),
+            F.sum("total_ln").cast("long").alias("examined_nodes"),
+        )
+        .orderBy(F.asc_nulls_last("t_stage"), F.asc_nulls_last("n_stage"))
+    )
