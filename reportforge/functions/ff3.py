@@ -109,25 +109,42 @@ def _let(value: str, var: str, body: str) -> str:
     return f"element_at(transform(array({value}), {var} -> {body}), 1)"
 
 
-def _reverse_bytes(x: str) -> str:
-    """The 64-bit integer ``x`` with its byte order reversed (``x`` is read
-    eight times, so it should be a variable or a field)."""
-    parts = [f"shiftleft(shiftright({x}, {8 * k}) & 255L, {56 - 8 * k})" for k in range(8)]
-    return "(" + " | ".join(parts) + ")"
+def _swap_nibbles(x: str) -> str:
+    """Swap the two hex digits of every byte of the 64-bit integer ``x``.
+
+    Reversing a hex string reverses its bytes and swaps each byte's digits;
+    swapping them back gives a byte reversal in five operations.
+    """
+    return f"(shiftleft({x} & 1085102592571150095L, 4) | (shiftrightunsigned({x}, 4) & 1085102592571150095L))"
+
+
+def _le_hex(x: str) -> str:
+    """The 64-bit integer ``x`` as 8 little-endian bytes in hex."""
+    return f"reverse(lpad(hex({_swap_nibbles(x)}), 16, '0'))"
+
+
+def _le_long(hex16: str) -> str:
+    """16 hex digits (8 bytes) read as a little-endian 64-bit integer."""
+    return _swap_nibbles(f"cast(conv(reverse({hex16}), 16, -10) as bigint)")
 
 
-def _reduce_le(p0: str, p1: str, modulus: str) -> str:
-    """The 16-byte AES output read little-endian, modulo ``modulus``.
+def _reduce_le(h: str, modulus: str) -> str:
+    """The 16-byte AES output (hex ``h``) read little-endian, modulo ``modulus``.
 
-    ``p1`` holds output bytes 0-7 and ``p0`` bytes 8-15, each as a big-endian
-    64-bit integer.  Horner's rule from the last byte down keeps every step
-    below 2**63, since ``modulus`` <= 2**55.
+    Horner's rule from the most significant end keeps every step below 2**63:
+    32-bit digits while ``modulus`` <= 2**31 (IDs of up to 18 digits), 8-bit
+    digits up to the 2**55 bound otherwise.
     """
-    r = "0L"
+    fast = "0L"
+    for part, shift in (("q_[1]", 32), ("q_[1]", 0), ("q_[0]", 32), ("q_[0]", 0)):
+        digit = f"(shiftrightunsigned({part}, {shift}) & 4294967295L)"
+        fast = f"(({fast}) * 4294967296L + {digit}) % {modulus}"
+    slow = "0L"
     for j in range(15, -1, -1):
-        src, k = (p0, j - 8) if j >= 8 else (p1, j)
-        r = f"(({r}) * 256 + (shiftright({src}, {56 - 8 * k}) & 255L)) % {modulus}"
-    return r
+        part, k = ("q_[1]", j - 8) if j >= 8 else ("q_[0]", j)
+        slow = f"(({slow}) * 256 + (shiftrightunsigned({part}, {8 * k}) & 255L)) % {modulus}"
+    halves = f"array({_le_long(f'substring({h}, 1, 16)')}, {_le_long(f'substring({h}, 17, 16)')})"
+    return _let(halves, "q_", f"if({modulus} <= 2147483648L, {fast}, {slow})")
 
 
 def _powers(radix: int) -> str:
@@ -163,13 +180,11 @@ def _round_value(x: str, i: str, modulus: str) -> str:
     tweak half with the round number in its first byte.
     """
     block = (
-        f"concat(lpad(hex({_reverse_bytes(x)}), 16, '0'), '00000000', "
+        f"concat({_le_hex(x)}, '00000000', "
         f"lpad(hex(if({i} % 2 = 0, {TR_COL}, {TL_COL}) ^ shiftleft(cast({i} as bigint), 24)), 8, '0'))"
     )
     enc = f"hex(aes_encrypt(unhex({block}), {KEY_COL}, 'ECB', 'PKCS'))"
-    halves = "transform(array(substring(h_, 17, 16), substring(h_, 1, 16)), s_ -> cast(conv(s_, 16, -10) as bigint))"
-    reduce = _reduce_le("p_[0]", "p_[1]", f"({modulus})")
-    return _let(enc, "h_", _let(halves, "p_", reduce))
+    return _let(enc, "h_", _reduce_le("h_", f"({modulus})"))
 
 
 def _sql_text(s: str) -> str:
