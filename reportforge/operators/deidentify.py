@@ -111,10 +111,18 @@ def tokenize(df: DataFrame, columns: dict[str, str], cipher: Cipher) -> DataFram
         staged[f"__fpe_in_{c}"] = padded
         staged[f"__fpe_hy_{c}"] = hy
     out = cipher.attach(df.withColumns(staged))
-    out = out.withColumns(
-        {f"__fpe_tok_{c}": ff3_encrypt(f"__fpe_in_{c}", DIGITS if kind == "numeric" else ALPHANUMERIC)
-         for c, kind in columns.items()}
-    )
+    # A column whose padded input equals an earlier column's of the same kind
+    # (an extracted field and its workbook twin) reuses that token instead of
+    # running the cipher again; equal inputs give equal tokens.
+    done: list[tuple[str, str]] = []
+    for c, kind in columns.items():
+        token = ff3_encrypt(f"__fpe_in_{c}", DIGITS if kind == "numeric" else ALPHANUMERIC)
+        for prev, prev_kind in reversed(done):
+            if prev_kind == kind:
+                same = F.col(f"__fpe_in_{c}") == F.col(f"__fpe_in_{prev}")
+                token = F.when(same, F.col(f"__fpe_tok_{prev}")).otherwise(token)
+        out = out.withColumn(f"__fpe_tok_{c}", token)
+        done.append((c, kind))
     out = out.withColumns({c: _with_hyphen(F.col(f"__fpe_tok_{c}"), F.col(f"__fpe_hy_{c}")) for c in columns})
     return detach(out).select(*order)
 

@@ -81,6 +81,18 @@ def test_tokenize_pads_keeps_hyphen_and_joins(spark):
     assert back == "00001234"
 
 
+def test_twin_columns_match_separate_tokens(spark):
+    # Equal, different, null and differently written twins (1234 vs 00001234).
+    cipher = Cipher(FF31_KEY, FF31_TWEAK)
+    rows = [(1, "12345678", "12345678"), (2, "12345678", "87654321"), (3, None, "1234"), (4, "1234", "00001234"), (5, "ab", None)]
+    df = spark.createDataFrame(rows, "k int, a string, b string")
+    both = {r["k"]: (r["a"], r["b"]) for r in deid.tokenize(df, {"a": "numeric", "b": "numeric"}, cipher).collect()}
+    one_a = {r["k"]: r["a"] for r in deid.tokenize(df, {"a": "numeric"}, cipher).collect()}
+    one_b = {r["k"]: r["b"] for r in deid.tokenize(df, {"b": "numeric"}, cipher).collect()}
+    assert both == {k: (one_a[k], one_b[k]) for k in one_a}
+    assert both[1][0] == both[1][1] and both[4][0] == both[4][1] and both[2][0] != both[2][1]
+
+
 def test_key_stays_out_of_plans(spark):
     cipher = Cipher(FF31_KEY, FF31_TWEAK)
     df = spark.createDataFrame([(1, "12345678")], "k int, pid string")
