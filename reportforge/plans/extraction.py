@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.natural import natural_key
+from ..functions.sql_fragments import trimmed
 from ..functions.text import is_blank
 from ..operators import answers as ans
 from ..operators import bundles as bd
@@ -266,6 +267,43 @@ def decode_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_files(read_table(spark, data_dir, "report_files"))
 
 
+def _result_cell(name: str) -> str:
+    v = trimmed(f"cells[list_position(header, '{name}')]")
+    return f"CASE WHEN list_position(header, '{name}') > 0 AND {v} NOT IN ('N/A', '-', '') THEN {v} END"
+
+
+def _whole(name: str) -> str:
+    d = f"TRY_CAST({_result_cell(name)} AS DECIMAL(38,10))"
+    return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS INTEGER) END"
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the stage
+# summary.  It parses the result files itself: BOM dropped, first line the
+# header, later non-blank lines the rows, cells matched by header name, the
+# missing markers N/A, '-' and '' read as null, node counts as whole numbers.
+STAGE_DISTRIBUTION_SQL = f"""
+WITH files AS (
+  SELECT string_split(regexp_replace(content, '^\\x{{FEFF}}', ''), chr(10)) AS lines FROM result_csvs
+), headed AS (
+  SELECT lines, list_transform(string_split(lines[1], '|'), lambda x: {trimmed('x')}) AS header
+  FROM files WHERE {trimmed('lines[1]')} <> ''
+), body AS (
+  SELECT header, unnest(lines[2:]) AS line FROM headed
+), rows AS (
+  SELECT header, list_transform(string_split(line, '|'), lambda x: {trimmed('x')}) AS cells
+  FROM body WHERE {trimmed('line')} <> ''
+), recs AS (
+  SELECT {_result_cell('T Stage')} AS t_stage, {_result_cell('N Stage')} AS n_stage,
+         {_result_cell('Patho Number')} AS patho_number,
+         {_whole('Meta LN')} AS meta_ln, {_whole('Total LN')} AS total_ln
+  FROM rows
+)
+SELECT t_stage, n_stage, count(*) AS n_records, count(DISTINCT patho_number) AS n_reports,
+       CAST(sum(meta_ln) AS BIGINT) AS positive_nodes, CAST(sum(total_ln) AS BIGINT) AS examined_nodes
+FROM recs
+GROUP BY t_stage, n_stage
+"""
+
 def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted records per T and N stage: the research summary the bundle
     extraction feeds.
