@@ -75,3 +75,20 @@ def test_key_not_in_plan(spark, data_root):
     with redirect_stdout(buf):
         df.explain(True)
     assert P.SAMPLE_KEY not in buf.getvalue().upper()
+
+
+def test_filters_on_the_stage_do_not_rerun_the_rule_chain(spark, data_root):
+    # Pushdown would inline the whole rule chain into every predicate over
+    # extracted fields; reading the stage back keeps such filters plain.
+    data_dir = os.path.join(data_root, "sf0.001")
+    fields = [F.col(c).isNotNull() for c in ("extracted_patient_id", "extracted_age", "extracted_result_date")]
+    cond = fields[0] & fields[1] & fields[2] & ~F.col("residual_ok")
+
+    def regex_calls(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("regexp_replace(")
+
+    staged = P.run_structuring(spark, data_dir).structured.where(cond)
+    lazy = P.structured_frame(spark.read.parquet(os.path.join(data_dir, "pathology_reports.parquet"))).where(cond)
+    assert regex_calls(staged) == 0
+    assert regex_calls(lazy) > 25
+    assert staged.count() == lazy.count()
