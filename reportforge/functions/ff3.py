@@ -240,6 +240,51 @@ def ff3_encrypt(col_name: str, alphabet: str = DIGITS) -> Column:
     return F.expr(_feistel(f"`{col_name}`", alphabet, decrypt=False))
 
 
+def ff3_encrypt_many(col_names: list[str], alphabet: str = DIGITS) -> Column:
+    """Tokens of several columns of one row, as an array in the same order.
+
+    The same cipher as :func:`ff3_encrypt`, but each round encrypts the blocks
+    of all the columns in one ECB ``aes_encrypt`` call (ECB treats every block
+    on its own), so a row pays the per-call cost of AES eight times in all
+    rather than eight times per column.  Invalid values give null elements.
+    """
+    radix = len(alphabet)
+    if radix < 2 or len(set(alphabet)) != radix:
+        raise ValueError("alphabet needs at least two distinct symbols")
+    alpha = _sql_text(alphabet)
+    values = "array(" + ", ".join(f"`{c}`" for c in col_names) + ")"
+    n = "length(x)"
+    u = f"cast(ceil({n} / 2.0) as int)"
+    powers = _powers(radix)
+    valid = (
+        f"coalesce(x IS NOT NULL AND length(x) >= 2 AND length(x) <= {max_length(radix)} "
+        f"AND translate(x, '{alpha}', '') = '', false)"
+    )
+    # Invalid values ride along as zeros, so every row has one block per column.
+    init = (
+        f"transform({values}, x -> named_struct('ok', {valid}, "
+        f"'a', if({valid}, {_num_le(f'substr(x, 1, {u})', alpha, radix)}, 0L), "
+        f"'b', if({valid}, {_num_le(f'substr(x, {u} + 1)', alpha, radix)}, 0L), "
+        f"'u', if({valid}, {u}, 1), 'v', if({valid}, {n} - {u}, 1), "
+        f"'mu', if({valid}, element_at({powers}, {u} + 1), {radix}L), "
+        f"'mv', if({valid}, element_at({powers}, {n} - {u} + 1), {radix}L)))"
+    )
+    tweak = f"lpad(hex(if(i % 2 = 0, {TR_COL}, {TL_COL}) ^ shiftleft(cast(i as bigint), 24)), 8, '0')"
+    blocks = f"concat_ws('', transform(st, s -> concat({_le_hex('s.b')}, '00000000', {tweak})))"
+    enc = f"hex(aes_encrypt(unhex({blocks}), {KEY_COL}, 'ECB', 'PKCS'))"
+    modulus = "if(i % 2 = 0, s.mu, s.mv)"
+    y = _reduce_le("substring(h_, 32 * k + 1, 32)", f"({modulus})")
+    step = (
+        f"transform(st, (s, k) -> named_struct('ok', s.ok, 'a', s.b, 'b', (s.a + {y}) % {modulus}, "
+        f"'u', s.u, 'v', s.v, 'mu', s.mu, 'mv', s.mv))"
+    )
+    finish = (
+        f"st -> transform(st, s -> if(s.ok, concat({_str_le('s.a', 's.u', alpha, radix)}, "
+        f"{_str_le('s.b', 's.v', alpha, radix)}), null))"
+    )
+    return F.expr(f"aggregate(sequence(0, 7), {init}, (st, i) -> {_let(enc, 'h_', step)}, {finish})")
+
+
 def ff3_decrypt(col_name: str, alphabet: str = DIGITS) -> Column:
     return F.expr(_feistel(f"`{col_name}`", alphabet, decrypt=True))
 

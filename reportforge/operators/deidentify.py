@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates
-from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt
+from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many
 from ..functions.hashing import HmacKey, hmac_sha256_hex
 from ..functions.hashing import detach as detach_hmac
 from ..functions.ids import drop_float_suffix, pad_id
@@ -111,18 +111,18 @@ def tokenize(df: DataFrame, columns: dict[str, str], cipher: Cipher) -> DataFram
         staged[f"__fpe_in_{c}"] = padded
         staged[f"__fpe_hy_{c}"] = hy
     out = cipher.attach(df.withColumns(staged))
-    # A column whose padded input equals an earlier column's of the same kind
-    # (an extracted field and its workbook twin) reuses that token instead of
-    # running the cipher again; equal inputs give equal tokens.
-    done: list[tuple[str, str]] = []
-    for c, kind in columns.items():
-        token = ff3_encrypt(f"__fpe_in_{c}", DIGITS if kind == "numeric" else ALPHANUMERIC)
-        for prev, prev_kind in reversed(done):
-            if prev_kind == kind:
-                same = F.col(f"__fpe_in_{c}") == F.col(f"__fpe_in_{prev}")
-                token = F.when(same, F.col(f"__fpe_tok_{prev}")).otherwise(token)
-        out = out.withColumn(f"__fpe_tok_{c}", token)
-        done.append((c, kind))
+    # Columns over one alphabet share one AES call per round (a workbook twin
+    # rides along with its extracted field).
+    tokens: dict[str, Column] = {}
+    for kind, alphabet in (("numeric", DIGITS), ("alphanumeric", ALPHANUMERIC)):
+        group = [c for c, k in columns.items() if (k == "numeric") == (kind == "numeric")]
+        if len(group) == 1:
+            tokens[f"__fpe_tok_{group[0]}"] = ff3_encrypt(f"__fpe_in_{group[0]}", alphabet)
+        elif group:
+            out = out.withColumn(f"__fpe_many_{kind}", ff3_encrypt_many([f"__fpe_in_{c}" for c in group], alphabet))
+            for j, c in enumerate(group, start=1):
+                tokens[f"__fpe_tok_{c}"] = F.element_at(F.col(f"__fpe_many_{kind}"), j)
+    out = out.withColumns(tokens)
     out = out.withColumns({c: _with_hyphen(F.col(f"__fpe_tok_{c}"), F.col(f"__fpe_hy_{c}")) for c in columns})
     return detach(out).select(*order)
 

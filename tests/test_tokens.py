@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, max_length
+from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many, max_length
 from reportforge.functions.hashing import HmacKey
 from reportforge.operators import deidentify as deid
 from reportforge.operators.ordinal import serial_numbers, with_ordinal
@@ -63,6 +63,31 @@ def test_length_limits(spark):
         assert rows[-1]["t"] is None
 
 
+def test_batched_columns_match_single_tokens(spark):
+    rng = random.Random(5)
+    cipher = Cipher(FF31_KEY, FF31_TWEAK)
+
+    def rv(alphabet, lo, hi):
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(lo, hi)))
+
+    odd = [None, "12a4", "1", "9" * 33]
+    rows = [
+        (i, rv(DIGITS, 2, 32), rv(DIGITS, 8, 8), rng.choice(odd + [rv(DIGITS, 2, 20)]), rv(ALPHANUMERIC, 2, 18), rv(ALPHANUMERIC, 8, 8))
+        for i in range(150)
+    ]
+    df = spark.createDataFrame(rows, "i int, d1 string, d2 string, d3 string, a1 string, a2 string")
+    out = cipher.attach(df).withColumns(
+        {
+            "s1": ff3_encrypt("d1"), "s2": ff3_encrypt("d2"), "s3": ff3_encrypt("d3"),
+            "t1": ff3_encrypt("a1", ALPHANUMERIC), "t2": ff3_encrypt("a2", ALPHANUMERIC),
+            "m": ff3_encrypt_many(["d1", "d2", "d3"]), "n": ff3_encrypt_many(["a1", "a2"], ALPHANUMERIC),
+        }
+    )
+    for r in detach(out).collect():
+        assert list(r["m"]) == [r["s1"], r["s2"], r["s3"]]
+        assert list(r["n"]) == [r["t1"], r["t2"]]
+
+
 def test_bad_symbols_give_null(spark):
     assert _enc(spark, Cipher(FF31_KEY, FF31_TWEAK), ["12a45678", None, "1"]) == [None, None, None]
 
