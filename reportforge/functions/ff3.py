@@ -248,11 +248,16 @@ def ff3_encrypt_many(col_names: list[str], alphabet: str = DIGITS) -> Column:
     on its own), so a row pays the per-call cost of AES eight times in all
     rather than eight times per column.  Invalid values give null elements.
     """
+    return F.expr(feistel_array("array(" + ", ".join(f"`{c}`" for c in col_names) + ")", alphabet))
+
+
+def feistel_array(values: str, alphabet: str) -> str:
+    """SQL for the FF3-1 tokens of every element of the array ``values``,
+    with one AES call per round for the whole array."""
     radix = len(alphabet)
     if radix < 2 or len(set(alphabet)) != radix:
         raise ValueError("alphabet needs at least two distinct symbols")
     alpha = _sql_text(alphabet)
-    values = "array(" + ", ".join(f"`{c}`" for c in col_names) + ")"
     n = "length(x)"
     u = f"cast(ceil({n} / 2.0) as int)"
     powers = _powers(radix)
@@ -282,7 +287,7 @@ def ff3_encrypt_many(col_names: list[str], alphabet: str = DIGITS) -> Column:
         f"st -> transform(st, s -> if(s.ok, concat({_str_le('s.a', 's.u', alpha, radix)}, "
         f"{_str_le('s.b', 's.v', alpha, radix)}), null))"
     )
-    return F.expr(f"aggregate(sequence(0, 7), {init}, (st, i) -> {_let(enc, 'h_', step)}, {finish})")
+    return f"aggregate(sequence(0, 7), {init}, (st, i) -> {_let(enc, 'h_', step)}, {finish})"
 
 
 def ff3_decrypt(col_name: str, alphabet: str = DIGITS) -> Column:

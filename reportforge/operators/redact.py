@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, _feistel, detach
+from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, feistel_array
 from ..functions.text import to_java
 from .ordinal import serial_text, with_ordinal
 
@@ -139,8 +139,8 @@ def token_values(values_col: str, alphabet: str) -> Column:
     removed, zero-padded to 8, one hyphen put back at the first hyphen's
     offset).  Needs the cipher columns attached."""
     padded = "lpad(replace(__v, '-', ''), greatest(length(replace(__v, '-', '')), 8), '0')"
-    body = _feistel(padded, alphabet, decrypt=False)
-    toks = F.expr(f"transform(`{values_col}`, __v -> {body})")
+    # All values of a row go through one AES call per round.
+    toks = F.expr(feistel_array(f"transform(`{values_col}`, __v -> {padded})", alphabet))
     return F.zip_with(F.col(values_col), toks, _hyphen_back)
 
 

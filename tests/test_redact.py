@@ -75,3 +75,16 @@ def test_plan_grows_linearly_with_rules(spark):
 
     small, large = plan_size(2), plan_size(8)
     assert large < 6 * small
+
+
+def test_in_text_tokens_equal_column_tokens(spark):
+    # Row 1 holds two registration numbers, tokenized in one batch; each must
+    # equal the column tokenizer's token of the same ID.
+    from reportforge.operators import deidentify as deid
+
+    rule = rd.split_rule(r"등록번호\s*:\s*(?P<pid>[0-9]{8})")
+    each = _by_id(rd.tokenize_in_text(_df(spark), "text", rule, CIPHER))
+    ids = spark.createDataFrame([(1, "00112233"), (2, "00445566")], "k int, pid string")
+    tok = {r["k"]: r["pid"] for r in deid.tokenize(ids, {"pid": "numeric"}, CIPHER).collect()}
+    assert f"등록번호 : {tok[1]}\n" in each[1]
+    assert each[1].endswith(f"재검 등록번호 : {tok[2]}")
