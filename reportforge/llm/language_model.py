@@ -14,6 +14,7 @@ import math
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +48,23 @@ def _ngrams(texts: pd.Series, order: int) -> tuple[np.ndarray, list[np.ndarray]]
     return lengths, grams
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts, most of them small, as compressed 32-bit integers."""
+    return zstandard.compress(counts.astype("<u4").tobytes(), 1)
+
+
+def _unpack(packed: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, packed)), "<u4")
+
+
 def _ask(block: int, n: int, values: np.ndarray, parts: int) -> list[tuple]:
     """One row for each part of the count tables, with the block's own distinct n-grams."""
     distinct, counts = np.unique(values, return_counts=True)
     edges = [i * (2**64 // parts) for i in range(1, parts)]
     cut = [0, *np.searchsorted(distinct, np.array(edges, np.uint64)).tolist(), len(distinct)]
     hashes = distinct.astype("<u8").view("u1").reshape(-1, 8)[:, :_BYTES]
-    counts = counts.astype("<u4")
     return [
-        (block, n, part, hashes[a:b].tobytes(), counts[a:b].tobytes())
+        (block, n, part, hashes[a:b].tobytes(), _pack(counts[a:b]))
         for part, (a, b) in enumerate(zip(cut, cut[1:], strict=False))
         if a < b
     ]
@@ -66,9 +75,9 @@ def _add_up(table: pd.DataFrame) -> pd.DataFrame:
     hashes = np.zeros((sum(map(len, table["hashes"])) // _BYTES, 8), "u1")
     hashes[:, :_BYTES] = np.frombuffer(b"".join(table["hashes"]), "u1").reshape(-1, _BYTES)
     _, which = np.unique(hashes.view("<u8").ravel(), return_inverse=True)
-    totals = np.bincount(which, np.frombuffer(b"".join(table["counts"]), "<u4"))[which].astype("<u4")
+    totals = np.bincount(which, _unpack(table["counts"]))[which]
     ends = np.cumsum([0, *(len(h) // _BYTES for h in table["hashes"])])
-    answers = [totals[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+    answers = [_pack(totals[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
     return pd.DataFrame({"block": table["block"], "n": table["n"], "part": table["part"], "totals": answers})
 
 
@@ -84,7 +93,7 @@ def _totals(grams: list[np.ndarray], answers: pd.DataFrame, min_count: int) -> t
         if own.empty:
             return counts, asked
         found = np.zeros(len(values))
-        found[asked] = np.frombuffer(b"".join(own), "<u4")[np.unique(values[asked], return_inverse=True)[1]]
+        found[asked] = _unpack(own)[np.unique(values[asked], return_inverse=True)[1]]
         counts.append(found)
     return counts, np.zeros(0, bool)
 
