@@ -8,12 +8,13 @@ looks like a licence but matches no notice of its family well enough is "unknown
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Family and wording of common licence notices.
@@ -95,8 +96,8 @@ def _examples(docs: DataFrame, text: str, variants: int, ordinary: int) -> DataF
     sample = (
         lines.where(~F.lower("line").rlike("licen[cs]e|copyright|copyleft|public domain") & (F.length("line") > 20))
         .withColumn("order", F.xxhash64("line"))
-        .orderBy("order", "line")
-        .limit(ordinary)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(F.pmod("order", F.lit(100))).orderBy("order", "line")))
+        .where(F.col("rank") <= math.ceil(ordinary / 100))
         .select(F.lit(ORDINARY).alias("family"), paragraph_words(F.substring("line", 1, 2000)).alias("words"), "order")
     )
     return notices.unionByName(sample.withColumnRenamed("order", "variant")).withColumn(

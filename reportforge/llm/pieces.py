@@ -15,6 +15,7 @@ exactly when every two neighbours are the encoding of theirs.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import accumulate, chain
 
@@ -38,6 +39,10 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Pieces:
     """A BPE model's vocabulary and its encodings of short texts."""
 
@@ -56,24 +61,26 @@ class Pieces:
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit integers.
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers.
 
         No piece goes on past the end of a word into a space, so words are encoded
         one by one and remembered.
         """
-        if not text:
-            return b""
-        words = text.split(" ")
-        if "" in words or not self.breaks_at_spaces():
-            return np.array(self.model.encode(text), "<i4").tobytes()
+        if not self.breaks_at_spaces():
+            return [_bytes(ids) for ids in self.model.encode(texts, num_threads=1)]
         known = self.words
-        if len(known) > 500_000:
+        if len(known) > 1_000_000:
             known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        for word, ids in zip(new, self.model.encode(new, num_threads=1) if new else (), strict=True):
-            known[word] = np.array(ids, "<i4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        split = [text.split(" ") for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(known))
+        known.update(zip(new, map(_bytes, self.model.encode(new, num_threads=1)), strict=True))
+        # An empty word stands for a further space, which may join its neighbours.
+        whole = lambda text: _bytes(self.model.encode(text))
+        return [
+            whole(text) if "" in words else b"".join(map(known.__getitem__, words))
+            for text, words in zip(texts, split, strict=True)
+        ]
 
     def breaks_at_spaces(self) -> bool:
         if not hasattr(self, "_breaks"):
@@ -189,7 +196,7 @@ def _list_array(values: list[bytes]) -> pa.Array:
 def _ordinary(docs: DataFrame, text: str, model: bytes, keep: list[str]) -> DataFrame:
     def worker() -> Callable[[pa.Array], list[pa.Array]]:
         pieces = Pieces(model)
-        return lambda texts: [_list_array([pieces.encode(t.as_py() or "") for t in texts])]
+        return lambda texts: [_list_array(pieces.encode([t or "" for t in texts.to_pylist()]))]
 
     return add_columns(docs, text, "ids array<int>", worker, keep)
 
@@ -323,7 +330,8 @@ def decode(
     def worker() -> Callable[[pa.Array], list[pa.Array]]:
         sp = SentencePieceProcessor(model_proto=model)
         pieces = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
-        table = [
+        table = np.empty(len(pieces), object)
+        table[:] = [
             bytes([int(p[3:5], 16)])
             if sp.is_byte(i)
             else b""
@@ -333,7 +341,9 @@ def decode(
         ]
 
         def texts(rows: pa.Array) -> list[pa.Array]:
-            whole = (b"".join(map(table.__getitem__, row.values.to_pylist() if row.is_valid else ())) for row in rows)
+            ends = rows.offsets.to_pylist()
+            parts = table[rows.values.to_numpy(zero_copy_only=False)[ends[0] : ends[-1]]].tolist()
+            whole = (b"".join(parts[a - ends[0] : b - ends[0]]) for a, b in zip(ends, ends[1:], strict=False))
             return [pa.array([t.removeprefix(b" ").decode(errors="replace") for t in whole], pa.string())]
 
         return texts
