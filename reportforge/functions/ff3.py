@@ -305,6 +305,8 @@ def attach_alphabet_cipher(
     """
     if len(alphabet) < 2:
         return df.withColumn(out_col, F.lit(None).cast("string")).drop(column)
+    # A value too long for the cipher gets no token and must not widen the others.
+    width = min(width, max_length(len(alphabet)))
     padded = F.rpad(F.col(column), F.greatest(F.lit(width), F.length(column)), alphabet[0])
     tmp = f"__fit_in_{column}"
     out = cipher.attach(df.withColumn(tmp, F.when(F.col(column) != "", padded)))

@@ -115,7 +115,7 @@ def table_rejects(answers: DataFrame, key: str = "answer_id", text_col: str = "r
 
 def _cell(header: Column, cells: Column, name: str) -> Column:
     pos = F.array_position(header, name)
-    v = F.when(pos > 0, F.element_at(cells, pos.cast("int")))
+    v = F.when(pos > 0, F.get(cells, pos.cast("int") - 1))
     v = trim_ws(v)
     return F.when(~v.isin(*MISSING_MARKERS), v)
 

@@ -23,7 +23,7 @@ ANSWER_SCHEMA = "kind string, request_id long, prompt_hash string, model string,
 class ModelClient(Protocol):
     model: str
 
-    def invoke(self, prompt: str) -> str: ...
+    def invoke(self, prompt: str, temperature: float) -> str: ...
 
 
 def prompt_hash(model: str) -> F.Column:
@@ -35,18 +35,21 @@ def batch_infer(
     client_factory: Callable[[], ModelClient],
     model: str,
     staged: DataFrame | None = None,
+    temperature: float = 0.0,
 ) -> DataFrame:
     """One answer or error per prompt (``kind, request_id, prompt``).
 
-    ``staged`` holds earlier answers (``ANSWER_SCHEMA``); prompts whose hash
-    already has a successful staged answer are answered from it.
+    ``staged`` holds earlier answers (``ANSWER_SCHEMA``); a request that has a
+    successful one to the same prompt is answered from it.  Requests with equal
+    prompts each get their own row.
     """
     todo = prompts.withColumn("prompt_hash", prompt_hash(model))
     reused = None
     if staged is not None:
-        ok = staged.where(F.col("error").isNull() & F.col("response").isNotNull())
-        todo = todo.join(ok.select("prompt_hash"), "prompt_hash", "left_anti")
-        reused = ok.select(*[c.split()[0] for c in ANSWER_SCHEMA.split(", ")])
+        same = ["kind", "request_id", "prompt_hash"]
+        ok = staged.where(F.col("error").isNull() & F.col("response").isNotNull()).dropDuplicates(same)
+        reused = ok.join(todo.select(same), same, "left_semi").select(*[c.split()[0] for c in ANSWER_SCHEMA.split(", ")])
+        todo = todo.join(ok.select(same), same, "left_anti")
 
     def call(batches):
         client = client_factory()
@@ -54,7 +57,7 @@ def batch_infer(
             responses, errors = [], []
             for p in pdf["prompt"]:
                 try:
-                    responses.append(client.invoke(p))
+                    responses.append(client.invoke(p, temperature=temperature))
                     errors.append(None)
                 except Exception as exc:  # a failed call becomes an error row
                     responses.append(None)

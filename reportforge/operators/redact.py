@@ -120,11 +120,13 @@ def replace_each_value(
 
 
 def year_first_values(values: Column) -> Column:
-    return F.transform(values, lambda x: F.date_format(F.trunc(F.try_to_date(x, "yyyy-MM-dd"), "year"), "yyyy-MM-dd"))
+    """1 January of each date's year, also for dates that do not exist."""
+    return F.transform(values, lambda x: F.concat(F.substring(x, 1, 4), F.lit("-01-01")))
 
 
 def month_first_values(values: Column) -> Column:
-    return F.transform(values, lambda x: F.date_format(F.trunc(F.try_to_date(x, "yyyy-MM-dd"), "month"), "yyyy-MM-dd"))
+    """The first of each date's month, also for dates that do not exist."""
+    return F.transform(values, lambda x: F.concat(F.substring(x, 1, 7), F.lit("-01")))
 
 
 def age_group_values(width: int = 10) -> Callable[[Column], Column]:

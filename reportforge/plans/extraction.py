@@ -3,6 +3,8 @@ call per bundle, markdown answers to typed records, result files merged."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from ..operators import bundles as bd
 from ..operators import cohort as co
 from ..operators import inference as inf
 from ..operators.ordinal import with_ordinal
-from ..session import new_output_path, read_table
+from ..session import checkpoint_root, new_output_path, read_table
 from ..sources import decode
 from ..sources.files import write_named_files
+from ..streaming.common import read_partitions
 from .pet import PET_KEY, _cohort, tagged
 
 # Instruction of the shipped extraction prompt: one markdown table with nine
@@ -26,7 +29,7 @@ EXTRACTION_INSTRUCTION = (
     "Filename | Patho Number | Resection Method | Cell Type | Size | T Stage | N Stage | Meta LN | Total LN. "
     "Answer with one markdown table only; write N/A where a value is absent."
 )
-CLASSIFY_INSTRUCTION = "다음 PET 판독문에서 원격전이 가능성을 '높음/낮음/불명확' 중 하나로 답하세요:"
+CLASSIFY_INSTRUCTION = "이 PET 검사 결과를 읽고 원격 전이가 의심되는 정도를 한 단어로 쓰시오. 높음, 낮음, 불명확 가운데 하나:"
 # Model name recorded with fresh answers when the caller names none.
 DEFAULT_MODEL = "caller-supplied"
 # Answer task names by prompt kind.
@@ -57,7 +60,7 @@ class OfflineClient:
 
     model = DEFAULT_MODEL
 
-    def invoke(self, prompt: str) -> str:
+    def invoke(self, prompt: str, temperature: float) -> str:
         raise RuntimeError("no model client configured")
 
 
@@ -129,36 +132,48 @@ def all_prompts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame
     return bundle_p.unionByName(row_p)
 
 
-def batch_infer(
-    spark: SparkSession,
-    data_dir: str,
-    client_factory=None,
-    model: str = DEFAULT_MODEL,
-    size: int = 10,
+def _answered(
+    spark: SparkSession, data_dir: str, prompts: DataFrame, client_factory, model: str
 ) -> DataFrame:
-    """One answer or error message per prompt.
+    """Answers to ``prompts``: from ``model_answers``, from an earlier run, or by a new call.
 
-    Answers already on record (the latest answer per task and request in
-    ``model_answers``, when it succeeded) are reused; only the other prompts
-    are sent, by ``client_factory()`` clients on the executors.  The result is
-    staged once, so later actions never call the model again.
+    Every run's answers are written below the shared checkpoint folder, where later runs
+    look before they call the model.
     """
-    prompts = all_prompts(spark, data_dir, size)
     kind = F.create_map(*[x for k, t in TASK_OF_KIND.items() for x in (F.lit(t), F.lit(k))])
     on_record = read_table(spark, data_dir, "model_answers")
     latest = co.latest_answers(on_record).join(on_record.select("answer_id", "model"), "answer_id")
-    staged = (
+    columns = ["kind", "request_id", "prompt_hash", "model", "response", "error"]
+    recorded = (
         prompts.withColumn("prompt_hash", inf.prompt_hash(model))
         .join(latest.select(kind[F.col("task")].alias("kind"), "request_id", "model", "response", "error"),
               ["kind", "request_id"])
-        .select("kind", "request_id", "prompt_hash", "model", "response", "error")
+        .select(columns)
     )
-    answers = inf.batch_infer(prompts, client_factory or OfflineClient, model, staged)
-    path = new_output_path(spark, "stages", "model_answers")
+    store = f"{checkpoint_root(spark)}/answers"
+    earlier = read_partitions(spark, f"{store}/run=*", inf.ANSWER_SCHEMA).select(columns)
+    answers = inf.batch_infer(prompts, client_factory or OfflineClient, model, recorded.unionByName(earlier))
+    path = f"{store}/run={uuid.uuid4().hex}"
     answers.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def batch_infer(
+    spark: SparkSession,
+    data_dir: str,
+    client_factory=None,
+    model: str = DEFAULT_MODEL,
+    size: int = 10,
+) -> DataFrame:
+    """One answer or error message per prompt, at temperature 0.
+
+    Answers already on record (the latest answer per task and request in
+    ``model_answers``, when it succeeded) and those of earlier runs are reused; only the
+    other prompts are sent, by ``client_factory()`` clients on the executors.
+    """
+    return _answered(spark, data_dir, all_prompts(spark, data_dir, size), client_factory, model)
+
+
 def _extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_answers").where(F.col("task") == "extract")
 
@@ -236,23 +251,38 @@ def write_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select("file_name", "n_lines")
 
 
-def extract_report_records(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """End to end over staged answers: natural order, bundles, prompts, the
-    latest staged answer per bundle, parsed records and one result file per
-    bundle.  Bundles without a staged answer are listed for a model run."""
-    staged_bundles = bundles(spark, data_dir, size)
-    latest = co.latest_answers(_extract_answers(spark, data_dir)).where(F.col("response").isNotNull())
-    answered = staged_bundles.join(
-        latest.select(F.col("request_id").alias("bundle_id"), "answer_id", "response"), "bundle_id", "inner"
+def extract_report_records(
+    spark: SparkSession, data_dir: str, client_factory=None, model: str = DEFAULT_MODEL, size: int = 10
+) -> DataFrame:
+    """Natural order, bundles, one model call per bundle, typed records and one file per bundle.
+
+    Each file holds the nine record fields.  A bundle without records has one row whose
+    ``error`` says why: the call failed, or its answer holds no table row.
+    """
+    path = new_output_path(spark, "stages", "bundles")
+    bundles(spark, data_dir, size).write.parquet(path)
+    prompts = bd.bundle_prompts(spark.read.parquet(path), EXTRACTION_INSTRUCTION)
+    answers = _answered(spark, data_dir, prompts, client_factory, model).select(
+        F.col("request_id").alias("bundle_id"), "response", "error"
     )
-    staged_bundles.join(latest.select(F.col("request_id").alias("bundle_id")), "bundle_id", "left_anti").select(
-        "bundle_id"
-    ).write.parquet(new_output_path(spark, "stages", "bundles_without_answer"))
-    rows = ans.explode_tables(answered.select(F.col("bundle_id").alias("answer_id"), "response"))
-    files = result_file_content(rows)
-    write_named_files(files, "file_name", "content", new_output_path(spark, "results", "bundles")).count()
-    recs = ans.records(rows).withColumnRenamed("answer_id", "bundle_id")
-    return recs.select("bundle_id", "row_no", *ans.record_columns())
+    fields = ans.record_columns()
+    rows = ans.explode_tables(answers.where(F.col("response").isNotNull()).withColumnRenamed("bundle_id", "answer_id"))
+    path = new_output_path(spark, "stages", "bundle_records")
+    ans.records(rows).select(F.col("answer_id").alias("bundle_id"), "row_no", *fields).write.parquet(path)
+    records = spark.read.parquet(path)
+    typed = records.select(
+        F.col("bundle_id").alias("answer_id"),
+        "row_no",
+        F.array(*[F.lit(head) for head, _ in ans.RESULT_HEADERS]).alias("header"),
+        F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields]).alias("cells"),
+    )
+    write_named_files(
+        result_file_content(typed), "file_name", "content", new_output_path(spark, "results", "bundles")
+    ).count()
+    without = answers.join(records.select("bundle_id").distinct(), "bundle_id", "left_anti").select(
+        "bundle_id", F.coalesce("error", F.lit("no table row in the answer")).alias("error")
+    )
+    return records.unionByName(without, allowMissingColumns=True)
 
 
 def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,7 +226,7 @@ def deidentify_pet_workbooks(
     cipher: Cipher | None = None,
 ) -> DataFrame:
     """Apply a column policy map to the PET table and write the result."""
-    policies = policies or DEFAULT_PET_POLICIES
+    policies = DEFAULT_PET_POLICIES if policies is None else policies
     pets = read_table(spark, data_dir, "pet_reports")
     present = {c: p for c, p in policies.items() if c in pets.columns}
     if not present:

@@ -60,12 +60,11 @@ class Rule:
             raise ValueError(f"rule {self.key!r}: unknown or missing method {self.method!r}")
 
 
-# Institution line and e-signature sentence of the shipped pathology layout.
-SHIPPED_INSTITUTION = "한국원자력의학원"
+# E-signature sentence of the shipped pathology layout.
 SHIPPED_SIGNATURE = r"이\s*결과지는\s*전자서명법에\s*의하여\s*전자서명된\s*문서입니다."
 
 
-def removal_rules(institution: str = SHIPPED_INSTITUTION, signature: str = SHIPPED_SIGNATURE) -> tuple[Rule, ...]:
+def removal_rules(institution: str, signature: str = SHIPPED_SIGNATURE) -> tuple[Rule, ...]:
     """The five boilerplate rules, in order: title, e-signature sentence,
     repeated page header (institution line through the specimen line),
     two-line footer and a trailing one-digit ``n / m`` page number."""
@@ -162,7 +161,7 @@ class RuleSet:
         return replace(self, fields=tuple(fields))
 
 
-def pathology_rules(institution: str = SHIPPED_INSTITUTION, signature: str = SHIPPED_SIGNATURE) -> RuleSet:
+def pathology_rules(institution: str, signature: str = SHIPPED_SIGNATURE) -> RuleSet:
     """The pathology report layout: five removal rules, then 25 fields.
 
     ``institution`` and ``signature`` name the hospital line and the

@@ -19,12 +19,22 @@ from pyspark.sql import functions as F
 MANIFEST_SCHEMA = "file_name string, n_bytes long, error string"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's own writers resolve it: without a scheme it lies on the
+    cluster's default file system."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
 def filesystem(path: str):
-    """``(pyarrow filesystem, path inside it)`` for a URI or a local path."""
+    """``(pyarrow filesystem, path inside it)`` for a qualified path."""
     import pyarrow.fs as pafs
 
-    if "://" not in path:
-        path = "file://" + os.path.abspath(path.removeprefix("file:"))
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        path = "file:///" + rest.lstrip("/")
+    elif scheme in ("s3a", "s3n"):
+        path = "s3:" + rest
     return pafs.FileSystem.from_uri(path)
 
 
@@ -34,7 +44,7 @@ def write_named_files(df: DataFrame, name_col: str, content_col: str, out_dir: s
     Returns ``file_name, n_bytes, error`` per row; a failed write is an error
     row, not a failed job.
     """
-    target = out_dir.rstrip("/")
+    target = qualified(df.sparkSession, out_dir.rstrip("/"))
 
     def write(batches):
         fs, root = filesystem(target)

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordinal import with_ordinal
-from .files import filesystem
+from .files import filesystem, qualified
 
 SHEET_ROW_LIMIT = 1_048_576
 CELL_SCHEMA = (
@@ -400,7 +400,7 @@ def write_workbooks(
     parts = ranked.join(first, "__source").withColumn(
         "__part", F.floor((F.col("__ord") - F.col("__first")) / F.lit(max_rows)).cast("int")
     ).drop("__first", "__ord")
-    target = out_dir.rstrip("/")
+    target = qualified(df.sparkSession, out_dir.rstrip("/"))
     schema = MANIFEST_SCHEMA
 
     def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:

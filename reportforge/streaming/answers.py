@@ -33,13 +33,13 @@ def _write_changes(table_path: str):
 
 def start_answers_stream(
     spark: SparkSession,
-    source_folder: str,
+    source: str,
     schema,
     state_folder: str,
-    glob: str = "*.parquet",
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    answers = parquet_stream(spark, source_folder, schema, glob)
+    answers = parquet_stream(spark, source, schema, files_per_batch)
     latest = answers.groupBy("task", "request_id").agg(
         F.max_by(F.struct("answer_id", "response", "error"), F.struct("answered_at", "answer_id")).alias("c")
     ).select("task", "request_id", "c.answer_id", "c.response", "c.error")

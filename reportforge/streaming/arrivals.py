@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.profile import RESULT_DATE_LABEL, first_iso_date_after, normalized_patient
+from ..functions.ids import pad_id
+from ..operators.profile import RESULT_DATE_LABEL, first_iso_date_after
 from .common import parquet_stream, read_partitions, write_batch_partition
 
 COUNTS_SCHEMA = "arrival_day date, n_reports long, n_late long, batch long"
@@ -28,7 +29,7 @@ def arrival_facts(rows: DataFrame, late_days: int = 30) -> DataFrame:
         F.to_date("received_at").alias("arrival_day"),
         start.alias("__start"),
         "received_at",
-        normalized_patient(F.col("patient_id")).alias("patient"),
+        pad_id(F.col("patient_id")).alias("patient"),
     ).select("arrival_day", late.alias("late"), "patient")
 
 
@@ -47,14 +48,14 @@ def _write_batch(counts_path: str, pairs_path: str, late_days: int):
 
 def start_arrivals_stream(
     spark: SparkSession,
-    source_folder: str,
+    source: str,
     schema,
     state_folder: str,
-    glob: str = "*.parquet",
+    files_per_batch: int | None = None,
     late_days: int = 30,
     available_now: bool = True,
 ) -> StreamingQuery:
-    rows = parquet_stream(spark, source_folder, schema, glob)
+    rows = parquet_stream(spark, source, schema, files_per_batch)
     writer = rows.writeStream.foreachBatch(
         _write_batch(f"{state_folder}/counts", f"{state_folder}/pairs", late_days)
     ).option("checkpointLocation", f"{state_folder}/checkpoint")
