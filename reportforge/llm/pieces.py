@@ -64,17 +64,19 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers.
 
-        No piece goes on past the end of a word into a space, so words are encoded
-        one by one and remembered.
+        No piece goes on past the end of a word into a space, nor over a line feed, so words
+        are encoded one by one and remembered.
         """
         if not self.breaks_at_spaces():
             return [_bytes(ids) for ids in self.model.encode(texts, num_threads=1)]
         known = self.words
-        if len(known) > 1_000_000:
+        if len(known) > 500_000:
             known.clear()
-        split = [text.split(" ") for text in texts]
+        split = [text.replace("\n", " \n").split(" ") for text in texts]
         new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, map(_bytes, self.model.encode(new, num_threads=1)), strict=True))
+        for word, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
+            # What follows a line feed has no space before it, though the model puts one there.
+            known[word] = _bytes(ids[1:] if word[:1] == "\n" else ids)
         # An empty word stands for a further space, which may join its neighbours.
         whole = lambda text: _bytes(self.model.encode(text))
         return [
@@ -85,7 +87,7 @@ class Pieces:
     def breaks_at_spaces(self) -> bool:
         if not hasattr(self, "_breaks"):
             plain = self.model.normalize("a b") == f"{SPACE}a{SPACE}b"
-            self._breaks = plain and not any(SPACE in p.lstrip(SPACE) for p in self.ids)
+            self._breaks = plain and not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         return self._breaks
 
     def follows(self, left: str, right: str) -> bool:
@@ -196,7 +198,12 @@ def _list_array(values: list[bytes]) -> pa.Array:
 def _ordinary(docs: DataFrame, text: str, model: bytes, keep: list[str]) -> DataFrame:
     def worker() -> Callable[[pa.Array], list[pa.Array]]:
         pieces = Pieces(model)
-        return lambda texts: [_list_array(pieces.encode([t or "" for t in texts.to_pylist()]))]
+
+        def encode_batch(texts: pa.Array) -> list[pa.Array]:
+            slices = (texts.slice(i, 200).to_pylist() for i in range(0, len(texts), 200))
+            return [_list_array([ids for part in slices for ids in pieces.encode([t or "" for t in part])])]
+
+        return encode_batch
 
     return add_columns(docs, text, "ids array<int>", worker, keep)
 
