@@ -49,9 +49,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.train(docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,23 +241,31 @@ def toxic_spans(text: bytes, tagged: list[tuple[int, np.ndarray]]) -> list[dict[
 
 
 def train(
-    labelled: DataFrame, text: str = "text", toxic: str = "toxic", documents: int = 500, max_chars: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    toxic: str = "toxic",
+    documents: int = 500,
+    max_chars: int = 20_000,
 ) -> ToxicityModel:
     """Fit on up to ``documents`` toxic and three times as many other labelled documents.
 
-    The sample is chosen by a hash of the text, among texts of up to ``max_chars``
-    characters; rows without a text or label teach nothing.
+    The labels are sampled by a hash of their ids before any text is read; texts longer than
+    ``max_chars`` characters and rows without a text, label or id teach nothing.
     """
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("sample"), "sample"))
-    rows = (
-        labelled.where(F.col(toxic).isNotNull() & (F.length(text) <= max_chars))
-        .select((F.col(toxic) == 1).cast("int").alias("label"), F.col(text).cast("binary").alias("sample"))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    sample = (
+        labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull())
+        .select(F.col(doc_id).alias("id"), (F.col(toxic) == 1).cast("int").alias("label"))
         .withColumn("rank", rank)
         .where((F.col("rank") <= 3 * documents) & ((F.col("label") == 0) | (F.col("rank") <= documents)))
-        .select("label", "sample")
-        .collect()
+        .select("id", "label")
     )
-    return fit(sorted((r["label"], bytes(r["sample"])) for r in rows))
+    texts = docs.where(F.length(text) <= max_chars).select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
+    # The sample has four times ``documents`` rows at most.
+    rows = texts.join(F.broadcast(sample), "id").select("label", "text").collect()
+    return fit(sorted((r["label"], bytes(r["text"])) for r in rows))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -116,7 +116,8 @@ def test_toxicity_of_held_out_text(spark, odd_docs):
             words[rng.randrange(60)] = rng.choice(("grobnar", "grobnix", "Schlumpfel"))
         return int(toxic), " ".join(words)
     train = [document(i % 4 == 0) for i in range(400)]
-    model = toxicity.train(spark.createDataFrame(train, "toxic int, text string"))
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(train)], "doc_id long, toxic int, text string")
+    model = toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     test = [document(i % 2 == 0) for i in range(100)]
     rows = toxicity.score(spark.createDataFrame(test, "toxic int, text string"), model).collect()
     assert all((r["score"] >= 0.5) == r["toxic"] for r in rows)
