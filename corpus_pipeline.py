@@ -23,8 +23,8 @@ def _as_rows(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = toxicity.train(docs, labels)
     scored = toxicity.score(_as_rows(docs), model, keep=["__document"])
     return scored.where(F.col("score") < 0.5).select("__document.*")
 
