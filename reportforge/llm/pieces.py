@@ -15,6 +15,7 @@ exactly when every two neighbours are the encoding of theirs.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 from itertools import accumulate, chain
@@ -32,6 +33,7 @@ SPACE = "▁"
 Edge = tuple[int, int]
 Matrix = frozenset[tuple[Edge, Edge]]
 _START: Edge = (0, 0)
+_WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 
 
 def default_model() -> str:
@@ -146,9 +148,26 @@ class Pieces:
                         last.setdefault(stop, {}).setdefault(at, {}).update(dict.fromkeys(paths, start))
         return last
 
+    def whole_words(self, text: str, begin: int, end: int) -> tuple[int, int] | None:
+        """The part of ``text[begin:end]`` from its first start of a word to its last.
+
+        No piece reaches over the start of a word, so all paths meet there.
+        """
+        starts = [m.start() for m in _WORD_START.finditer(text, begin + 1, end)] if self.breaks_at_spaces() else []
+        return (starts[0], starts[-1]) if starts else None
+
     def transfer(self, text: str, begin: int, end: int) -> Matrix:
-        """Finite entries of the matrix from edges at ``begin`` to edges at ``end``."""
-        edges = self.edges(text, begin)
+        """Finite entries of the matrix from edges at ``begin`` to edges at ``end``.
+
+        Whole words between them pass every path on, so only the words at the edges are walked.
+        """
+        words = self.whole_words(text, begin, end)
+        if words:
+            before, after = self._transfer(text, begin, words[0], self.edges(text, begin)), self._transfer(text, words[1], end, [_START])
+            return frozenset((left, right) for left in {left for left, _ in before} for _, right in after)
+        return self._transfer(text, begin, end, self.edges(text, begin))
+
+    def _transfer(self, text: str, begin: int, end: int, edges: list[Edge]) -> Matrix:
         last = self.walk(text, begin, end, edges)
         return frozenset(
             (edges[i], (end - start, stop - end))
@@ -161,8 +180,18 @@ class Pieces:
 
     def trace(self, text: str, begin: int, end: int, first: Edge, final: Edge) -> list[int]:
         """Ids of the pieces that start in ``text[begin:end]``, between two known edges."""
+        words = self.whole_words(text, begin, end)
+        if words:
+            inner = text[words[0] + 1 : words[1]].replace(SPACE, " ")
+            ids = array("i", self.encode([inner])[0] if words[0] < words[1] else b"")
+            return [*self._trace(text, begin, words[0], first), *ids, *self._trace(text, words[1], end, _START, final)]
+        return self._trace(text, begin, end, first, final)
+
+    def _trace(self, text: str, begin: int, end: int, first: Edge, final: Edge | None = None) -> list[int]:
+        """As ``trace``; at the start of a word only one path ends, so no final edge is needed."""
         last = self.walk(text, begin, end, [first])
-        start, stop, pieces = end - final[0], end + final[1], []
+        start, stop = (end - final[0], end + final[1]) if final else (next(iter(last[end])), end)
+        pieces = []
         while start >= begin and stop > start:
             pieces.append(text[start:stop])
             start, stop = last[stop][start][0], start
