@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -33,6 +33,7 @@ SPACE = "▁"
 Edge = tuple[int, int]
 Matrix = frozenset[tuple[Edge, Edge]]
 _START: Edge = (0, 0)
+_IDS = pa.list_(pa.int32())
 _WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 
 
@@ -41,10 +42,6 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _bytes(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
-
-
 class Pieces:
     """A BPE model's vocabulary and its encodings of short texts."""
 
@@ -60,31 +57,34 @@ class Pieces:
         self.ids = {sp.id_to_piece(i): i for i in usual}
         self.longest = max(map(len, self.ids))
         self.heads = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
-        self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers.
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text.
 
-        No piece goes on past the end of a word into a space, nor over a line feed, so words
-        are encoded one by one and remembered.
+        No piece goes on past the end of a word into a space, nor over a line feed, so the
+        distinct words are encoded once each and put together.
         """
         if not self.breaks_at_spaces():
-            return [_bytes(ids) for ids in self.model.encode(texts, num_threads=1)]
-        known = self.words
-        if len(known) > 500_000:
-            known.clear()
-        split = [text.replace("\n", " \n").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        for word, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
-            # What follows a line feed has no space before it, though the model puts one there.
-            known[word] = _bytes(ids[1:] if word[:1] == "\n" else ids)
-        # An empty word stands for a further space, which may join its neighbours.
-        whole = lambda text: _bytes(self.model.encode(text))
-        return [
-            whole(text) if "" in words else b"".join(map(known.__getitem__, words))
-            for text, words in zip(texts, split, strict=True)
-        ]
+            return self._encode_whole(texts)
+        lined = pc.replace_substring(pc.replace_substring(texts, SPACE, " "), "\n", " \n")
+        # A further space may join its neighbours.
+        spaced = pc.match_substring_regex(lined, "^ |  | $|^$")
+        words = pc.split_pattern(lined.filter(pc.invert(spaced)), " ")
+        distinct = words.flatten().dictionary_encode()
+        entries = distinct.dictionary.to_pylist()
+        spelled = zip(entries, self.model.encode(entries, num_threads=1), strict=True)
+        # What follows a line feed has no space before it, though the model puts one there.
+        known = pa.array([ids[1:] if word[:1] == "\n" else ids for word, ids in spelled], _IDS)
+        ids = known.take(distinct.indices)
+        joined = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        apart = spaced.to_numpy(zero_copy_only=False)
+        places = np.argsort(np.argsort(apart, kind="stable"))
+        whole = self._encode_whole(texts.filter(spaced))
+        return pa.concat_arrays([joined, whole]).take(pa.array(places))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(self.model.encode(texts.to_pylist(), num_threads=1), _IDS)
 
     def breaks_at_spaces(self) -> bool:
         if not hasattr(self, "_breaks"):
@@ -183,7 +183,7 @@ class Pieces:
         words = self.whole_words(text, begin, end)
         if words:
             inner = text[words[0] + 1 : words[1]].replace(SPACE, " ")
-            ids = array("i", self.encode([inner])[0] if words[0] < words[1] else b"")
+            ids = self.encode(pa.array([inner]))[0].as_py() if words[0] < words[1] else []
             return [*self._trace(text, begin, words[0], first), *ids, *self._trace(text, words[1], end, _START, final)]
         return self._trace(text, begin, end, first, final)
 
@@ -219,20 +219,10 @@ def edges_at_cuts(matrices: list[Matrix]) -> list[Edge]:
     return [_START, *inner, final]
 
 
-def _list_array(values: list[bytes]) -> pa.Array:
-    ends = np.cumsum([0, *(len(v) // 4 for v in values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(values), "<i4")))
-
-
 def _ordinary(docs: DataFrame, text: str, model: bytes, keep: list[str]) -> DataFrame:
     def worker() -> Callable[[pa.Array], list[pa.Array]]:
         pieces = Pieces(model)
-
-        def encode_batch(texts: pa.Array) -> list[pa.Array]:
-            slices = (texts.slice(i, 200).to_pylist() for i in range(0, len(texts), 200))
-            return [_list_array([ids for part in slices for ids in pieces.encode([t or "" for t in part])])]
-
-        return encode_batch
+        return lambda texts: [pieces.encode(pc.fill_null(texts, ""))]
 
     return add_columns(docs, text, "ids array<int>", worker, keep)
 
