@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import age_to_5year_group, age_to_10year_group
 from ..functions.ff3 import Cipher
 from ..operators import redact as rd
 from ..operators import structure as st
@@ -27,6 +28,15 @@ NAME_RULES = (
     r"담당의사\s*:\s*(?P<attending_physician>[가-힣]+)",
 )
 NAME_MASK = "OOOO"
+# Fields whose column rule only matches once earlier rules have deleted text.  Nothing is deleted
+# here, so these patterns find the value by its own label, or a name in brackets after the findings.
+LABELLED_RULES = {
+    "gross_pathologist": (NAME_RULES[2], r"\[(?P<gross_examiner>[가-힣]+)\]"),
+    "receipt_date": (r"접[ \u3000]수[ \u3000]일\s*:\s*(?P<receipt_date>\d{4}-\d{2}-\d{2})",),
+    "age": (AGE_RULE,),
+    "room": (r"병동/병실\s*:[^/\n]*/\s*(?P<room>\d+)",),
+    "diagnosis_pathologist_2": (r"병리전문의\s*:[^/\n]*/\s*(?P<diagnosis_pathologist_2>[가-힣]+)",),
+}
 DEID_COPIES = ("patient_id", "pathology_id", "printer_id", "pgm_id", "photo_id")
 
 
@@ -68,7 +78,7 @@ def mask_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> DataFrame:
-    """Apply every non-``no_apply`` policy to the matches of its field rule in
+    """Apply every non-``no_apply`` policy to the labelled values of its field in
     the text, in rule order, then strip the page boilerplate.  Pseudonymized
     values (tokens, serials) are copied to ``<field>_deid``."""
     cipher = cipher or sample_cipher()
@@ -81,7 +91,7 @@ def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None
         p = policies.get(rule.key)
         if p is None or not p.applies:
             continue
-        sr = rd.split_rule(rule.pattern)
+        sr = rd.split_rule(LABELLED_RULES.get(rule.key, (rule.pattern,))[0])
         copy_col = f"{rule.key}_deid" if rule.key in DEID_COPIES else None
         if p.method in rd.ALPHABETS:
             df = df.drop(copy_col) if copy_col else df
@@ -98,14 +108,16 @@ def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None
             df = spark.read.parquet(path)
             df = rd.serial_in_text(df, "text", sr, "row_id", first_col=copy_col)
         elif p.method == "masking":
-            df = df.withColumn("text", rd.mask_in_text(F.col("text"), sr, p.mask or ""))
+            for pattern in LABELLED_RULES.get(rule.key, (rule.pattern,)):
+                df = df.withColumn("text", rd.mask_in_text(F.col("text"), rd.split_rule(pattern), p.mask or ""))
         elif p.method == "year_to_january_first":
             df = rd.replace_each_value(df, "text", sr, rd.year_first_values)
         elif p.method == "month_to_first_day":
             df = rd.replace_each_value(df, "text", sr, rd.month_first_values)
-        elif p.method in ("age_to_5year_group", "age_to_10year_group"):
-            width = 10 if p.method == "age_to_5year_group" else 100
-            df = rd.replace_each_value(df, "text", sr, rd.age_group_values(width))
+        elif p.method == "age_to_5year_group":
+            df = rd.replace_each_value(df, "text", sr, lambda ages: F.transform(ages, age_to_5year_group))
+        elif p.method == "age_to_10year_group":
+            df = rd.replace_each_value(df, "text", sr, lambda ages: F.transform(ages, age_to_10year_group))
         else:
             raise ValueError(f"policy {p.method!r} has no in-text form")
     df = st.strip_boilerplate(df, "text", rules.removals)

@@ -1,9 +1,13 @@
 """De-identification inside report text."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from reportforge.functions.ff3 import Cipher
 from reportforge.operators import redact as rd
+from reportforge.plans import redaction
+from reportforge.session import read_table
 
 CIPHER = Cipher("2DE79D232DF5585D68CE47882AE256D6", "CBD09280979564")
 
@@ -88,3 +92,33 @@ def test_in_text_tokens_equal_column_tokens(spark):
     tok = {r["k"]: r["pid"] for r in deid.tokenize(ids, {"pid": "numeric"}, CIPHER).collect()}
     assert f"등록번호 : {tok[1]}\n" in each[1]
     assert each[1].endswith(f"재검 등록번호 : {tok[2]}")
+
+
+def test_no_identifier_stays_in_redacted_reports(spark, sf0001):
+    def labelled(label, value, text):
+        return re.findall(rf"{label}\s*:\s*{value}", text)
+
+    before = {r["row_id"]: r["pathology_report"] for r in read_table(spark, sf0001, "pathology_reports").collect()}
+    after = _by_id(redaction.redact_text(spark, sf0001))
+    assert after.keys() == before.keys()
+    checked = 0
+    for row_id, old in before.items():
+        new = after[row_id]
+        if old is None:
+            assert new is None
+            continue
+        names = re.findall(r"\[([가-힣]+)\]", old)
+        names += re.findall(r"병리전문의\s*:[^/\n]*/([가-힣]+)", old)
+        for label in ("환 자 명", "의뢰의사", "담당의사", "결과 입력", "병리전문의"):
+            names += labelled(label, "([가-힣]+)", old)
+        words = set(re.findall("[가-힣]+", new))
+        assert not words & set(names), new
+        for label, value in (("등록번호", r"(\d{8})"), ("출력자ID", r"(\d{4,8})"), ("PGM_ID", r"(\w{8})")):
+            assert not any(found in new for found in labelled(label, value, old))
+        assert all(int(age) % 10 == 0 for age in re.findall(r"성별/나이\s*:[^/\n]*/\s*(\d+)", new))
+        assert not re.search(r"병동/병실\s*:[^/\n]*/\s*\d", new)
+        assert all(d.endswith("-01-01") for d in re.findall(r"일\s*:\s*(\d{4}-\d{2}-\d{2})", new))
+        assert "검사 결과지" not in new
+        assert ("◎ 병 리 진 단" in new) == ("◎ 병 리 진 단" in old)
+        checked += "성별/나이" in old
+    assert checked > 50
