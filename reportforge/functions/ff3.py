@@ -12,8 +12,9 @@ Representation: a numeral string ``X`` of length ``n`` is split into ``A`` (the
 first ``u = ceil(n/2)`` symbols) and ``B``.  FF3 reads each half reversed, so a
 half is held as the integer whose least significant digit is its *first*
 symbol.  With that encoding a round is ``(a, b) -> (b, (a + F(b)) mod radix^m)``.
-The arithmetic uses 64-bit integers, which bounds a half at ``radix^u < 2^55``:
-32 digits for radix 10 and 18 symbols for radix 62.  Longer values give null.
+Halves below 2^55 (32 digits, or 18 symbols at radix 62) use 64-bit integers.  Longer
+values use 38-digit decimals, which are slower, up to the cipher's own limit of 2^96 a half:
+56 digits, or 32 symbols at radix 62.  Still longer values give null.
 """
 
 from __future__ import annotations
@@ -37,9 +38,13 @@ _CIPHER_COLS = (KEY_COL, TL_COL, TR_COL)
 
 
 def max_length(radix: int) -> int:
-    """Longest input the 64-bit arithmetic supports for ``radix``."""
-    max_half = int(55 / math.log2(radix))
-    return 2 * max_half
+    """Longest input that FF3-1 allows for ``radix``."""
+    return 2 * int(96 / math.log2(radix))
+
+
+def _short_length(radix: int) -> int:
+    """Longest input whose halves 64-bit arithmetic can hold."""
+    return 2 * int(55 / math.log2(radix))
 
 
 def _tweak_halves(tweak: bytes) -> tuple[bytes, bytes]:
@@ -149,7 +154,7 @@ def _reduce_le(h: str, modulus: str) -> str:
 
 def _powers(radix: int) -> str:
     """Literal array of radix**k for k = 0 .. the longest supported half."""
-    return "array(" + ", ".join(f"{radix ** k}L" for k in range(max_length(radix) // 2 + 1)) + ")"
+    return "array(" + ", ".join(f"{radix ** k}L" for k in range(_short_length(radix) // 2 + 1)) + ")"
 
 
 def _num_le(part: str, alphabet: str, radix: int) -> str:
@@ -187,48 +192,86 @@ def _round_value(x: str, i: str, modulus: str) -> str:
     return _let(enc, "h_", _reduce_le("h_", f"({modulus})"))
 
 
+def _decimal(value: str) -> str:
+    return f"cast({value} as decimal(38,0))"
+
+
+def _long_powers(radix: int) -> str:
+    """As ``_powers``, for halves of up to 96 bits."""
+    return "array(" + ", ".join(_decimal(f"'{radix ** k}'") for k in range(max_length(radix) // 2 + 1)) + ")"
+
+
+def _long_num_le(part: str, alphabet: str, radix: int) -> str:
+    step = _decimal(f"acc * {radix} + (instr('{alphabet}', ch) - 1)")
+    return f"aggregate(reverse(split({part}, '')), {_decimal('0')}, (acc, ch) -> {step})"
+
+
+def _long_str_le(value: str, m: str, alphabet: str, radix: int) -> str:
+    rest = _decimal(f"(st2.v - st2.v % {radix}) / {radix}")
+    return (
+        f"aggregate(sequence(1, {m}), named_struct('v', {value}, 's', ''), "
+        f"(st2, _q) -> named_struct('v', {rest}, "
+        f"'s', concat(st2.s, substr('{alphabet}', cast(st2.v % {radix} as int) + 1, 1))), "
+        f"st2 -> st2.s)"
+    )
+
+
+def _long_round_value(x: str, i: str, modulus: str) -> str:
+    """As ``_round_value``, for a half of up to 96 bits."""
+    power = lambda bits: _decimal(f"'{2**bits}'")
+    word = lambda k: f"cast(({x} % {power(32 * k + 32)}) div {power(32 * k)} as bigint)"
+    number = ", ".join(f"substring({_le_hex(word(k))}, 1, 8)" for k in range(3))
+    tweak = f"lpad(hex(if({i} % 2 = 0, {TR_COL}, {TL_COL}) ^ shiftleft(cast({i} as bigint), 24)), 8, '0')"
+    enc = f"hex(aes_encrypt(unhex(concat({number}, {tweak})), {KEY_COL}, 'ECB', 'PKCS'))"
+    halves = f"array({_le_long('substring(h_, 17, 16)')}, {_le_long('substring(h_, 1, 16)')})"
+    parts = f"flatten(transform({halves}, q_ -> transform(array(48, 32, 16, 0), s_ -> shiftrightunsigned(q_, s_) & 65535L)))"
+    total = f"aggregate({parts}, {_decimal('0')}, (y_, d_) -> {_decimal(f'(y_ * 65536 + d_) % {modulus}')})"
+    return _let(enc, "h_", total)
+
+
 def _sql_text(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
 
 def _feistel(col: str, alphabet: str, decrypt: bool) -> str:
+    """SQL for the token of ``col``, or the value of a token; null where the cipher cannot hold it."""
     radix = len(alphabet)
     if radix < 2 or len(set(alphabet)) != radix:
         raise ValueError("alphabet needs at least two distinct symbols")
-    alphabet = _sql_text(alphabet)
+    text = _sql_text(alphabet)
+    # Every symbol is in the alphabet when deleting the alphabet leaves nothing.
+    valid = f"{col} IS NOT NULL AND length({col}) >= 2 AND translate({col}, '{text}', '') = ''"
+    short, longer = (_rounds(col, text, radix, decrypt, wide) for wide in (False, True))
+    return (
+        f"CASE WHEN {valid} AND length({col}) <= {_short_length(radix)} THEN {short} "
+        f"WHEN {valid} AND length({col}) <= {max_length(radix)} THEN {longer} END"
+    )
+
+
+def _rounds(col: str, alphabet: str, radix: int, decrypt: bool, wide: bool) -> str:
+    """The eight rounds over one valid value, in 64-bit or (``wide``) decimal arithmetic."""
+    if wide:
+        num, text, value, powers, exact = _long_num_le, _long_str_le, _long_round_value, _long_powers(radix), _decimal
+    else:
+        num, text, value, powers, exact = _num_le, _str_le, _round_value, _powers(radix), str
     n = f"length({col})"
     u = f"cast(ceil({n} / 2.0) as int)"
-    powers = _powers(radix)
     init = (
-        f"named_struct('a', {_num_le(f'substr({col}, 1, {u})', alphabet, radix)}, "
-        f"'b', {_num_le(f'substr({col}, {u} + 1)', alphabet, radix)}, "
+        f"named_struct('a', {num(f'substr({col}, 1, {u})', alphabet, radix)}, "
+        f"'b', {num(f'substr({col}, {u} + 1)', alphabet, radix)}, "
         f"'u', {u}, 'v', {n} - {u}, "
         f"'mu', element_at({powers}, {u} + 1), 'mv', element_at({powers}, {n} - {u} + 1))"
     )
     modulus = "if(i % 2 = 0, st.mu, st.mv)"
     if not decrypt:
         rounds = "sequence(0, 7)"
-        step = (
-            f"named_struct('a', st.b, 'b', (st.a + {_round_value('st.b', 'i', modulus)}) % {modulus}, "
-            f"'u', st.u, 'v', st.v, 'mu', st.mu, 'mv', st.mv)"
-        )
+        a, b = "st.b", exact(f"(st.a + {value('st.b', 'i', modulus)}) % {modulus}")
     else:
         rounds = "sequence(7, 0, -1)"
-        step = (
-            f"named_struct('a', pmod(st.b - {_round_value('st.a', 'i', modulus)}, {modulus}), 'b', st.a, "
-            f"'u', st.u, 'v', st.v, 'mu', st.mu, 'mv', st.mv)"
-        )
-    finish = (
-        f"st -> concat({_str_le('st.a', 'st.u', alphabet, radix)}, "
-        f"{_str_le('st.b', 'st.v', alphabet, radix)})"
-    )
-    body = f"aggregate({rounds}, {init}, (st, i) -> {step}, {finish})"
-    # Every symbol is in the alphabet when deleting the alphabet leaves nothing.
-    valid = (
-        f"{col} IS NOT NULL AND length({col}) >= 2 AND length({col}) <= {max_length(radix)} "
-        f"AND translate({col}, '{alphabet}', '') = ''"
-    )
-    return f"CASE WHEN {valid} THEN {body} END"
+        a, b = exact(f"pmod(st.b - {value('st.a', 'i', modulus)}, {modulus})"), "st.a"
+    step = f"named_struct('a', {a}, 'b', {b}, 'u', st.u, 'v', st.v, 'mu', st.mu, 'mv', st.mv)"
+    finish = f"st -> concat({text('st.a', 'st.u', alphabet, radix)}, {text('st.b', 'st.v', alphabet, radix)})"
+    return f"aggregate({rounds}, {init}, (st, i) -> {step}, {finish})"
 
 
 def ff3_encrypt(col_name: str, alphabet: str = DIGITS) -> Column:
@@ -248,12 +291,16 @@ def ff3_encrypt_many(col_names: list[str], alphabet: str = DIGITS) -> Column:
     on its own), so a row pays the per-call cost of AES eight times in all
     rather than eight times per column.  Invalid values give null elements.
     """
-    return F.expr(feistel_array("array(" + ", ".join(f"`{c}`" for c in col_names) + ")", alphabet))
+    values = "array(" + ", ".join(f"`{c}`" for c in col_names) + ")"
+    # Long values are rare and go one by one.
+    one = f"if(length(v_) > {_short_length(len(alphabet))}, {_feistel('v_', alphabet, decrypt=False)}, t_)"
+    return F.expr(f"zip_with({feistel_array(values, alphabet)}, {values}, (t_, v_) -> {one})")
 
 
 def feistel_array(values: str, alphabet: str) -> str:
     """SQL for the FF3-1 tokens of every element of the array ``values``,
-    with one AES call per round for the whole array."""
+    with one AES call per round for the whole array.  Values too long for
+    64-bit arithmetic give null."""
     radix = len(alphabet)
     if radix < 2 or len(set(alphabet)) != radix:
         raise ValueError("alphabet needs at least two distinct symbols")
@@ -262,7 +309,7 @@ def feistel_array(values: str, alphabet: str) -> str:
     u = f"cast(ceil({n} / 2.0) as int)"
     powers = _powers(radix)
     valid = (
-        f"coalesce(x IS NOT NULL AND length(x) >= 2 AND length(x) <= {max_length(radix)} "
+        f"coalesce(x IS NOT NULL AND length(x) >= 2 AND length(x) <= {_short_length(radix)} "
         f"AND translate(x, '{alpha}', '') = '', false)"
     )
     # Invalid values ride along as zeros, so every row has one block per column.

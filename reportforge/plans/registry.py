@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ff3 import Cipher, attach_alphabet_cipher
+from ..functions.ff3 import Cipher, attach_alphabet_cipher, max_length
 from ..functions.ids import pad_id
 from ..functions.sql_fragments import padded_id
 from ..operators import deidentify as deid
@@ -145,5 +145,8 @@ def tokenize_fitted(
         raise ValueError("none of the chosen columns exists")
     for c in known:
         fitted = reg.fit_alphabet(df, c, ["registry_file", "row_no"]).first()
-        df = attach_alphabet_cipher(df, c, f"P_{c}", fitted["alphabet"], fitted["max_length"] or 0, cipher)
+        width, limit = fitted["max_length"] or 0, max_length(max(2, len(fitted["alphabet"])))
+        if width > limit:  # values that get no token must not widen the others
+            width = df.where(F.length(c) <= limit).agg(F.max(F.length(c))).first()[0] or 0
+        df = attach_alphabet_cipher(df, c, f"P_{c}", fitted["alphabet"], width, cipher)
     return df.select(*[f"P_{c}" if c in known else c for c in REGISTRY_COLUMNS])

@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many, max_length
+from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many, max_length, _tweak_halves
 from reportforge.functions.hashing import HmacKey
 from reportforge.operators import deidentify as deid
 from reportforge.operators.ordinal import serial_numbers, with_ordinal
@@ -49,8 +49,7 @@ def test_round_trip_numeric_and_alphanumeric(spark):
 
 
 def test_length_limits(spark):
-    # Shortest and longest supported inputs round-trip (the largest half is
-    # where the 64-bit arithmetic is tightest); one more symbol gives null.
+    # Shortest and longest inputs round-trip; one symbol more than the cipher's own limit gives null.
     cipher = Cipher(FF31_KEY, FF31_TWEAK)
     for alphabet in (DIGITS, ALPHANUMERIC):
         top = max_length(len(alphabet))
@@ -63,6 +62,29 @@ def test_length_limits(spark):
         assert rows[-1]["t"] is None
 
 
+def test_long_values_match_plain_integer_arithmetic(spark):
+    # The rounds in Python integers; only AES itself comes from Spark.
+    key, (left, right) = bytes.fromhex(FF31_KEY)[::-1], _tweak_halves(bytes.fromhex(FF31_TWEAK))
+
+    def token(text, alphabet):
+        u, radix = (len(text) + 1) // 2, len(alphabet)
+        number = lambda part: sum(alphabet.index(ch) * radix**i for i, ch in enumerate(part))
+        a, b = number(text[:u]), number(text[u:])
+        for i in range(8):
+            size, w = (u, right) if i % 2 == 0 else (len(text) - u, left)
+            block = (w[:3] + bytes([w[3] ^ i]) + b.to_bytes(12, "big"))[::-1]
+            aes = spark.sql("SELECT aes_encrypt(:block, :key, 'ECB', 'PKCS')", {"block": block, "key": key}).first()[0]
+            a, b = b, (a + int.from_bytes(aes[:16], "little")) % radix**size
+        digits = lambda value, size: "".join(alphabet[value // radix**i % radix] for i in range(size))
+        return digits(a, u) + digits(b, len(text) - u)
+
+    assert (max_length(10), max_length(62)) == (56, 32)
+    rng = random.Random(8)
+    for alphabet, lengths in ((DIGITS, (9, 33, 40, 56)), (ALPHANUMERIC, (9, 19, 25, 32))):
+        values = ["".join(rng.choice(alphabet) for _ in range(n)) for n in lengths]
+        assert _enc(spark, Cipher(FF31_KEY, FF31_TWEAK), values, alphabet) == [token(v, alphabet) for v in values]
+
+
 def test_batched_columns_match_single_tokens(spark):
     rng = random.Random(5)
     cipher = Cipher(FF31_KEY, FF31_TWEAK)
@@ -72,7 +94,7 @@ def test_batched_columns_match_single_tokens(spark):
 
     odd = [None, "12a4", "1", "9" * 33]
     rows = [
-        (i, rv(DIGITS, 2, 32), rv(DIGITS, 8, 8), rng.choice(odd + [rv(DIGITS, 2, 20)]), rv(ALPHANUMERIC, 2, 18), rv(ALPHANUMERIC, 8, 8))
+        (i, rv(DIGITS, 2, 56), rv(DIGITS, 8, 8), rng.choice(odd + [rv(DIGITS, 2, 20)]), rv(ALPHANUMERIC, 2, 32), rv(ALPHANUMERIC, 8, 8))
         for i in range(150)
     ]
     df = spark.createDataFrame(rows, "i int, d1 string, d2 string, d3 string, a1 string, a2 string")
