@@ -93,7 +93,7 @@ def pack(
     pad: int = 0,
     ids: str = "ids",
     doc_id: str = "doc_id",
-    block_tokens: int = 8_000_000,
+    block_tokens: int = 4_000_000,
 ) -> DataFrame:
     """Pack the ids of all documents into rows of ``length`` tokens.
 

@@ -222,7 +222,13 @@ def edges_at_cuts(matrices: list[Matrix]) -> list[Edge]:
 def _ordinary(docs: DataFrame, text: str, model: bytes, keep: list[str]) -> DataFrame:
     def worker() -> Callable[[pa.Array], list[pa.Array]]:
         pieces = Pieces(model)
-        return lambda texts: [pieces.encode(pc.fill_null(texts, ""))]
+
+        def encode_batch(texts: pa.Array) -> list[pa.Array]:
+            # Slices bound what the words of a batch take in memory.
+            slices = (texts.slice(i, 1500) for i in range(0, max(1, len(texts)), 1500))
+            return [pa.concat_arrays([pieces.encode(pc.fill_null(part, "")) for part in slices])]
+
+        return encode_batch
 
     return add_columns(docs, text, "ids array<int>", worker, keep)
 
