@@ -372,11 +372,15 @@ def decode(
             for i, p in enumerate(pieces)
         ]
 
-        def texts(rows: pa.Array) -> list[pa.Array]:
+        def texts_of(rows: pa.Array) -> pa.Array:
             ends = rows.offsets.to_pylist()
             parts = table[rows.values.to_numpy(zero_copy_only=False)[ends[0] : ends[-1]]].tolist()
             whole = (b"".join(parts[a - ends[0] : b - ends[0]]) for a, b in zip(ends, ends[1:], strict=False))
-            return [pa.array([t.removeprefix(b" ").decode(errors="replace") for t in whole], pa.string())]
+            return pa.array([t.removeprefix(b" ").decode(errors="replace") for t in whole], pa.string())
+
+        def texts(rows: pa.Array) -> list[pa.Array]:
+            # Slices bound what the pieces of a batch take in memory.
+            return [pa.concat_arrays([texts_of(rows.slice(i, 500)) for i in range(0, max(1, len(rows)), 500)])]
 
         return texts
 
