@@ -36,8 +36,8 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.keep_representatives(docs)
+    """Keep one document of each group that shares four fifths of its shingles or more."""
+    return near_duplicates.keep_representatives(docs, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -229,9 +229,12 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, doc_id: str, text: str, size:
     return sets.dropDuplicates(["node"])
 
 
-def keep_representatives(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_representatives(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85
+) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: one row of each group stays."""
-    chosen = near_duplicates(docs, doc_id, text).where("representative").select(F.col("row_key").alias("__key")).distinct()
+    found = near_duplicates(docs, doc_id, text, percent=percent).where("representative")
+    chosen = found.select(F.col("row_key").alias("__key")).distinct()
     keyed = docs.withColumn("__key", row_key(doc_id, text)).join(chosen, "__key", "left_semi")
     turn = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
     return keyed.withColumn("__turn", turn).where(F.col("__turn") == 1).drop("__key", "__turn")

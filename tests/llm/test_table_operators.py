@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reportforge.llm import language_model, licences, near_duplicates, neighbours, sharding
 from reportforge.llm.components import connected_components
 
@@ -49,6 +50,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"] for r in near_duplicates.keep_representatives(df).collect()} == set(want.values())
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    def text(changed):  # of 100 shingles, as many differ as words at the end
+        return " ".join([f"w{i}" for i in range(104 - changed)] + [f"x{changed}.{i}" for i in range(changed)])
+
+    docs = spark.createDataFrame([(0, text(0)), (1, text(10)), (2, text(13))], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     kept = near_duplicates.keep_representatives(odd_docs)
     assert kept.columns == odd_docs.columns
