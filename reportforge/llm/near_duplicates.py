@@ -9,7 +9,10 @@ every link.
 
 A star can miss a link between two members that its centre has not.  So the documents
 whose buckets still hold several components are banded anew, by more bins and with other
-centres, until a round joins nothing.
+centres, until a round joins nothing.  That gathers large groups cheaply, but a link just
+over the threshold can hide among thousands of texts just under it.  At the end, buckets
+that still hold several components therefore compare their members in full, in blocks.
+More bins would hardly thin out such a bucket without parting the pairs it is searched for.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from .components import connected_components
 from .corpus import add_columns, stage
 
 BINS = 128
+#: The bins of each band that makes two documents candidates.
+_BANDS = np.arange(BINS).reshape(-1, 4)
+#: A block of documents that are compared in full has about so many documents and shingles at most.
+_BLOCK_NODES, _BLOCK_SHINGLES = 1024, 1 << 19
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: For each bin, the order in which it looks for a bin that is not empty.
 _PROBES = np.random.default_rng(1).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -134,6 +141,142 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def common_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``x`` shares with each set of ``y``."""
+    shared = np.intersect1d(np.concatenate(x), np.concatenate(y))
+    common = np.zeros((len(x), len(y)))
+    if not len(shared):
+        return common
+
+    def cells(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        columns = np.minimum(np.searchsorted(shared, values), len(shared) - 1)
+        order = np.flatnonzero(shared[columns] == values)
+        order = order[np.argsort(columns[order], kind="stable")]
+        return owners[order], columns[order]
+
+    (x_rows, x_columns), (y_rows, y_columns) = cells(x), cells(y)
+    in_x, in_y = (np.bincount(c, minlength=len(shared)) for c in (x_columns, y_columns))
+    # Values that many sets have are counted by a matrix product, the others pair by pair.
+    frequent = 32 * in_x * in_y >= common.size
+    x_ends, y_ends = np.cumsum(in_x), np.cumsum(in_y)
+    dense = np.flatnonzero(frequent)
+    for part in np.split(dense, range(2048, len(dense), 2048)):
+        place = np.full(len(shared), -1)
+        place[part] = np.arange(len(part))
+        sides = []
+        for rows, columns, n in ((x_rows, x_columns, len(x)), (y_rows, y_columns, len(y))):
+            at = place[columns]
+            side = np.zeros((n, len(part)), np.float32)
+            side[rows[at >= 0], at[at >= 0]] = 1
+            sides.append(side)
+        common += sides[0] @ sides[1].T
+    turns = np.cumsum(np.where(frequent, 0, in_x * in_y)) >> 22
+    starts = np.flatnonzero(np.diff(turns, prepend=-1))
+    for first, last in zip(starts, [*starts[1:], len(shared)], strict=True):
+        cut = slice(x_ends[first] - in_x[first], x_ends[last - 1])
+        rows, columns = x_rows[cut], x_columns[cut]
+        times = np.where(frequent[columns], 0, in_y[columns])
+        ends = np.cumsum(times)
+        others = np.arange(times.sum()) + np.repeat(y_ends[columns] - in_y[columns] - ends + times, times)
+        pairs = np.repeat(rows, times) * len(y) + y_rows[others]
+        common += np.bincount(pairs, minlength=common.size).reshape(common.shape)
+    return common
+
+
+def _joined(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """As many of the pairs of components as it takes to join all that they join."""
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (above := root.get(node, node)) != node:
+            root[node] = node = root.get(above, above)
+        return node
+
+    kept = []
+    for a, b in pairs.tolist():
+        x, y = find(a), find(b)
+        if x != y:
+            root[x] = y
+            kept.append((a, b))
+    return kept
+
+
+def _full_links(labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(x, y) components that have a link between members of one bucket, all pairs compared.
+
+    The largest component of a bucket is compared with the other members, never with itself.
+    Buckets of two are left out, since a star compares all they have, and so are buckets
+    with the members of another.
+    """
+    members = _buckets(labels, _BANDS)
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.expr("bit_xor(xxhash64(node))").alias("mark")
+    )
+    blocks = lambda n, size: F.ceil(F.greatest(n / _BLOCK_NODES, size / _BLOCK_SHINGLES)).cast("int")
+    buckets = (
+        parts.groupBy("bucket")
+        .agg(
+            F.max(F.struct("n", "size", "component")).alias("main"),
+            F.count("*").alias("components"),
+            F.sum("n").alias("n"),
+            F.sum("size").alias("size"),
+            F.expr("bit_xor(mark)").alias("mark"),
+        )
+        .where("components > 1 and n > 2")
+        .dropDuplicates(["mark", "n", "size"])
+        .select(
+            "bucket",
+            F.col("main.component").alias("main"),
+            blocks(F.col("main.n"), F.col("main.size")).alias("main_blocks"),
+            blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("blocks"),
+        )
+    )
+    # Blocks of the largest component are numbered after those of the others.
+    own = F.when(
+        F.col("component") == F.col("main"), F.col("blocks") + F.expr("pmod(xxhash64(node), main_blocks)")
+    ).otherwise(F.expr("pmod(xxhash64(node), blocks)"))
+    partners = F.when(F.col("block") >= F.col("blocks"), F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks"))
+    placed = (
+        members.join(buckets, "bucket")
+        .withColumn("block", own.cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(
+            "bucket",
+            F.least("block", "partner").alias("low"),
+            F.greatest("block", "partner").alias("high"),
+            "block",
+            "node",
+            "component",
+        )
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        block, component = rows["block"].to_numpy(), rows["component"].to_numpy()
+        x, y = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
+        links = []
+        if len(x) and len(y):
+            found = rows["shingles"].combine_chunks()
+            values, ends = found.flatten().to_numpy(), np.cumsum([0, *found.value_lengths().to_pylist()])
+            own = [values[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+            sizes = np.diff(ends)
+            common = common_counts([own[i] for i in x], [own[i] for i in y])
+            near = 100 * common >= percent * (sizes[x][:, None] + sizes[y] - common)
+            i, j = np.nonzero(near & (component[x][:, None] != component[y]))
+            links = _joined(np.stack([component[x[i]], component[y[j]]], 1))
+        return pa.table({"x": pa.array([a for a, _ in links], pa.int64()), "y": pa.array([b for _, b in links], pa.int64())})
+
+    return placed.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "x long, y long")
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after the linked components (x, y) became one."""
+    joined = connected_components(links, "x", "y").toDF("component", "root")
+    merged = labels.join(joined, "component", "left").withColumn("component", F.coalesce("root", "component"))
+    return stage(merged.select(*labels.columns), "labels")
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -162,7 +305,7 @@ def near_duplicates(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("source"),
     )
     nodes = nodes.withColumn("component", F.col("node"))
-    first = _buckets(nodes, np.arange(BINS).reshape(-1, 4))
+    first = _buckets(nodes, _BANDS)
     stars = _stars(first, seed)
     suspects = stage(
         stars.select(F.explode(F.array("node", "centre.node")).alias("node"))
@@ -188,14 +331,11 @@ def near_duplicates(
             break
         known = labels.select("node", "component")
         ends = links.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").select("x", "y")
-        joined = connected_components(ends, "x", "y").toDF("component", "root")
-        labels = stage(
-            labels.join(joined, "component", "left")
-            .withColumn("component", F.coalesce("root", "component"))
-            .select(*suspects.columns),
-            "labels",
-        )
+        labels = _merged(labels, ends)
         members = _buckets(labels, np.array([rng.choice(BINS, 8, replace=False) for _ in range(64)]))
+    links = stage(_full_links(labels, sets, percent), "links")
+    if not links.isEmpty():
+        labels = _merged(labels, links)
     grouped = rows.join(labels.select("node", "component"), "node", "left").withColumn(
         "component", F.coalesce("component", "node", "row_key")
     )

@@ -50,6 +50,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"] for r in near_duplicates.keep_representatives(df).collect()} == set(want.values())
 
 
+def test_near_duplicates_hidden_in_a_family_just_under_the_threshold(spark):
+    # All texts share 458 of their 500 shingles (84.5 %); the two of a pair share 460 (85.2 %).
+    shared = [f"w{i}" for i in range(462)]
+    docs = [(i, " ".join(shared + [f"x{i}.{k}" for k in range(42)])) for i in range(600)]
+    for i in range(0, 600, 60):
+        docs[i + 1] = (i + 1, " ".join(shared + [f"x{i}.0", f"x{i}.1"] + [f"y{i}.{k}" for k in range(40)]))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    joined = {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] != r["component_id"]}
+    assert joined == {i + 1: i for i in range(0, 600, 60)}
+
+
+def test_common_counts_match_set_intersections():
+    rng = np.random.default_rng(12)
+    sets = [np.unique(np.concatenate([np.arange(n % 40), rng.integers(0, 5000, n)])) for n in rng.integers(0, 200, 90)]
+    counts = near_duplicates.common_counts(sets[:50], sets[30:])
+    assert counts.tolist() == [[len(np.intersect1d(a, b)) for b in sets[30:]] for a in sets[:50]]
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     def text(changed):  # of 100 shingles, as many differ as words at the end
         return " ".join([f"w{i}" for i in range(104 - changed)] + [f"x{changed}.{i}" for i in range(changed)])
