@@ -73,13 +73,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform shuffle of the documents into 16 shards of equal row counts."""
     data = F.col("text").cast("binary")
-    docs = read_table(spark, data_dir, "documents").select(
+    return sharding.shuffle_into_shards(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.coalesce(F.octet_length(data), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(data, F.lit(b""))).alias("text_crc32"),
-    )
-    return sharding.shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

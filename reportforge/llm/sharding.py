@@ -95,7 +95,7 @@ def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 17, bin_row
     ends = spark.createDataFrame(bounds, f"{_BLOCK} int, __shard_ends array<long>")
     bins = max(1, math.ceil(total / shards / bin_rows))
     sent = (
-        rows.join(ends, _BLOCK)
+        rows.join(F.broadcast(ends), _BLOCK)
         .withColumn("shard", F.expr(f"size(filter(__shard_ends, x -> x <= {_RANK}))"))
         .withColumn(_KEY, F.xxhash64(F.lit(seed + 1), _ROW))
         .withColumn(_BIN, F.pmod(_KEY, F.lit(bins)).cast("int"))

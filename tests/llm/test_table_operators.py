@@ -2,13 +2,14 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reportforge.llm import language_model, licences, near_duplicates, neighbours, sharding
+from reportforge.llm import language_model, licences, near_duplicates, neighbours, queries, sharding
 from reportforge.llm.components import connected_components
 
 
@@ -178,3 +179,16 @@ def test_licences_are_found_and_confirmed(spark, odd_docs):
     found = {(r["doc_id"], r["paragraph"]): r["family"] for r in licences.scan(df, model).collect()}
     assert found == {(i, 5): family for i, (family, _) in notices.items()}
     assert licences.scan(odd_docs, model).count() == 0
+
+
+def test_whole_documents_are_sharded(spark, scratch_dir, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i}", "en") for i in range(40)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    seen = []
+    shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda df: seen.append(shuffle(df)) or seen[0])
+    rows = queries.shard_documents(spark, scratch_dir).collect()
+    assert seen[0].columns == ["doc_id", "text", "lang", "shard", "slot"]
+    assert {(r["doc_id"], r["size"], r["text_crc32"]) for r in rows} == {
+        (i, len(f"text {i}") + 1, zlib.crc32(f"text {i}".encode())) for i in range(40)
+    }
