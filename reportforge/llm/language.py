@@ -34,13 +34,18 @@ def train_dictionaries(
 ) -> dict[str, bytes]:
     """Raw dictionaries, the most frequent language first, from a bounded sample of labelled documents.
 
-    Up to ``documents`` texts of each language, chosen by a hash of the text, give up to
-    ``excerpt_chars`` characters each.  Rows without a text or label teach nothing.
+    Up to ``documents`` different excerpts of each language, chosen by their hash, have up to
+    ``excerpt_chars`` characters each.  A hash of the text also chooses where its excerpt starts,
+    since many texts can begin alike.  Rows without a text or label teach nothing.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("sample"), "sample"))
     known = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
+    starts = F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(text), starts).cast("int") + 1
     excerpts = (
-        known.select(F.col(lang).alias("lang"), F.substring(text, 1, excerpt_chars).alias("sample"))
+        known.select(F.col(lang).alias("lang"), F.substring(text, start, F.lit(excerpt_chars)).alias("sample"))
+        .where(F.col("sample").rlike(r"\p{L}"))
+        .distinct()
         .withColumn("rank", rank)
         .where(F.col("rank") <= documents)
         .groupBy("lang")

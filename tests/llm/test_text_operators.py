@@ -141,3 +141,12 @@ def test_marginals_match_enumeration():
         odds = forward[i] * backward[i]
         assert abs(odds / (1 + odds) - want) < 1e-9
     assert abs(forward[3] * backward[3] - 1.5) < 1e-9
+
+
+def test_copies_and_common_openings_leave_room_in_dictionaries(spark):
+    copied = [("en", f"own{chr(97 + i)} words") for i in range(20) for _ in range(30)]
+    known = language.train_dictionaries(spark.createDataFrame(copied, "lang string, text string"), documents=20)
+    assert set(known["en"].split()) == {b"words", *(f"own{chr(97 + i)}".encode() for i in range(20))}
+    opened = [("en", "opening " * 20 + f"body{chr(97 + i)} " * 200) for i in range(20)]
+    known = language.train_dictionaries(spark.createDataFrame(opened, "lang string, text string"), excerpt_chars=100)
+    assert len({w for w in known["en"].split() if w.startswith(b"body") and len(w) == 5}) > 10
