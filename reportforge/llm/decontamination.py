@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .corpus import WORD_BYTES, add_columns
+from .corpus import WORD_BYTES, add_columns, other_columns, quoted, stage
 
 FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 class PatternTable:
@@ -56,6 +60,17 @@ def build_tables(items: list[tuple[str, bytes]], window: int) -> list[PatternTab
     return [PatternTable(patterns) for _, patterns in sorted(by_length.items())]
 
 
+def merge_spans(ranges: Iterable[tuple[int, int]]) -> list[dict[str, int]]:
+    """Word ranges without overlaps, from sorted ones; those that touch become one."""
+    spans: list[dict[str, int]] = []
+    for start, end in ranges:
+        if spans and start <= spans[-1]["end"]:
+            spans[-1]["end"] = max(end, spans[-1]["end"])
+        else:
+            spans.append({"start": start, "end": end})
+    return spans
+
+
 def find_passages(
     docs: DataFrame,
     tests: DataFrame,
@@ -74,16 +89,52 @@ def find_passages(
     the items found, as text, sorted) and ``spans`` (word ranges that are hit).  Documents
     and items without words match nothing; repeated items count once.
 
-    The search tables are held by every task, so the test set must stay below
-    ``max_test_bytes``; a larger one is refused, to be searched in parts by the caller.
+    The search tables are held by every task, so a test set of more than ``max_test_bytes``
+    is searched in parts, one after the other, and what they find is merged.
     """
     items = tests.where(F.col(item_text).isNotNull()).select(
         F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
         F.col(item_text).cast("binary").alias("words"),
     )
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    if size > max_test_bytes:
-        raise ValueError(f"the test set has {size} bytes of text; search it in parts of {max_test_bytes} at most")
+    if size <= max_test_bytes:
+        return _search(docs, items, text, window, keep)
+    # Items are dealt by hash; with twice the parts needed, a part stays below the limit.
+    parts = math.ceil(2 * size / max_test_bytes)
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item", "words"), F.lit(parts)))
+    kept = docs.columns if keep is None else keep
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
+    found = [
+        stage(_search(rows, dealt.where(F.col("part") == part), text, window, ["__row"]), "passages")
+        for part in range(parts)
+    ]
+    hits = reduce(DataFrame.unionByName, found).groupBy("__row").agg(
+        F.first("n_words").alias("n_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("found"),
+    )
+
+    def merger():
+        def merge(found: pa.Array) -> list[pa.Array]:
+            spans = [merge_spans((s["start"], s["end"]) for s in row.as_py()) for row in found]
+            return [
+                pa.array([sum(s["end"] - s["start"] for s in row) for row in spans], pa.int64()),
+                pa.array(spans, _SPANS),
+            ]
+
+        return merge
+
+    fields = "n_hit long, spans array<struct<start: int, end: int>>"
+    merged = add_columns(hits, "found", fields, merger, ["__row", "n_words", "items"])
+    new = ["n_words", "n_hit", "items", "spans"]
+    others = other_columns(rows.select(*map(quoted, kept)), *new)
+    return (
+        rows.select("__row", *map(quoted, others)).join(merged, "__row").select(*map(quoted, others), *new)
+    )
+
+
+def _search(docs: DataFrame, items: DataFrame, text: str, window: int, keep: list[str] | None) -> DataFrame:
+    """What each document shares with items that fit into the search tables of a task."""
     patterns = [(r["item"], bytes(r["words"])) for r in items.collect()]
 
     def worker():
@@ -93,25 +144,19 @@ def find_passages(
             rows = []
             for value in texts:
                 words = (value.as_py() or b"").translate(WORD_BYTES).split()
-                found, spans = set(), []
-                for start, end, ids in sorted(
-                    (start, start + table.length, sorted(table.items[pattern]))
-                    for table in tables
-                    for start, pattern in table.search(words)
-                ):
-                    found.update(ids)
-                    if spans and start <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(end, spans[-1]["end"])
-                    else:
-                        spans.append({"start": start, "end": end})
+                found, ranges = set(), []
+                for table in tables:
+                    for start, pattern in table.search(words):
+                        found.update(table.items[pattern])
+                        ranges.append((start, start + table.length))
+                spans = merge_spans(sorted(ranges))
                 rows.append((len(words), sum(s["end"] - s["start"] for s in spans), sorted(found), spans))
             n_words, n_hit, found, spans = zip(*rows, strict=True) if rows else ((), (), (), ())
-            span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             return [
                 pa.array(n_words, pa.int64()),
                 pa.array(n_hit, pa.int64()),
                 pa.array(found, pa.list_(pa.string())),
-                pa.array(spans, span),
+                pa.array(spans, _SPANS),
             ]
 
         return search

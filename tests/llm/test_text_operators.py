@@ -150,3 +150,15 @@ def test_copies_and_common_openings_leave_room_in_dictionaries(spark):
     opened = [("en", "opening " * 20 + f"body{chr(97 + i)} " * 200) for i in range(20)]
     known = language.train_dictionaries(spark.createDataFrame(opened, "lang string, text string"), excerpt_chars=100)
     assert len({w for w in known["en"].split() if w.startswith(b"body") and len(w) == 5}) > 10
+
+
+def test_a_large_test_set_is_searched_in_parts(spark, odd_docs):
+    rng = random.Random(6)
+    text = lambda n: " ".join(rng.choice("abc") for _ in range(n))
+    tests = spark.createDataFrame([(i, text(n)) for i, n in enumerate((4, 5, 6, 13, 14, 20))], "item_id long, text string")
+    df = spark.createDataFrame([(i, text(n)) for i, n in enumerate((0, 5, 40, 300))], "doc_id long, text string")
+    columns = ("doc_id", "n_words", "n_hit", "items", "spans")
+    whole = _rows(decontamination.find_passages(df, tests), *columns)
+    assert _rows(decontamination.find_passages(df, tests, max_test_bytes=60), *columns) == whole
+    odd = [decontamination.find_passages(odd_docs, tests, max_test_bytes=n) for n in (10**6, 60)]
+    assert odd[0].columns == odd[1].columns and odd[0].count() == odd[1].count()
