@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import read_table
 from . import (
+    byte_pairs,
     decontamination,
+    filter_audit,
     language,
     language_model,
     licences,
@@ -115,3 +117,22 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids in rows of 2048, ready for training."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(pieces.encode(docs, keep=["doc_id"]))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could run in."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filter_audit.audit(filter_audit.find_failures(docs, labels))
+
+
+def encode_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and digest of every document's byte-level BPE ids, and a digest of what they decode to."""
+    vocabulary = byte_pairs.load()
+    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])
+    decoded = byte_pairs.decode(encoded, vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
