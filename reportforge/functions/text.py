@@ -9,6 +9,9 @@ make the two dialects agree on report text:
 * ``d`` (UNIX_LINES) so that only ``\\n`` ends a line and ``.`` matches ``\\r``,
   as in Python,
 * ``m`` for multi-line rules.
+
+Rules that read a report's layout are looser: lines may end in ``\\r\\n``, and
+typists put any white space between the letters of a label.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from pyspark.sql import functions as F
 
 _NAMED_GROUP = re.compile(r"\(\?P<([A-Za-z_][A-Za-z0-9_]*)>")
 _NAMED_BACKREF = re.compile(r"\(\?P=")
+# Character classes and escaped pairs stay; plain spaces and line ends are loosened.
+_TOKEN = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\]|\\[^ ]|\\? |\$", re.DOTALL)
+_LOOSE = {" ": r"\s", "\\ ": r"\s", "$": r"(?=\r?$)"}
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,13 @@ def count_groups(pattern: str) -> int:
     return re.compile(pattern).groups
 
 
-def to_java(pattern: str, multiline: bool = True) -> JavaPattern:
+def to_java(pattern: str, multiline: bool = True, exact: bool = False) -> JavaPattern:
     """Rewrite a Python-syntax rule as a Java regex for Spark functions.
 
     Named groups become numbered groups; their names are kept in order so that
-    callers can address them.  Backreferences by name are rejected.
+    callers can address them.  Backreferences by name are rejected.  Unless the
+    rule is ``exact``, a space in it matches any white space and CR LF ends a
+    line as LF does.
     """
     if _NAMED_BACKREF.search(pattern):
         raise ValueError("named backreferences are not supported in rules")
@@ -50,6 +58,8 @@ def to_java(pattern: str, multiline: bool = True) -> JavaPattern:
     for name, idx in compiled.groupindex.items():
         names[idx - 1] = name
     body = _NAMED_GROUP.sub("(", pattern)
+    if not exact:
+        body = _TOKEN.sub(lambda m: _LOOSE.get(m[0], m[0]), body)
     flags = "(?Umd)" if multiline else "(?Ud)"
     return JavaPattern(flags + body, tuple(names), compiled.groups)
 

@@ -70,7 +70,7 @@ def split_rule(pattern: str, group: str | None = None, multiline: bool = True) -
     s, e = _group_span(pattern, name)
     wrapped = f"(?P<pre>{pattern[:s]}){pattern[s:e]}(?P<post>{pattern[e:]})"
     idx = re.compile(wrapped).groupindex
-    return SplitRule(to_java(wrapped, multiline).pattern, idx["pre"], idx[name], idx["post"])
+    return SplitRule(to_java(wrapped, multiline, exact=True).pattern, idx["pre"], idx[name], idx["post"])
 
 
 def _escape_replacement(s: str) -> str:

@@ -165,3 +165,19 @@ def test_rule_set_keys_in_order():
     assert rules.keys[0] == "icd_code" and rules.keys[-1] == "diagnosis_pathologist_2"
     assert rules.keys.index("gross_pathologist") < rules.keys.index("gross_findings")
     assert rules.keys.index("sex") < rules.keys.index("age")
+
+
+def test_layout_rules_accept_any_white_space_and_line_end(spark):
+    # A made-up report with CR LF line ends and wide spaces in its labels.
+    text = "검 체 : colon\r\n접　수　일 : 2031-02-03\r\n상 병 : C18 tumour\r\n검 사 : Biopsy\r\n◎ 육　안 소 견\r\nGrey mass.\r\n◎ 병 리 진 단\r\n"
+    unix = text.replace("\r\n", "\n").replace("　", " ").replace(" ", " ")
+    df = spark.createDataFrame([(text,), (unix,)], "text string")
+    wide, plain = st.structure_reports(df, "text", pathology_rules("병원")).drop("text", "residual").collect()
+    assert wide == plain
+    assert wide["extracted_specimen"] == "colon" and wide["extracted_receipt_date"] == "2031-02-03"
+    assert wide["extracted_icd_code"] == "C18 tumour" and wide["extracted_gross_findings"] == "Grey mass."
+
+
+def test_spaces_in_classes_and_escapes_stay():
+    assert to_java(r"a b[ $\]]c\ d\s e\$").pattern == r"(?Umd)a\sb[ $\]]c\sd\s\se\$"
+    assert to_java("a b$", exact=True).pattern == "(?Umd)a b$"
