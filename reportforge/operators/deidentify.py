@@ -251,33 +251,28 @@ def deidentify(
     return df
 
 
-def audit_counts(df: DataFrame, covered: list[tuple[str, str]]) -> DataFrame:
-    """Per covered column: rows, null inputs and changed cells (null-safe).
+def audit_measures(covered: list[tuple[str, str]]) -> list[Column]:
+    """Aggregates for :func:`audit_rows`: rows, and null inputs and changed cells per covered column.
 
-    Needs the ``__in_<column>`` inputs kept by :func:`deidentify`.  One
-    aggregate pass; no cell value leaves the executors.
+    Need the ``__in_<column>`` inputs kept by :func:`deidentify`.  They can be observed while
+    the table is written, so the audit costs no pass of its own.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for c, _ in covered:
         inp, out = F.col(f"__in_{c}"), F.col(c)
         aggs += [
             F.count_if(inp.isNull()).alias(f"{c}__null"),
             F.count_if(~inp.eqNullSafe(out)).alias(f"{c}__changed"),
         ]
-    one = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    recs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(m).alias("policy"),
-                F.col("__rows").alias("n_rows"),
-                F.col(f"`{c}__null`").alias("n_null_in"),
-                F.col(f"`{c}__changed`").alias("n_changed"),
-            )
-            for c, m in covered
-        ]
-    )
-    return one.select(F.inline(recs))
+    return aggs
+
+
+def audit_rows(covered: list[tuple[str, str]], measured: dict[str, int]) -> list[tuple[str, str, int, int, int]]:
+    """``AUDIT_SCHEMA`` rows from the values of :func:`audit_measures`; counts only, no cell value."""
+    return [(c, m, measured["__rows"], measured[f"{c}__null"], measured[f"{c}__changed"]) for c, m in covered]
+
+
+AUDIT_SCHEMA = "column_name string, policy string, n_rows long, n_null_in long, n_changed long"
 
 
 def _contains_in(column: str):
@@ -287,38 +282,29 @@ def _contains_in(column: str):
     return check
 
 
-def leak_rows(
-    df: DataFrame,
-    policies: dict[str, Policy],
-    released: list[str],
-    key: str = "row_id",
-    min_length: int = 3,
-) -> DataFrame:
-    """Rows where a protected source value still appears in a released column.
+def leaking_columns(df: DataFrame, policies: dict[str, Policy], released: list[str], min_length: int = 3) -> Column:
+    """Names of the released columns in which a protected source value of the row still appears.
 
     Protected values are the non-null inputs of ``extracted_<target>`` for
     targets with a policy, at least ``min_length`` characters long.  Needs the
-    ``__in_`` inputs.  One row per ``(key, column_name)`` with a leak.
+    ``__in_`` inputs.
     """
     sources = [
         F.col(f"__in_extracted_{t}")
         for t, p in policies.items()
         if p.applies and f"__in_extracted_{t}" in df.columns
     ]
+    if not sources:
+        return F.array().cast("array<string>")
     protected = F.filter(F.array(*sources), lambda v: v.isNotNull() & (F.length(v) >= min_length))
-    checks = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.exists(F.col("__protected"), _contains_in(c)).alias("leak"),
-            )
-            for c in released
-        ]
-    )
-    return (
-        df.withColumn("__protected", protected)
-        .where(F.size("__protected") > 0)
-        .select(key, F.inline(checks))
-        .where(F.coalesce(F.col("leak"), F.lit(False)))
-        .select(key, "column_name")
-    )
+    return F.array_compact(F.array(*[F.when(F.exists(protected, _contains_in(c)), c) for c in released]))
+
+
+def rare_groups(release: DataFrame, columns: list[str], person: str, k: int = 5) -> DataFrame:
+    """Combinations of released values that fewer than ``k`` persons share.
+
+    Null is a value like others.  ``n_patients`` counts the distinct non-null ``person`` tokens
+    and ``n_reports`` the rows, so repeated rows hide nobody.
+    """
+    counted = release.groupBy(*columns).agg(F.count_distinct(person).alias("n_patients"), F.count(F.lit(1)).alias("n_reports"))
+    return counted.where(F.col("n_patients") < k)

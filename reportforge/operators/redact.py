@@ -61,8 +61,10 @@ def _group_span(pattern: str, name: str) -> tuple[int, int]:
     raise ValueError(f"unbalanced group {name!r} in rule")
 
 
-def split_rule(pattern: str, group: str | None = None, multiline: bool = True) -> SplitRule:
-    """Rewrite ``A(?P<g>G)B`` as ``(?P<pre>A)(?P<g>G)(?P<post>B)``."""
+def split_rule(pattern: str, group: str | None = None, multiline: bool = True, exact: bool = True) -> SplitRule:
+    """Rewrite ``A(?P<g>G)B`` as ``(?P<pre>A)(?P<g>G)(?P<post>B)``.
+
+    Unless ``exact``, labels match as in the layout rules, with any white space."""
     compiled = re.compile(pattern)
     name = group or next(iter(compiled.groupindex), None)
     if name is None:
@@ -70,7 +72,7 @@ def split_rule(pattern: str, group: str | None = None, multiline: bool = True) -
     s, e = _group_span(pattern, name)
     wrapped = f"(?P<pre>{pattern[:s]}){pattern[s:e]}(?P<post>{pattern[e:]})"
     idx = re.compile(wrapped).groupindex
-    return SplitRule(to_java(wrapped, multiline, exact=True).pattern, idx["pre"], idx[name], idx["post"])
+    return SplitRule(to_java(wrapped, multiline, exact).pattern, idx["pre"], idx[name], idx["post"])
 
 
 def _escape_replacement(s: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ff3 import Cipher
@@ -109,17 +109,25 @@ def run_structuring(
     stage_path: str | None = None,
     report_dir: str | None = None,
 ) -> StructuringRun:
-    """Structure every report row, write the identifiable stage table and the
+    """:func:`stage_structured` for all rows of ``pathology_reports``."""
+    reports = read_table(spark, data_dir, "pathology_reports")
+    return stage_structured(reports, rules, stage_path, report_dir)
+
+
+def stage_structured(
+    reports: DataFrame, rules: RuleSet | None = None, stage_path: str | None = None, report_dir: str | None = None
+) -> StructuringRun:
+    """Structure report rows, write the identifiable stage table and the
     two validation reports (leftover text; twin disagreements), and return the
     stage read back.
 
     Reading the stage back keeps later filters from re-running the rule chain
     and lets later steps restart from it.
     """
-    rules = rules or site_rules()
+    spark, rules = reports.sparkSession, rules or site_rules()
     stage_path = stage_path or new_stage_path(spark, "structured_pathology")
     report_dir = report_dir or new_stage_path(spark, "structuring_reports")
-    structured_frame(read_table(spark, data_dir, "pathology_reports"), rules).write.parquet(stage_path)
+    structured_frame(reports, rules).write.parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     residual_path = f"{report_dir}/residual_rows"
     reconcile_path = f"{report_dir}/reconcile_fields"
@@ -147,6 +155,7 @@ def deidentified_frame(
     cipher: Cipher | None = None,
     hmac_key: HmacKey | None = None,
     keep_inputs: bool = False,
+    serial_start: int = 1,
 ) -> DataFrame:
     """Apply the policies to a structured table; keeps ``row_id``."""
     cipher = cipher or sample_cipher()
@@ -157,6 +166,7 @@ def deidentified_frame(
         cipher_alphanumeric=cipher,
         hmac_key=hmac_key or HmacKey(SAMPLE_HMAC_KEY),
         key="row_id",
+        serial_start=serial_start,
         keep_inputs=keep_inputs,
     )
 
@@ -201,29 +211,48 @@ def run_release(
     Leftover text is never released.  The audit (one JSON record per
     protected column and policy, counts only) is appended to ``audit_path``.
     """
-    rules = rules or site_rules()
     run = run_structuring(spark, data_dir, rules)
-    policies = load_policies(spark, data_dir)
-    full = deidentified_frame(run.structured, policies, cipher, hmac_key, keep_inputs=True)
-    # The protected frame is staged once so release, audit and leak check do
-    # not each recompute tokens and serial numbers.
+    return write_release(
+        run, load_policies(spark, data_dir), cipher, hmac_key, rules, release_path, audit_path
+    )
+
+
+def write_release(
+    run: StructuringRun,
+    policies: dict[str, deid.Policy],
+    cipher: Cipher | None = None,
+    hmac_key: HmacKey | None = None,
+    rules: RuleSet | None = None,
+    release_path: str | None = None,
+    audit_path: str | None = None,
+    serial_start: int = 1,
+) -> ReleaseRun:
+    """De-identify staged rows; write the release, its audit and its leak check."""
+    rules, spark = rules or site_rules(), run.structured.sparkSession
+    columns = release_columns(rules)
+    full = deidentified_frame(run.structured, policies, cipher, hmac_key, keep_inputs=True, serial_start=serial_start)
+    # One pass computes tokens and serial numbers, counts the changed cells and
+    # looks for leaks.  Its table still links rows to their reports, so the
+    # release is a copy of its columns elsewhere.
     work_path = new_stage_path(spark, "release_work")
-    full.write.parquet(work_path)
+    covered, counts = deid.covered_columns(run.structured, policies), Observation()
+    leaks = deid.leaking_columns(full, policies, columns)
+    full.observe(counts, *deid.audit_measures(covered)).select("row_id", *columns, leaks.alias("leaks")).write.parquet(work_path)
     work = spark.read.parquet(work_path)
     root = checkpoint_root(spark)
     run_id = work_path.rsplit("/", 1)[1]
     release_path = release_path or f"{root}/release/pathology/{run_id}"
     audit_path = audit_path or f"{root}/audit/pathology"
-    work.select(*release_columns(rules)).write.parquet(release_path)
-    covered = deid.covered_columns(run.structured, policies)
+    work.select(*columns).write.parquet(release_path)
     (
-        deid.audit_counts(work, covered)
+        spark.createDataFrame(deid.audit_rows(covered, counts.get), deid.AUDIT_SCHEMA)
+        .coalesce(1)
         .withColumns({"run_id": F.lit(run_id), "recorded_at": F.current_timestamp()})
         .write.mode("append")
         .json(audit_path)
     )
     leak_path = f"{root}/stages/leak_check/{run_id}"
-    deid.leak_rows(work, policies, release_columns(rules)).write.parquet(leak_path)
+    work.select("row_id", F.explode("leaks").alias("column_name")).write.parquet(leak_path)
     return ReleaseRun(
         spark.read.parquet(release_path),
         run.structured,

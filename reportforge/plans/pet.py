@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ff3 import Cipher
+from ..functions.ids import pad_id
 from ..functions.sql_fragments import WHITE_SPACE
 from ..functions.text import is_blank
 from ..operators import cohort as co
@@ -196,6 +197,39 @@ def label_answers(spark: SparkSession, data_dir: str, labels: co.Labels = co.Lab
     )
 
 
+def patient_metastasis_history(spark: SparkSession, data_dir: str, labels: co.Labels = co.Labels()) -> DataFrame:
+    """First exam rated likely and the latest rating of every patient with a rated exam.
+
+    On a day with several ratings the gravest counts.  Exams without a usable answer are
+    counted in ``n_exams`` only.
+    """
+    pets = read_table(spark, data_dir, "pet_reports").select(PET_KEY, pad_id(F.col("patient_no")).alias("patient_id"), "exam_date")
+    rated = pets.where("patient_id != ''").join(label_answers(spark, data_dir, labels), PET_KEY, "left")
+    ratings = [*labels.keywords, labels.unclear]
+    # Graver ratings have a larger rank; a report without a rating has none.
+    rank = F.coalesce(*[F.when(F.col("label") == r, len(ratings) - i) for i, r in enumerate(ratings)])
+    latest = F.max(F.when(F.col("rank").isNotNull(), F.struct("exam_date", "rank", "label")))
+    return (
+        rated.withColumn("rank", rank)
+        .groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_exams"),
+            F.count("rank").alias("n_rated"),
+            F.min(F.when(F.col("label") == ratings[0], F.col("exam_date"))).alias("first_high_date"),
+            latest.alias("latest"),
+        )
+        .where("n_rated > 0")
+        .select(
+            "patient_id",
+            "n_exams",
+            "n_rated",
+            "first_high_date",
+            F.col("latest.exam_date").alias("latest_date"),
+            F.col("latest.label").alias("latest_label"),
+        )
+    )
+
+
 def pending_classifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging requests with no successful staged answer, with failed attempts."""
     pets = tagged(read_table(spark, data_dir, "pet_reports"))

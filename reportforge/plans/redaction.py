@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import age_to_5year_group, age_to_10year_group
 from ..functions.ff3 import Cipher
+from ..functions.text import java, nonblank_or_null, trim_ws
 from ..operators import redact as rd
 from ..operators import structure as st
-from ..session import new_stage_path, read_table, spread
+from ..operators.deidentify import Policy
+from ..session import new_output_path, new_stage_path, read_table, spread
 from .pathology import load_policies, sample_cipher, site_rules
 
 # In-text rules: labelled values inside pathology report text.
@@ -37,6 +39,13 @@ LABELLED_RULES = {
     "room": (r"병동/병실\s*:[^/\n]*/\s*(?P<room>\d+)",),
     "diagnosis_pathologist_2": (r"병리전문의\s*:[^/\n]*/\s*(?P<diagnosis_pathologist_2>[가-힣]+)",),
 }
+# The sections of a report lie between its heading lines, which belong to none.
+REPORT_SECTIONS = {
+    "patient_info": r"\A(?P<patient_info>[\s\S]*?)^[^\S\n]*◎ 육 안 소 견",
+    "gross_findings": r"^[^\S\n]*◎ 육 안 소 견[^\n]*\n(?P<gross_findings>[\s\S]*?)^[^\S\n]*◎ 병 리 진 단",
+    "pathologic_diagnosis": r"^[^\S\n]*◎ 병 리 진 단[^\n]*\n(?P<pathologic_diagnosis>[\s\S]*?)^[^\S\n]*결과 입력",
+}
+AFTER_SECTIONS = r"(?P<sections>^[^\S\n]*◎ 병 리 진 단[^\n]*\n[\s\S]*?^[^\S\n]*결과 입력)[\s\S]*"
 DEID_COPIES = ("patient_id", "pathology_id", "printer_id", "pgm_id", "photo_id")
 
 
@@ -77,22 +86,26 @@ def mask_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _texts(spark, data_dir).select("row_id", text.alias("text"))
 
 
-def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> DataFrame:
-    """Apply every non-``no_apply`` policy to the labelled values of its field in
-    the text, in rule order, then strip the page boilerplate.  Pseudonymized
-    values (tokens, serials) are copied to ``<field>_deid``."""
-    cipher = cipher or sample_cipher()
-    rules = site_rules()
-    policies = load_policies(spark, data_dir)
-    df = _texts(spark, data_dir)
-    copies = {f"{k}_deid": F.lit(None).cast("string") for k in DEID_COPIES}
-    df = df.withColumns(copies)
-    for rule in rules.fields:
+def _redact_labelled(
+    df: DataFrame,
+    policies: dict[str, Policy],
+    cipher: Cipher,
+    labelled: dict[str, tuple[str, ...]],
+    copies: tuple[str, ...] = (),
+    exact: bool = True,
+) -> DataFrame:
+    """Apply every non-``no_apply`` policy to the labelled values of its field in ``text``, in rule order.
+
+    ``labelled`` has the patterns of fields whose column rule does not fit.  The first token or
+    serial number of a field in ``copies`` is kept as ``<field>_deid``.
+    """
+    for rule in site_rules().fields:
         p = policies.get(rule.key)
         if p is None or not p.applies:
             continue
-        sr = rd.split_rule(LABELLED_RULES.get(rule.key, (rule.pattern,))[0])
-        copy_col = f"{rule.key}_deid" if rule.key in DEID_COPIES else None
+        patterns = [rd.split_rule(r, exact=exact) for r in labelled.get(rule.key, (rule.pattern,))]
+        sr = patterns[0]
+        copy_col = f"{rule.key}_deid" if rule.key in copies else None
         if p.method in rd.ALPHABETS:
             df = df.drop(copy_col) if copy_col else df
             df = rd.tokenize_in_text(df, "text", sr, cipher, rd.ALPHABETS[p.method], first_col=copy_col)
@@ -103,13 +116,13 @@ def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None
             # and keeps the match filter from being pushed down through (and
             # inlining) every earlier rewrite.  The stage still holds
             # identifiers, so it goes to the stage area, not the release.
-            path = new_stage_path(spark, "redaction_partial")
+            path = new_stage_path(df.sparkSession, "redaction_partial")
             df.write.parquet(path)
-            df = spark.read.parquet(path)
+            df = df.sparkSession.read.parquet(path)
             df = rd.serial_in_text(df, "text", sr, "row_id", first_col=copy_col)
         elif p.method == "masking":
-            for pattern in LABELLED_RULES.get(rule.key, (rule.pattern,)):
-                df = df.withColumn("text", rd.mask_in_text(F.col("text"), rd.split_rule(pattern), p.mask or ""))
+            for pattern in patterns:
+                df = df.withColumn("text", rd.mask_in_text(F.col("text"), pattern, p.mask or ""))
         elif p.method == "year_to_january_first":
             df = rd.replace_each_value(df, "text", sr, rd.year_first_values)
         elif p.method == "month_to_first_day":
@@ -120,5 +133,43 @@ def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None
             df = rd.replace_each_value(df, "text", sr, lambda ages: F.transform(ages, age_to_10year_group))
         else:
             raise ValueError(f"policy {p.method!r} has no in-text form")
-    df = st.strip_boilerplate(df, "text", rules.removals)
-    return df.select("row_id", "text", *[f"{k}_deid" for k in DEID_COPIES])
+    return df
+
+
+def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> DataFrame:
+    """Apply every non-``no_apply`` policy to the labelled values of its field in
+    the text, in rule order, then strip the page boilerplate.  Pseudonymized
+    values (tokens, serials) are copied to ``<field>_deid``."""
+    copies = {f"{k}_deid": F.lit(None).cast("string") for k in DEID_COPIES}
+    df = _texts(spark, data_dir).withColumns(copies)
+    df = _redact_labelled(df, load_policies(spark, data_dir), cipher or sample_cipher(), LABELLED_RULES, DEID_COPIES)
+    df = st.strip_boilerplate(df, "text", site_rules().removals)
+    return df.select("row_id", "text", *copies)
+
+
+def deidentify_sections(spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> DataFrame:
+    """Each report's sections, raw and de-identified.
+
+    The text is redacted once, up to the end of the last section, and then cut by the headings
+    that the raw text is cut by.  Labels, line breaks and all words that no label marks stay.
+    Raw sections are written to the stage area, the de-identified ones to the release.
+    """
+    texts = st.strip_boilerplate(_texts(spark, data_dir), "text", site_rules().removals)
+    needed = F.regexp_replace("text", F.lit(java(AFTER_SECTIONS)), F.lit("$1"))
+    redacted = _redact_labelled(
+        texts.withColumns({"raw": needed, "text": needed}),
+        load_policies(spark, data_dir),
+        cipher or sample_cipher(),
+        LABELLED_RULES | {"gross_pathologist": NAME_RULES[2:]},
+        exact=False,
+    )
+    cut = lambda column, name: nonblank_or_null(trim_ws(F.regexp_extract(column, java(REPORT_SECTIONS[name]), 1)))
+    sections = {f"{name}_raw": cut("raw", name) for name in REPORT_SECTIONS}
+    sections |= {f"{name}_deid": cut("text", name) for name in REPORT_SECTIONS}
+    named = st.clean_gross_findings(sections["gross_findings_deid"])
+    sections["gross_findings_deid"] = nonblank_or_null(trim_ws(named))
+    path = new_stage_path(spark, "report_sections")
+    redacted.select("row_id", *[c.alias(name) for name, c in sections.items()]).write.parquet(path)
+    staged = spark.read.parquet(path)
+    staged.select(*[c for c in sections if c.endswith("_deid")]).write.parquet(new_output_path(spark, "release", "sections"))
+    return staged
