@@ -9,8 +9,8 @@ every link.
 
 A star can miss a link between two members that its centre has not.  So the documents
 whose buckets still hold several components are banded anew, by more bins and with other
-centres, until a round joins nothing.  That gathers large groups cheaply, but a link just
-over the threshold can hide among thousands of texts just under it.  At the end, buckets
+centres, as long as that finds many links.  That gathers large groups cheaply, but a link
+just over the threshold can hide among thousands of texts just under it.  At the end, buckets
 that still hold several components therefore compare their members in full, in blocks.
 More bins would hardly thin out such a bucket without parting the pairs it is searched for.
 """
@@ -31,6 +31,8 @@ BINS = 128
 _BANDS = np.arange(BINS).reshape(-1, 4)
 #: A block of documents that are compared in full has about so many documents and shingles at most.
 _BLOCK_NODES, _BLOCK_SHINGLES = 1024, 1 << 19
+#: Stars go on while they find more links than this share of the documents that are left.
+_WORTHWHILE = 0.1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: For each bin, the order in which it looks for a bin that is not empty.
 _PROBES = np.random.default_rng(1).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
@@ -126,10 +128,30 @@ def _stars(members: DataFrame, seed: int) -> DataFrame:
     return members.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
 
 
+def _star_pairs(members: DataFrame, seed: int) -> DataFrame:
+    """The distinct pairs of all stars, with the shingle counts of both ends."""
+    end = lambda node, n: F.struct(F.col(node).alias("node"), F.col(n).alias("n"))
+    ends = F.array_sort(F.array(end("node", "n_shingles"), end("centre.node", "centre.n_shingles")))
+    return (
+        _stars(members, seed)
+        .select(ends.alias("ends"))
+        .select(*[F.col("ends")[i][f].alias(name) for name, i, f in (("a", 0, "node"), ("b", 1, "node"), ("of_a", 0, "n"), ("of_b", 1, "n"))])
+        .distinct()
+    )
+
+
+def _near_sizes(percent: int) -> Column:
+    """Whether two sets of these sizes can be alike enough."""
+    return 100 * F.least("of_a", "of_b") >= percent * F.greatest("of_a", "of_b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``percent`` percent alike."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    """The pairs whose full shingle sets are at least ``percent`` percent alike.
+
+    Only the sets that occur in a pair move; for few pairs, the pairs go to the sets.
+    """
+    a = sets.toDF("a", "of_a").join(pairs, "a", "left_semi")
+    b = sets.toDF("b", "of_b").join(pairs, "b", "left_semi")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
     return (
@@ -270,6 +292,13 @@ def _full_links(labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return placed.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "x long, y long")
 
 
+def _still_open(labels: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another component; the others have found all their links."""
+    members = _buckets(labels, _BANDS)
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return stage(labels.join(members.join(mixed, "bucket"), "node", "left_semi"), "open_nodes")
+
+
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after the linked components (x, y) became one."""
     joined = connected_components(links, "x", "y").toDF("component", "root")
@@ -305,35 +334,26 @@ def near_duplicates(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("source"),
     )
     nodes = nodes.withColumn("component", F.col("node"))
-    first = _buckets(nodes, _BANDS)
-    stars = _stars(first, seed)
+    pairs = stage(_star_pairs(_buckets(nodes, _BANDS), seed), "pairs")
     suspects = stage(
-        stars.select(F.explode(F.array("node", "centre.node")).alias("node"))
-        .distinct()
-        .join(nodes, "node"),
-        "suspects",
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node"), "suspects"
     )
     sets = stage(_full_sets(docs, suspects, doc_id, text, size), "shingle_sets")
-    labels, members = suspects, first
+    labels = still_open = suspects
     rng = np.random.default_rng(seed)
     for turn in range(1, 1000):
-        near = (100 * F.least("n_shingles", "centre.n_shingles")) >= percent * F.greatest(
-            "n_shingles", "centre.n_shingles"
-        )
-        pairs = (
-            _stars(members, seed + turn - 1)
-            .where(near)
-            .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
-            .distinct()
-        )
-        links = stage(_confirmed(pairs, sets, percent), "links")
-        if links.isEmpty():
+        links = stage(_confirmed(pairs.where(_near_sizes(percent)).select("a", "b"), sets, percent), "links")
+        found = links.count()
+        if found:
+            known = labels.select("node", "component")
+            ends = links.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").select("x", "y")
+            labels = _merged(labels, ends)
+            still_open = _still_open(labels.join(still_open, "node", "left_semi"))
+        if found <= _WORTHWHILE * still_open.count():
             break
-        known = labels.select("node", "component")
-        ends = links.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b").select("x", "y")
-        labels = _merged(labels, ends)
-        members = _buckets(labels, np.array([rng.choice(BINS, 8, replace=False) for _ in range(64)]))
-    links = stage(_full_links(labels, sets, percent), "links")
+        finer = np.array([rng.choice(BINS, 8, replace=False) for _ in range(64)])
+        pairs = stage(_star_pairs(_buckets(still_open, finer), seed + turn), "pairs")
+    links = stage(_full_links(still_open, sets, percent), "links")
     if not links.isEmpty():
         labels = _merged(labels, links)
     grouped = rows.join(labels.select("node", "component"), "node", "left").withColumn(
