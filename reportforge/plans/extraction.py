@@ -32,6 +32,8 @@ EXTRACTION_INSTRUCTION = (
 CLASSIFY_INSTRUCTION = "이 PET 검사 결과를 읽고 원격 전이가 의심되는 정도를 한 단어로 쓰시오. 높음, 낮음, 불명확 가운데 하나:"
 # Model name recorded with fresh answers when the caller names none.
 DEFAULT_MODEL = "caller-supplied"
+# Reports per bundle in the runs that the recorded answers come from.
+RECORDED_BUNDLE_SIZE = 10
 # Answer task names by prompt kind.
 TASK_OF_KIND = {"bundle": "extract", "row": "classify"}
 
@@ -133,29 +135,27 @@ def all_prompts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame
 
 
 def _answered(
-    spark: SparkSession, data_dir: str, prompts: DataFrame, client_factory, model: str
+    spark: SparkSession, data_dir: str, prompts: DataFrame, client_factory, model: str, size: int, step_prompts: int = 10_000
 ) -> DataFrame:
-    """Answers to ``prompts``: from ``model_answers``, from an earlier run, or by a new call.
+    """Answers to ``prompts``: from an earlier run, from ``model_answers``, or by a new call.
 
-    Every run's answers are written below the shared checkpoint folder, where later runs
-    look before they call the model.
+    New answers are saved below the shared checkpoint folder while the job runs, and later runs
+    look there for answers to the same prompts.  ``model_answers`` names requests only; its
+    requests are the prompts of bundles of ``RECORDED_BUNDLE_SIZE``, so with another size the
+    model is asked anew.
     """
-    kind = F.create_map(*[x for k, t in TASK_OF_KIND.items() for x in (F.lit(t), F.lit(k))])
-    on_record = read_table(spark, data_dir, "model_answers")
-    latest = co.latest_answers(on_record).join(on_record.select("answer_id", "model"), "answer_id")
     columns = ["kind", "request_id", "prompt_hash", "model", "response", "error"]
-    recorded = (
-        prompts.withColumn("prompt_hash", inf.prompt_hash(model))
-        .join(latest.select(kind[F.col("task")].alias("kind"), "request_id", "model", "response", "error"),
-              ["kind", "request_id"])
-        .select(columns)
-    )
     store = f"{checkpoint_root(spark)}/answers"
-    earlier = read_partitions(spark, f"{store}/run=*", inf.ANSWER_SCHEMA).select(columns)
-    answers = inf.batch_infer(prompts, client_factory or OfflineClient, model, recorded.unionByName(earlier))
-    path = f"{store}/run={uuid.uuid4().hex}"
-    answers.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = read_partitions(spark, f"{store}/run=*/step=*", inf.ANSWER_SCHEMA).select(columns)
+    if size == RECORDED_BUNDLE_SIZE:
+        kind = F.create_map(*[x for k, t in TASK_OF_KIND.items() for x in (F.lit(t), F.lit(k))])
+        on_record = read_table(spark, data_dir, "model_answers")
+        latest = co.latest_answers(on_record).join(on_record.select("answer_id", "model"), "answer_id")
+        recorded = latest.select(kind[F.col("task")].alias("kind"), "request_id", "model", "response", "error")
+        hashed = prompts.withColumn("prompt_hash", inf.prompt_hash(model))
+        staged = staged.unionByName(hashed.join(recorded, ["kind", "request_id"]).select(columns))
+    run, work = f"{store}/run={uuid.uuid4().hex}", new_output_path(spark, "stages", "prompts")
+    return inf.infer_in_steps(prompts, client_factory or OfflineClient, model, staged, run, work, step_prompts)
 
 
 def batch_infer(
@@ -164,14 +164,16 @@ def batch_infer(
     client_factory=None,
     model: str = DEFAULT_MODEL,
     size: int = 10,
+    step_prompts: int = 10_000,
 ) -> DataFrame:
     """One answer or error message per prompt, at temperature 0.
 
     Answers already on record (the latest answer per task and request in
     ``model_answers``, when it succeeded) and those of earlier runs are reused; only the
-    other prompts are sent, by ``client_factory()`` clients on the executors.
+    other prompts are sent, by ``client_factory()`` clients on the executors.  Answers are
+    saved every ``step_prompts`` prompts, so a stopped run is not paid for twice.
     """
-    return _answered(spark, data_dir, all_prompts(spark, data_dir, size), client_factory, model)
+    return _answered(spark, data_dir, all_prompts(spark, data_dir, size), client_factory, model, size, step_prompts)
 
 
 def _extract_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +264,7 @@ def extract_report_records(
     path = new_output_path(spark, "stages", "bundles")
     bundles(spark, data_dir, size).write.parquet(path)
     prompts = bd.bundle_prompts(spark.read.parquet(path), EXTRACTION_INSTRUCTION)
-    answers = _answered(spark, data_dir, prompts, client_factory, model).select(
+    answers = _answered(spark, data_dir, prompts, client_factory, model, size).select(
         F.col("request_id").alias("bundle_id"), "response", "error"
     )
     fields = ans.record_columns()

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reportforge.functions.ff3 import Cipher, attach_alphabet_cipher
@@ -57,6 +58,38 @@ def test_extraction_asks_once_and_reuses_answers(spark, data_root, scratch_dir):
     assert len({r["bundle_id"] for r in first}) == bundles
 
 
+def test_other_bundles_are_other_prompts(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    client = counting(scratch_dir)
+    extraction.extract_report_records(spark, data_dir, client, "sizes", size=10).collect()
+    before = len(os.listdir(scratch_dir))
+    extraction.extract_report_records(spark, data_dir, client, "sizes", size=5).collect()
+    assert len(os.listdir(scratch_dir)) - before == extraction.bundles(spark, data_dir, 5).count()
+
+
+def test_answers_outlive_a_stopped_run(spark, scratch_dir):
+    prompts = spark.createDataFrame([("row", i, f"prompt {i}") for i in range(60)], "kind string, request_id long, prompt string")
+    none = spark.createDataFrame([], inf.ANSWER_SCHEMA)
+    store, calls = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "calls")
+    os.mkdir(calls)
+    answering = counting(calls)
+
+    def stopping():
+        # Ends the task, as a lost cluster would, once half of the prompts are answered.
+        if len(os.listdir(calls)) >= 30:
+            raise SystemExit("stopped")
+        return answering()
+
+    with pytest.raises(Exception, match="."):
+        inf.infer_in_steps(prompts, stopping, "m", none, f"{store}/run=1", f"{scratch_dir}/work1", 10).count()
+    saved = spark.read.schema(inf.ANSWER_SCHEMA).parquet(f"{store}/run=1/step=*")
+    n, asked = saved.count(), len(os.listdir(calls))
+    assert 0 < n < 60
+    rows = inf.infer_in_steps(prompts, answering, "m", saved, f"{store}/run=2", f"{scratch_dir}/work2", 10).collect()
+    assert sorted(r["request_id"] for r in rows) == list(range(60)) and not any(r["error"] for r in rows)
+    assert len(os.listdir(calls)) - asked == 60 - n
+
+
 def test_short_lines_give_nulls(spark):
     content = "Filename|Patho Number|Size\na.txt|L1|2.0cm\nb.txt\n"
     files = spark.createDataFrame([("x.csv", content)], "path string, content string")
