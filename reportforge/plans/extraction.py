@@ -71,13 +71,14 @@ def natural_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.natural_rank(reports.select("path"), "path").select("path", "rank")
 
 
-def _bundled(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
-    reports = read_table(spark, data_dir, "text_reports")
-    return bd.assign_bundles(bd.natural_rank(reports, "path"), size)
+def assign_bundles(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    paths = read_table(spark, data_dir, "text_reports").select("path")
+    return bd.assign_bundles(bd.natural_rank(paths, "path"), size).select("path", "rank", "bundle_id")
 
 
-def assign_bundles(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    return _bundled(spark, data_dir, size).select("path", "rank", "bundle_id")
+def _bundled(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    """Reports with their bundles; only the paths are ranked, and the texts move once."""
+    return read_table(spark, data_dir, "text_reports").join(assign_bundles(spark, data_dir, size), "path")
 
 
 def bundles(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:

@@ -16,9 +16,6 @@ from ..session import new_output_path, new_stage_path, read_table
 from .pathology import sample_cipher
 
 PET_KEY = "pet_row_id"
-# Largest cohort whose labels are broadcast to the full table; the cohort
-# size is the caller's limit, so the bound is known before the job runs.
-BROADCAST_COHORT_LIMIT = 1_000_000
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs below
@@ -123,54 +120,52 @@ def _cohort(pets: DataFrame, n: int) -> DataFrame:
 
 
 def cohort_labels(spark: SparkSession, data_dir: str, n: int = 10, labels: co.Labels = co.Labels()) -> DataFrame:
-    """``pet_row_id, label`` for the first ``n`` staging-tagged reports."""
-    pets = read_table(spark, data_dir, "pet_reports")
-    answers = read_table(spark, data_dir, "model_answers")
-    return co.classify(_cohort(pets, n).select(PET_KEY, "findings"), answers, PET_KEY, "findings", labels)
-
+    """The first ``n`` staging-tagged reports with their ``label``, staged.
 
-def _labelled(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
-    pets = read_table(spark, data_dir, "pet_reports")
-    new = cohort_labels(spark, data_dir, n)
-    if n <= BROADCAST_COHORT_LIMIT:
-        new = F.broadcast(new)
-    full = tagged(pets).select(PET_KEY, "scan_purpose")
-    return co.attach_labels(full, new.withColumnRenamed("label", "distant_metastasis"), PET_KEY, "distant_metastasis")
+    Only the answers to these reports are compared.
+    """
+    cohort = _cohort(read_table(spark, data_dir, "pet_reports"), n).select(PET_KEY, "patient_no", "findings")
+    path = new_stage_path(spark, "pet_cohort")
+    cohort.write.parquet(f"{path}/reports")
+    cohort = spark.read.parquet(f"{path}/reports")
+    asked = cohort.select(F.col(PET_KEY).alias("request_id"))
+    answers = read_table(spark, data_dir, "model_answers").join(asked, "request_id", "left_semi")
+    cohort.join(co.classify(cohort, answers, PET_KEY, "findings", labels), PET_KEY).write.parquet(f"{path}/labelled")
+    return spark.read.parquet(f"{path}/labelled")
+
+
+def _labelled(spark: SparkSession, data_dir: str, cohort: DataFrame) -> DataFrame:
+    full = tagged(read_table(spark, data_dir, "pet_reports")).select(PET_KEY, "scan_purpose")
+    new = cohort.select(PET_KEY, F.col("label").alias("distant_metastasis"))
+    path = new_output_path(spark, "stages", "pet_labelled")
+    co.attach_labels(full, new, PET_KEY, "distant_metastasis").write.parquet(path)
+    _preview(cohort).write.parquet(new_output_path(spark, "stages", "pet_review"))
+    return spark.read.parquet(path)
 
 
 def classify_pet_metastasis(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Label the cohort from the latest answers, write labels back to the
     full table, and write the labelled table and the review listing."""
-    labelled_path = new_output_path(spark, "stages", "pet_labelled")
-    _labelled(spark, data_dir, n).write.parquet(labelled_path)
-    preview_reports(spark, data_dir, n).write.parquet(new_output_path(spark, "stages", "pet_review"))
-    return spark.read.parquet(labelled_path)
+    return _labelled(spark, data_dir, cohort_labels(spark, data_dir, n))
 
 
 def attach_labels(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """New cohort labels over prior labels (none here) over ``''``."""
     pets = read_table(spark, data_dir, "pet_reports").select(PET_KEY, F.lit(None).cast("string").alias("prior"))
-    new = cohort_labels(spark, data_dir, n)
-    out = co.attach_labels(pets, F.broadcast(new) if n <= BROADCAST_COHORT_LIMIT else new, PET_KEY, "label", "prior")
-    return out.select(PET_KEY, "label")
+    return co.attach_labels(pets, cohort_labels(spark, data_dir, n), PET_KEY, "label", "prior").select(PET_KEY, "label")
 
 
 def triage_pet_reports(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Tag, select, classify, write back; then label counts of the cohort."""
-    labelled = classify_pet_metastasis(spark, data_dir, n)
-    cohort_ids = cohort_labels(spark, data_dir, n).select(PET_KEY)
-    in_cohort = labelled.join(cohort_ids, PET_KEY, "left_semi")
+    cohort = cohort_labels(spark, data_dir, n)
+    in_cohort = _labelled(spark, data_dir, cohort).join(cohort, PET_KEY, "left_semi")
     return co.label_counts(in_cohort, "distant_metastasis", "distant_metastasis", "n_reports")
 
 
-def preview_reports(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Review listing: sequence, patient number, label and shortened text."""
-    pets = read_table(spark, data_dir, "pet_reports")
-    cohort = _cohort(pets, n).select(PET_KEY, "patient_no", "findings")
-    labels = cohort_labels(spark, data_dir, n)
+def _preview(cohort: DataFrame) -> DataFrame:
     seq = F.row_number().over(Window.orderBy(PET_KEY))
     # The cohort is at most n rows (a top-n), so numbering it in one window is bounded.
-    listed = cohort.join(labels, PET_KEY, "left").withColumn("seq", seq.cast("long"))
+    listed = cohort.withColumn("seq", seq.cast("long"))
     return listed.select(
         "seq",
         F.coalesce(F.col("patient_no"), F.concat(F.lit("ID_"), (F.col("seq") - 1).cast("string"))).alias("patient_no"),
@@ -179,6 +174,11 @@ def preview_reports(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     )
 
 
+def preview_reports(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Review listing: sequence, patient number, label and shortened text."""
+    return _preview(cohort_labels(spark, data_dir, n))
+
+
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.label_counts(tagged(read_table(spark, data_dir, "pet_reports")), "scan_purpose")
 

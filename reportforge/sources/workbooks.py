@@ -4,9 +4,10 @@ Reading: every workbook is one ``binaryFile`` row, parsed on an executor with
 ``zipfile`` and ``xml.etree`` (an .xlsx file is a zip of XML parts).  The
 first sheet becomes one output row per sheet row: ``source_path``,
 ``source_file``, ``source_row`` and the row's cells as an array of
-``(name, value)`` pairs named by the header row.  A file that cannot be parsed
-yields one error row instead of failing the job.  Files are the unit of
-parallelism, because a workbook cannot be split; the parser emits rows in
+``(name, value)`` pairs named by the header row.  A file that cannot be parsed,
+a binary ``.xls`` file among them, yields one error row instead of failing the
+job.  The parsed cells are staged once, and the column names, their types and the
+table are all read from there.  Files are the unit of parallelism, because a workbook cannot be split; the parser emits rows in
 bounded chunks, so a large sheet never becomes one large Arrow batch.
 
 Writing: rows are grouped by source and by a part number that bounds every
@@ -21,6 +22,7 @@ spreadsheet programs display; the format itself has no such limit.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -34,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordinal import with_ordinal
+from ..session import new_stage_path
 from .files import filesystem, qualified
 
 SHEET_ROW_LIMIT = 1_048_576
@@ -54,6 +57,14 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 # and CR, which parsers turn into LF.
 _ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0d\x0e-\x1f￾￿]")
 
+# Built-in number formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Quoted text, escaped characters and bracketed parts of a number format, except elapsed times.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+_DATE_EPOCH = dt.datetime(1899, 12, 30)
+# Cell styles of written workbooks: none, dates, and dates with a time.
+_DATE_STYLE, _TIME_STYLE = 1, 2
+
 
 # ------------------------------------------------------------------ reading
 
@@ -97,6 +108,39 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return [_unescape(_text_of(si)) for si in root.findall("m:si", _NS)]
 
 
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a date or a time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    own = {
+        int(f.get("numFmtId"))
+        for f in root.findall("m:numFmts/m:numFmt", _NS)
+        if re.search("[ymdhs]", _FORMAT_TEXT.sub("", f.get("formatCode", "").split(";")[0]), re.IGNORECASE)
+    }
+    dates = own | _DATE_FORMATS
+    return {str(i) for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def _starts_in_1904(zf: zipfile.ZipFile) -> bool:
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return properties is not None and properties.get("date1904") in ("1", "true")
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """A date cell's day count as ``yyyy-MM-dd``, with ``HH:mm:ss`` where it has a time.
+
+    Day 60 is a 29 February 1900 that never was, so earlier days are one later.  A count that is
+    no date is left as it is.
+    """
+    try:
+        days = float(serial) + (1462 if from_1904 else 0)
+        at = _DATE_EPOCH + dt.timedelta(seconds=round((days + (days < 60)) * 86400))
+    except (ValueError, OverflowError):
+        return serial
+    return at.strftime("%Y-%m-%d") if at.time() == dt.time() else at.strftime("%Y-%m-%d %H:%M:%S")
+
+
 def _cell_value(c, shared: list[str]) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
@@ -116,10 +160,10 @@ def sheet_rows(content: bytes):
     """Yield ``(sheet_row, [value or None, ...])`` for the first sheet.
 
     Sparse rows and cells are placed by their references; missing cells are
-    None.
+    None, and date cells are ISO dates.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared = _shared_strings(zf)
+        shared, dates, from_1904 = _shared_strings(zf), _date_styles(zf), _starts_in_1904(zf)
         with zf.open(_first_sheet_path(zf)) as fh:
             next_row = 1
             for _, elem in ET.iterparse(fh):
@@ -132,7 +176,9 @@ def sheet_rows(content: bytes):
                     idx = _column_index(c.get("r")) if c.get("r") else pos
                     while len(values) <= idx:
                         values.append(None)
-                    values[idx] = _cell_value(c, shared)
+                    value = _cell_value(c, shared)
+                    is_date = value is not None and c.get("s") in dates and c.get("t", "n") == "n"
+                    values[idx] = date_text(value, from_1904) if is_date else value
                 elem.clear()
                 yield row_no, values
 
@@ -184,20 +230,23 @@ def workbook_cells(
     chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Long-form rows of the first sheet of every ``.xlsx`` file below
-    ``folder`` (``CELL_SCHEMA``); unreadable files give one row with ``error``.
+    ``folder`` (``CELL_SCHEMA``); unreadable files, such as binary ``.xls``
+    ones, give one row with ``error``.  The files are parsed once, and the rows staged.
 
     ``name_pattern`` is a regex the file name must match in full.
     """
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
+        .option("pathGlobFilter", "*.{xlsx,xls}")
         .option("recursiveFileLookup", recursive)
         .load(folder)
         .select("path", "content")
     )
     if name_pattern:
         files = files.where(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).rlike(f"^(?:{name_pattern})$"))
-    return files.mapInPandas(_parse_files(chunk_rows), CELL_SCHEMA)
+    path = new_stage_path(spark, "workbook_cells")
+    files.mapInPandas(_parse_files(chunk_rows), CELL_SCHEMA).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def column_names(cells: DataFrame) -> list[str]:
@@ -235,8 +284,17 @@ def read_workbooks_as_text(
     return widen(cells, column_names(cells))
 
 
+def _as_date(c: Column) -> Column:
+    return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
+
+
+def _as_time(c: Column) -> Column:
+    """Dates with a time; among them, midnight has none."""
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")])
+
+
 def _typed(df: DataFrame, names: list[str]) -> DataFrame:
-    """Cast each text column to bigint, double or date when every non-null
+    """Cast each text column to bigint, double, date or timestamp when every non-null
     value converts; otherwise it stays text.  A column where any value has a
     leading zero (``00123``) stays text, so zero-padded identifiers survive.
     One aggregate pass decides."""
@@ -248,7 +306,8 @@ def _typed(df: DataFrame, names: list[str]) -> DataFrame:
             F.count_if(c.rlike(r"^[+-]?0[0-9]")).alias(f"z|{n}"),
             F.count(c.try_cast("bigint")).alias(f"l|{n}"),
             F.count(c.try_cast("double")).alias(f"d|{n}"),
-            F.count(F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))).alias(f"t|{n}"),
+            F.count(_as_date(c)).alias(f"t|{n}"),
+            F.count(_as_time(c)).alias(f"s|{n}"),
         ]
     if not checks:
         return df
@@ -264,7 +323,9 @@ def _typed(df: DataFrame, names: list[str]) -> DataFrame:
         elif total and stats[f"d|{n}"] == total:
             cols[n] = c.try_cast("double")
         elif total and stats[f"t|{n}"] == total:
-            cols[n] = F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
+            cols[n] = _as_date(c)
+        elif total and stats[f"s|{n}"] == total:
+            cols[n] = _as_time(c)
     return df.withColumns(cols) if cols else df
 
 
@@ -275,8 +336,9 @@ def read_workbooks(spark: SparkSession, folder: str, typed: bool = True) -> Data
     all its values convert.  Unreadable files are left out; see
     :func:`unreadable_workbooks`."""
     cells = workbook_cells(spark, folder, recursive=True)
-    wide = widen(cells, column_names(cells))
-    return _typed(wide, column_names(cells)) if typed else wide
+    names = column_names(cells)
+    wide = widen(cells, names)
+    return _typed(wide, names) if typed else wide
 
 
 def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,12 +367,19 @@ def _xml_text(v: str) -> str:
 
 
 def _cell_xml(ref: str, v) -> str:
-    if v is None or (isinstance(v, float) and pd.isna(v)):
+    if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
         return ""
     if isinstance(v, bool):
         return f'<c r="{ref}" t="b"><v>{int(v)}</v></c>'
     if isinstance(v, (int, float)) and not isinstance(v, bool):
         return f'<c r="{ref}"><v>{v}</v></c>'
+    if isinstance(v, dt.date):
+        at = v if isinstance(v, dt.datetime) else dt.datetime(v.year, v.month, v.day)
+        days = (at.replace(tzinfo=None) - _DATE_EPOCH) / dt.timedelta(days=1)
+        # Earlier days have no number in this calendar and stay text.
+        if days > 60:
+            style = _TIME_STYLE if isinstance(v, dt.datetime) else _DATE_STYLE
+            return f'<c r="{ref}" s="{style}"><v>{days:.10f}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_xml_text(str(v))}</t></is></c>'
 
 
@@ -336,6 +405,8 @@ def workbook_bytes(columns: list[str], rows) -> bytes:
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
             '<Override PartName="/xl/worksheets/sheet1.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+            '<Override PartName="/xl/styles.xml" '
+            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
             "</Types>",
         )
         zf.writestr(
@@ -356,7 +427,17 @@ def workbook_bytes(columns: list[str], rows) -> bytes:
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             f'<Relationships xmlns="{_NS["rel"]}"><Relationship Id="rId1" '
             'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-            'Target="worksheets/sheet1.xml"/></Relationships>',
+            'Target="worksheets/sheet1.xml"/><Relationship Id="rId2" '
+            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" '
+            'Target="styles.xml"/></Relationships>',
+        )
+        zf.writestr(
+            "xl/styles.xml",
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<styleSheet xmlns="{_NS["m"]}"><fonts count="1"><font/></fonts>'
+            '<fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+            '<cellStyleXfs count="1"><xf numFmtId="0"/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0"/>'
+            '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>',
         )
         zf.writestr("xl/worksheets/sheet1.xml", out.getvalue())
     return buf.getvalue()

@@ -1,6 +1,9 @@
 """Workbook writer and reader: exact round trips and unreadable files."""
 
 import os
+from datetime import date, datetime
+
+from pyspark.sql import functions as F
 
 from reportforge.sources import workbooks as wb
 
@@ -59,3 +62,20 @@ def test_output_names():
     assert wb.output_name("a/b/report.xls", "deid_") == "deid_report.xlsx"
     assert wb.output_name("report.xlsx", "deid") == "deid_report.xlsx"
     assert wb.output_name("report.xlsx") == "report.xlsx"
+
+
+def test_date_cells_are_dates(spark, scratch_dir):
+    rows = [(1, date(2031, 2, 28), datetime(2031, 2, 28, 13, 45, 10), 44000), (2, None, datetime(2030, 1, 1), 7)]
+    df = spark.createDataFrame(rows, "n int, day date, seen timestamp_ntz, number int").withColumn("book", F.lit("a.xlsx"))
+    wb.write_workbooks(df, "book", "n", scratch_dir).collect()
+    with open(f"{scratch_dir}/old.xls", "wb") as f:
+        f.write(bytes.fromhex("d0cf11e0a1b11ae1"))
+    found = wb.read_workbooks(spark, scratch_dir).orderBy("source_row")
+    assert [tuple(r)[3:] for r in found.collect()] == [r[1:] for r in rows]
+    assert [r["source_path"][-7:] for r in wb.unreadable_workbooks(spark, scratch_dir).collect()] == ["old.xls"]
+
+
+def test_day_counts_as_in_spreadsheet_programs():
+    days = {"1": "1900-01-01", "59": "1900-02-28", "61": "1900-03-01", "25569": "1970-01-01", "43831.5": "2020-01-01 12:00:00", "1e12": "1e12"}
+    assert {n: wb.date_text(n) for n in days} == days
+    assert wb.date_text("0", from_1904=True) == "1904-01-01"
