@@ -2,15 +2,18 @@
 
 A sparse logistic regression over single words and word pairs tells licence families from
 ordinary paragraphs.  Only n-grams of the notices that are rare in ordinary paragraphs are
-features, so a paragraph without any of their words needs no scoring.  A paragraph that
-looks like a licence but matches no notice of its family well enough is "unknown".
+features, so a line without any of their words needs no scoring.  A paragraph that looks like
+a licence is "unknown" when no family stands out, or when it matches no notice of its family
+well enough.  How far a family must stand out is learned from families that a model has not seen.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -68,7 +71,8 @@ class LicenceModel:
     counter: CountVectorizerModel
     families: list[str]
     words: list[str]
-    least: float
+    least: float  # probability of being a licence at all
+    sure: float  # share of that probability which the best family needs
 
 
 def paragraph_words(paragraph: Column) -> Column:
@@ -81,13 +85,13 @@ def word_ngrams(words: Column) -> Column:
     return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
-
 def _examples(docs: DataFrame, text: str, variants: int, ordinary: int) -> DataFrame:
     """Notices with words left out at random, and a bounded sample of the corpus' paragraphs."""
     spark = docs.sparkSession
     drop = lambda w, i: F.pmod(F.xxhash64("variant", w, i), F.lit(10)) >= F.pmod(F.col("variant"), F.lit(4))
     notices = (
-        spark.createDataFrame(NOTICES, "family string, notice string")
+        # An empty paragraph is ordinary, whatever the corpus holds.
+        spark.createDataFrame([*NOTICES, (ORDINARY, "")], "family string, notice string")
         .select("family", paragraph_words(F.col("notice")).alias("words"))
         .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1))))
         .select("family", F.filter("words", drop).alias("words"), "variant")
@@ -105,13 +109,43 @@ def _examples(docs: DataFrame, text: str, variants: int, ordinary: int) -> DataF
     )
 
 
+def _best_share(chances: Column, families: list[str]) -> Column:
+    """The best family's share of the probability that a paragraph is a licence."""
+    none = families.index(ORDINARY)
+    best = F.greatest(*[F.get(chances, i) for i in range(len(families)) if i != none])
+    return best / (1 - F.get(chances, none))
+
+
+def _least_share(rows: DataFrame, aside: Column, fit: Callable[[DataFrame], LogisticRegressionModel], families: list[str]) -> float:
+    """The share that tells known families from others best.
+
+    Three models in turn do without a third of the families, whose notices are unknown to them.
+    """
+    shares: dict[bool, list[float]] = {True: [], False: []}
+    notices = rows.where(F.col("family") != ORDINARY)
+    for turn in range(3):
+        hidden = F.col("family").isin([f for i, f in enumerate(f for f in families if f != ORDINARY) if i % 3 == turn])
+        scored = fit(rows.where(~hidden & ~aside)).transform(notices.where(hidden | aside))
+        # Bounded by the notices and their variants.
+        for r in scored.select(hidden.alias("hidden"), _best_share(vector_to_array("probability"), families).alias("share")).collect():
+            shares[r["hidden"]].append(r["share"])
+    known, unknown = np.sort(shares[False]), np.sort(shares[True])
+    limits = np.concatenate([[0.0], unknown])
+    lost = np.searchsorted(known, limits, "right") / max(1, len(known))
+    rejected = np.searchsorted(unknown, limits, "right") / max(1, len(unknown))
+    # A family that is known must hardly ever be lost.
+    return float(limits[np.argmax(rejected - 5 * lost)])
+
+
 def train(docs: DataFrame, text: str = "text", variants: int = 40, ordinary: int = 4000) -> LicenceModel:
     """Fit the classifier on ``variants`` of each notice and ``ordinary`` paragraphs.
 
     A quarter of the examples is set aside; the confidence limit is the least that hardly any
-    ordinary paragraph among them reaches.
+    ordinary paragraph among them reaches.  A corpus without ordinary paragraphs, or without any,
+    will do.
     """
-    examples = _examples(docs, text, variants, ordinary).cache()
+    # A few thousand rows: more partitions would only slow the many passes over them.
+    examples = _examples(docs, text, variants, ordinary).repartition(4).cache()
     found = examples.select("family", F.explode(F.array_distinct("ngrams")).alias("ngram"))
     common = found.where(F.col("family") == ORDINARY).groupBy("ngram").count().where(F.col("count") > ordinary / 500)
     # Bounded by the notices above.
@@ -122,34 +156,53 @@ def train(docs: DataFrame, text: str = "text", variants: int = 40, ordinary: int
     indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     rows = indexer.transform(counter.transform(examples))
     aside = F.pmod(F.xxhash64("words", "variant"), F.lit(4)) == 0
-    regression = LogisticRegression(
+    fit = LogisticRegression(
         family="multinomial", elasticNetParam=1.0, regParam=0.0005, maxIter=60, featuresCol="features", labelCol="label"
-    ).fit(rows.where(~aside))
+    ).fit
+    regression = fit(rows.where(~aside))
     families = list(indexer.labels)
     weights = regression.coefficientMatrix.toArray()
     words = {w for i, ngram in enumerate(vocabulary) if weights[:, i].any() for w in ngram.split(" ")}
     none = F.get(vector_to_array("probability"), families.index(ORDINARY))
     held = regression.transform(rows.where(aside & (F.col("family") == ORDINARY)))
     highest = held.agg(F.percentile(1 - none, 0.999)).first()[0] or 0.0
+    sure = _least_share(rows, aside, fit, families)
     examples.unpersist()
-    return LicenceModel(regression, counter, families, sorted(words), max(0.5, min(0.95, highest)))
+    return LicenceModel(regression, counter, families, sorted(words), max(0.5, min(0.95, highest)), sure)
+
+
+def _paragraphs(docs: DataFrame, text: str, doc_id: str, words: list[str]) -> DataFrame:
+    """Runs of lines that hold any of the words: ``doc_id``, ``paragraph``, ``words``.
+
+    A line that does not end a sentence goes on in the next one.
+    """
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    lines = keyed.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    likely = lines.select(
+        "doc_id", "row", "line", paragraph_words(F.col("value")).alias("words"), F.col("value").rlike(r"[.!?]\W*$").alias("ends")
+    ).where(F.arrays_overlap("words", F.lit(words)))
+    order = Window.partitionBy("row").orderBy("line")
+    goes_on = F.coalesce((F.lag("line").over(order) == F.col("line") - 1) & ~F.lag("ends").over(order), F.lit(False))
+    first = F.last(F.when(~F.col("goes_on"), F.col("line")), ignorenulls=True).over(order)
+    return (
+        likely.withColumn("goes_on", goes_on)
+        .withColumn("paragraph", first)
+        .groupBy("row", "paragraph")
+        .agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("line", "words"))).alias("lines"))
+        .select("doc_id", "paragraph", F.flatten("lines.words").alias("words"))
+    )
 
 
 def scan(docs: DataFrame, model: LicenceModel, text: str = "text", doc_id: str = "doc_id", alike: float = 0.6) -> DataFrame:
     """One row per licence paragraph of any document.
 
-    Columns: ``doc_id``, ``paragraph`` (its line number from 0), ``family``, ``probability``
+    Columns: ``doc_id``, ``paragraph`` (the number of its first line, from 0), ``family``, ``probability``
     (that it is a licence), ``similarity`` (share of its n-grams and a notice's that both have)
-    and ``words``.  ``family`` is "unknown" where no notice of the predicted family is
-    ``alike`` enough.  Null and empty texts, and those without licences, have no rows; repeated
+    and ``words``.  ``family`` is "unknown" where no family stands out or no notice of
+    the best one is ``alike`` enough.  A notice that runs over several lines is one paragraph.  Null and empty texts, and those without licences, have no rows; repeated
     paragraphs and documents have a row each.
     """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
-    likely = (
-        lines.select("doc_id", "paragraph", paragraph_words(F.col("line")).alias("words"))
-        .where(F.arrays_overlap("words", F.lit(model.words)))
-        .withColumn("ngrams", word_ngrams(F.col("words")))
-    )
+    likely = _paragraphs(docs, text, doc_id, model.words).withColumn("ngrams", word_ngrams(F.col("words")))
     chances = vector_to_array("probability")
     scored = model.regression.transform(model.counter.transform(likely)).withColumn("chances", chances)
     none = model.families.index(ORDINARY)
@@ -163,13 +216,15 @@ def scan(docs: DataFrame, model: LicenceModel, text: str = "text", doc_id: str =
     return (
         scored.withColumn("probability", 1 - F.get("chances", none))
         .where(F.col("probability") >= model.least)
-        .withColumns({"best": F.array_max(families)["family"], "own": own})
+        .withColumns({"best": F.array_max(families)["family"], "own": own, "share": _best_share(F.col("chances"), model.families)})
         .join(F.broadcast(notices), "best")
         .withColumn("similarity", F.array_max(F.transform("notices", overlap)))
         .select(
             "doc_id",
             "paragraph",
-            F.when(F.col("similarity") >= alike, F.col("best")).otherwise(UNKNOWN).alias("family"),
+            F.when((F.col("similarity") >= alike) & (F.col("share") > model.sure), F.col("best"))
+            .otherwise(UNKNOWN)
+            .alias("family"),
             "probability",
             "similarity",
             F.array_join("words", " ").alias("words"),
