@@ -237,7 +237,12 @@ def toxic_spans(text: bytes, tagged: list[tuple[int, np.ndarray]]) -> list[dict[
             spans[-1][1] = edges[i][1]
         else:
             spans.append(list(edges[i]))
-    return [{"start": len(text[:a].decode()), "end": len(text[:b].decode())} for a, b in spans]
+    # Characters between the edges, counted once over the whole text.
+    starts = (np.frombuffer(text + b" ", "u1") & 0xC0) != 0x80
+    bounds = np.array([0, *(edge for span in spans for edge in span)])
+    counts = np.add.reduceat(starts, bounds, dtype=np.int64)[:-1] * (np.diff(bounds) > 0)
+    ends = np.cumsum(counts).reshape(-1, 2).tolist()
+    return [{"start": a, "end": b} for a, b in ends]
 
 
 def train(

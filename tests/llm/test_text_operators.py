@@ -162,3 +162,11 @@ def test_a_large_test_set_is_searched_in_parts(spark, odd_docs):
     assert _rows(decontamination.find_passages(df, tests, max_test_bytes=60), *columns) == whole
     odd = [decontamination.find_passages(odd_docs, tests, max_test_bytes=n) for n in (10**6, 60)]
     assert odd[0].columns == odd[1].columns and odd[0].count() == odd[1].count()
+
+
+def test_spans_count_characters():
+    text = "é grobnar ü漢 schlumpfel, schlumpfel 🙂 grobnar".encode()
+    marks = [(0, np.array([0.1, 0.9, 0.1, 0.8, 0.7, 0.0, 0.9]))]
+    spans = toxicity.toxic_spans(text, marks)
+    assert [text.decode()[s["start"] : s["end"]] for s in spans] == ["grobnar", "schlumpfel, schlumpfel", "grobnar"]
+    assert toxicity.toxic_spans(b"grobnar", [(0, np.array([0.9]))]) == [{"start": 0, "end": 7}]
