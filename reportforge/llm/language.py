@@ -38,7 +38,7 @@ def train_dictionaries(
     ``excerpt_chars`` characters each.  A hash of the text also chooses where its excerpt starts,
     since many texts can begin alike.  Rows without a text or label teach nothing.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("sample"), "sample"))
+    first = lambda *groups: F.row_number().over(Window.partitionBy("lang", *groups).orderBy(F.xxhash64("sample"), "sample"))
     known = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
     starts = F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
     start = F.pmod(F.xxhash64(text), starts).cast("int") + 1
@@ -46,7 +46,11 @@ def train_dictionaries(
         known.select(F.col(lang).alias("lang"), F.substring(text, start, F.lit(excerpt_chars)).alias("sample"))
         .where(F.col("sample").rlike(r"\p{L}"))
         .distinct()
-        .withColumn("rank", rank)
+        # Groups by hash keep the samples of a frequent language from meeting in one task.
+        .withColumn("group", F.pmod(F.xxhash64("sample", F.lit("group")), F.lit(1000)))
+        .withColumn("rank", first("group"))
+        .where(F.col("rank") <= documents)
+        .withColumn("rank", first())
         .where(F.col("rank") <= documents)
         .groupBy("lang")
         .agg(F.array_join(F.array_sort(F.collect_list("sample")), "\n").alias("words"))
