@@ -26,12 +26,13 @@ class PatternTable:
         self.far = self.length - self.block + 1
         self.items = patterns
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], list[tuple[bytes, ...]]] = defaultdict(list)
+        # First words of the patterns that end with a block.
+        self.opening: dict[tuple[bytes, ...], set[bytes]] = defaultdict(set)
         for pattern in patterns:
             for end in range(self.block, self.length + 1):
                 block = pattern[end - self.block : end]
                 self.shift[block] = min(self.shift.get(block, self.far), self.length - end)
-            self.ending[pattern[-self.block :]].append(pattern)
+            self.opening[pattern[-self.block :]].add(pattern[0])
 
     def search(self, words: list[bytes]):
         """Yield (start, pattern) of every occurrence."""
@@ -43,9 +44,8 @@ class PatternTable:
                 end += step
                 continue
             start = end - self.length
-            for pattern in self.ending[block]:
-                if words[start] == pattern[0] and tuple(words[start:end]) == pattern:
-                    yield start, pattern
+            if words[start] in self.opening[block] and (pattern := tuple(words[start:end])) in self.items:
+                yield start, pattern
             end += 1
 
 
