@@ -70,7 +70,7 @@ class LicenceModel:
     regression: LogisticRegressionModel
     counter: CountVectorizerModel
     families: list[str]
-    words: list[str]
+    ngrams: list[str]  # those with a weight
     least: float  # probability of being a licence at all
     sure: float  # share of that probability which the best family needs
 
@@ -162,25 +162,30 @@ def train(docs: DataFrame, text: str = "text", variants: int = 40, ordinary: int
     regression = fit(rows.where(~aside))
     families = list(indexer.labels)
     weights = regression.coefficientMatrix.toArray()
-    words = {w for i, ngram in enumerate(vocabulary) if weights[:, i].any() for w in ngram.split(" ")}
+    ngrams = [ngram for i, ngram in enumerate(vocabulary) if weights[:, i].any()]
     none = F.get(vector_to_array("probability"), families.index(ORDINARY))
     held = regression.transform(rows.where(aside & (F.col("family") == ORDINARY)))
     highest = held.agg(F.percentile(1 - none, 0.999)).first()[0] or 0.0
     sure = _least_share(rows, aside, fit, families)
     examples.unpersist()
-    return LicenceModel(regression, counter, families, sorted(words), max(0.5, min(0.95, highest)), sure)
+    return LicenceModel(regression, counter, families, ngrams, max(0.5, min(0.95, highest)), sure)
 
 
-def _paragraphs(docs: DataFrame, text: str, doc_id: str, words: list[str]) -> DataFrame:
-    """Runs of lines that hold any of the words: ``doc_id``, ``paragraph``, ``words``.
+def _paragraphs(docs: DataFrame, text: str, doc_id: str, ngrams: list[str]) -> DataFrame:
+    """Runs of lines that hold any of the n-grams: ``doc_id``, ``paragraph``, ``words``.
 
-    A line that does not end a sentence goes on in the next one.
+    A line that does not end a sentence goes on in the next one.  Lines without a weighted n-gram
+    say nothing for a licence and are dropped before the others are gathered.
     """
+    single = sorted({w for ngram in ngrams for w in ngram.split(" ")})
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     lines = keyed.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     likely = lines.select(
         "doc_id", "row", "line", paragraph_words(F.col("value")).alias("words"), F.col("value").rlike(r"[.!?]\W*$").alias("ends")
-    ).where(F.arrays_overlap("words", F.lit(words)))
+    )
+    likely = likely.where(F.arrays_overlap("words", F.lit(single))).where(
+        F.arrays_overlap(word_ngrams(F.col("words")), F.lit(ngrams))
+    )
     order = Window.partitionBy("row").orderBy("line")
     goes_on = F.coalesce((F.lag("line").over(order) == F.col("line") - 1) & ~F.lag("ends").over(order), F.lit(False))
     first = F.last(F.when(~F.col("goes_on"), F.col("line")), ignorenulls=True).over(order)
@@ -202,7 +207,7 @@ def scan(docs: DataFrame, model: LicenceModel, text: str = "text", doc_id: str =
     the best one is ``alike`` enough.  A notice that runs over several lines is one paragraph.  Null and empty texts, and those without licences, have no rows; repeated
     paragraphs and documents have a row each.
     """
-    likely = _paragraphs(docs, text, doc_id, model.words).withColumn("ngrams", word_ngrams(F.col("words")))
+    likely = _paragraphs(docs, text, doc_id, model.ngrams).withColumn("ngrams", word_ngrams(F.col("words")))
     chances = vector_to_array("probability")
     scored = model.regression.transform(model.counter.transform(likely)).withColumn("chances", chances)
     none = model.families.index(ORDINARY)
