@@ -73,6 +73,11 @@ SELECT p.pet_row_id,
 FROM pet_reports p JOIN latest l ON l.request_id = p.pet_row_id
 """
 
+LABELLED_REPORTS_SQL = f"""
+SELECT p.*, coalesce(l.label, '') AS distant_metastasis
+FROM pet_reports p LEFT JOIN ({LABELLED_ANSWERS_SQL}) l ON l.pet_row_id = p.pet_row_id
+"""
+
 PENDING_REQUESTS_SQL = f"""
 WITH req AS (
   SELECT pet_row_id FROM pet_reports
@@ -189,8 +194,13 @@ def latest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_answers(spark: SparkSession, data_dir: str, labels: co.Labels = co.Labels()) -> DataFrame:
     """Label of every PET report that has a classify answer."""
-    pets = read_table(spark, data_dir, "pet_reports").select(PET_KEY, "findings")
-    latest = co.latest_answers(read_table(spark, data_dir, "model_answers").where(F.col("task") == "classify"))
+    return answer_labels(read_table(spark, data_dir, "pet_reports"), read_table(spark, data_dir, "model_answers"), labels)
+
+
+def answer_labels(pets: DataFrame, answers: DataFrame, labels: co.Labels = co.Labels()) -> DataFrame:
+    """``pet_row_id`` and ``label`` of the reports that ``answers`` classify."""
+    pets = pets.select(PET_KEY, "findings")
+    latest = co.latest_answers(answers.where(F.col("task") == "classify"))
     joined = pets.join(latest.select(F.col("request_id").alias(PET_KEY), "response", "error"), PET_KEY, "inner")
     return joined.select(
         PET_KEY, co.label_from_answer(F.col("findings"), F.lit(True), F.col("response"), F.col("error"), labels).alias("label")

@@ -10,11 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ff3 import Cipher
 from ..operators import deidentify as deid
+from ..operators.anonymity import coarsen_rare
 from ..session import new_output_path, new_stage_path, read_table
 from ..streaming.common import read_partitions
 from .pathology import (
@@ -28,7 +29,19 @@ from .pathology import (
 #: A row is exported again when it equals an earlier one in these columns.
 EXPORT_COLUMNS = ("patient_id", "result_date", "pathology_id", "pathology_report")
 HISTORY_SCHEMA = "release_path string, digest_path string, last_serial long"
-RISK_COLUMNS = {"result_date": "extracted_result_date", "age": "extracted_age", "icd_code": "extracted_icd_code"}
+RISK_COLUMNS = ("result_date", "age", "icd_code")
+#: No other date is released beside the result date, since it would undo its coarsening.
+SHARED_COLUMNS = ("patient_id", *RISK_COLUMNS, "exam", "specimen", "gross_findings", "pathologic_diagnosis")
+#: First the disease category in place of the diagnosis, then one value less at a time.
+COARSENING = [
+    ("icd_code", lambda code: F.substring(code, 1, 3)),
+    *[(column, lambda value: F.lit(None).cast("string")) for column in ("icd_code", "age", "result_date")],
+]
+
+
+def export_digest() -> Column:
+    """Equal for copies of a report row and, as a SHA-256, for nothing else."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256))
 
 
 @dataclass
@@ -66,9 +79,8 @@ def release_batch(
     spark = reports.sparkSession
     # One row per batch.
     batches = read_partitions(spark, f"{history}/batches", HISTORY_SCHEMA).collect()
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256))
     digest_path = new_stage_path(spark, "released_digests")
-    reports.select("row_id", digest.alias("digest")).write.parquet(digest_path)
+    reports.select("row_id", export_digest().alias("digest")).write.parquet(digest_path)
     rows = spark.read.parquet(digest_path)
 
     fresh = rows.groupBy("digest").agg(F.min("row_id").alias("row_id"))
@@ -110,10 +122,27 @@ def release_new_reports(
     return release_batch(reports.where(~received), policies, history, cipher).release
 
 
-def reidentification_risk(spark: SparkSession, data_dir: str, k: int = 5, cipher: Cipher | None = None) -> DataFrame:
-    """Combinations of released year, age band and diagnosis that fewer than ``k`` patients share."""
-    needed = ["extracted_patient_id", *RISK_COLUMNS.values()]
+def _released_fields(spark: SparkSession, data_dir: str, fields: list[str], cipher: Cipher | None) -> DataFrame:
+    """The named fields of every report, as a release holds them."""
+    needed = [f"extracted_{f}" for f in fields]
     structured = structured_frame(read_table(spark, data_dir, "pathology_reports")).select("row_id", *needed)
     release = deidentified_frame(structured, load_policies(spark, data_dir), cipher)
-    named = release.select("extracted_patient_id", *[F.col(c).alias(name) for name, c in RISK_COLUMNS.items()])
-    return deid.rare_groups(named, list(RISK_COLUMNS), "extracted_patient_id", k)
+    return release.select(*[F.col(c).alias(f) for c, f in zip(needed, fields, strict=True)])
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str, k: int = 5, cipher: Cipher | None = None) -> DataFrame:
+    """Combinations of released year, age band and diagnosis that fewer than ``k`` patients share."""
+    release = _released_fields(spark, data_dir, ["patient_id", *RISK_COLUMNS], cipher)
+    return deid.rare_groups(release, list(RISK_COLUMNS), "patient_id", k)
+
+
+def k_anonymous_release(spark: SparkSession, data_dir: str, k: int = 5, cipher: Cipher | None = None) -> DataFrame:
+    """Write a release in which ``k`` patients or more share every year, age band and diagnosis.
+
+    Only rows with a rarer combination lose detail, and only as much as they need to.
+    """
+    stage = new_stage_path(spark, "released_fields")
+    _released_fields(spark, data_dir, list(SHARED_COLUMNS), cipher).write.parquet(stage)
+    path = new_output_path(spark, "release", "k_anonymous")
+    coarsen_rare(spark.read.parquet(stage), list(RISK_COLUMNS), "patient_id", COARSENING, k).write.parquet(path)
+    return spark.read.parquet(path)

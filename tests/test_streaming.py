@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from reportforge.operators.cohort import latest_answers
+from reportforge.plans.pet import answer_labels
+from reportforge.plans.streams import stream_labelled_reports
 from reportforge.streaming import answers as sa
 from reportforge.streaming import arrivals as sv
 
@@ -39,6 +41,23 @@ def test_answers_stream_survives_restart(spark, scratch_dir):
     assert got == sorted(tuple(r) for r in want_df.collect())
 
 
+def test_labelled_reports_follow_late_and_repeated_answers(spark, scratch_dir):
+    # Made-up reports; nobody asked about the last one, and request 4 has no report.
+    reports = [(0, "mass", 1), (1, " ", 2), (2, None, 3), (3, "clear", 4), (9, "clear", 5)]
+    pets = spark.createDataFrame(reports, "pet_row_id long, findings string, source_row long")
+    pets.write.parquet(f"{scratch_dir}/pet_reports.parquet")
+    answers = _answers(spark, range(0, 20), 0)
+    parts = [answers.where("answer_id >= 8"), answers.where("answer_id < 8"), answers.where("answer_id in (7, 13)")]
+    for part in parts:
+        part.write.parquet(f"{scratch_dir}/model_answers.parquet", mode="append")
+        found = stream_labelled_reports(spark, scratch_dir, run="late_answers")
+        so_far = spark.read.parquet(f"{scratch_dir}/model_answers.parquet")
+        labels = {r["pet_row_id"]: r["label"] for r in answer_labels(pets, so_far).collect()}
+        assert found.columns == [*pets.columns, "distant_metastasis"]
+        assert sorted(map(tuple, found.collect())) == sorted((*r, labels.get(r[0], "")) for r in reports)
+    assert labels == {0: "높음", 1: "판독문없음", 2: "판독문없음", 3: "높음"}
+
+
 def test_daily_arrivals_across_batches(spark, scratch_dir):
     # Made-up report rows: each holds a result date; some arrive late.
     rows = []
