@@ -20,19 +20,19 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 class PatternTable:
     """Patterns of one length, searched with a shift table over blocks of two words."""
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, patterns: dict[tuple[bytes, ...], frozenset[str]]):
         self.length = len(next(iter(patterns)))
         self.block = min(2, self.length)
         self.far = self.length - self.block + 1
         self.items = patterns
         self.shift: dict[tuple[bytes, ...], int] = {}
-        # First words of the patterns that end with a block.
-        self.opening: dict[tuple[bytes, ...], set[bytes]] = defaultdict(set)
+        # The last block of each pattern with its first word.
+        self.ends: set[tuple[bytes, ...]] = set()
         for pattern in patterns:
             for end in range(self.block, self.length + 1):
                 block = pattern[end - self.block : end]
                 self.shift[block] = min(self.shift.get(block, self.far), self.length - end)
-            self.opening[pattern[-self.block :]].add(pattern[0])
+            self.ends.add((*pattern[-self.block :], pattern[0]))
 
     def search(self, words: list[bytes]):
         """Yield (start, pattern) of every occurrence."""
@@ -44,19 +44,24 @@ class PatternTable:
                 end += step
                 continue
             start = end - self.length
-            if words[start] in self.opening[block] and (pattern := tuple(words[start:end])) in self.items:
+            if (*block, words[start]) in self.ends and (pattern := tuple(words[start:end])) in self.items:
                 yield start, pattern
             end += 1
 
 
 def build_tables(items: list[tuple[str, bytes]], window: int) -> list[PatternTable]:
     """Tables of all windows of the items, one for each pattern length."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+    by_length: dict[int, dict[tuple[bytes, ...], frozenset[str]]] = defaultdict(dict)
+    known: dict[bytes, bytes] = {}
     for item, text in items:
-        words = tuple(text.translate(WORD_BYTES).split())
+        # Equal words are kept once, and the windows of an item share its set of ids.
+        words = tuple(known.setdefault(w, w) for w in text.translate(WORD_BYTES).split())
+        own = frozenset((item,))
         size = min(window, len(words))
         for start in range(len(words) - size + 1 if size else 0):
-            by_length[size][words[start : start + size]].add(item)
+            pattern = words[start : start + size]
+            others = by_length[size].get(pattern, own)
+            by_length[size][pattern] = others if item in others else others | own
     return [PatternTable(patterns) for _, patterns in sorted(by_length.items())]
 
 
@@ -79,7 +84,7 @@ def find_passages(
     item_text: str = "text",
     window: int = 13,
     keep: list[str] | None = None,
-    max_test_bytes: int = 64_000_000,
+    max_test_bytes: int = 12_000_000,
 ) -> DataFrame:
     """Add to each document what it shares with the test items.
 
@@ -89,8 +94,9 @@ def find_passages(
     the items found, as text, sorted) and ``spans`` (word ranges that are hit).  Documents
     and items without words match nothing; repeated items count once.
 
-    The search tables are held by every task, so a test set of more than ``max_test_bytes``
-    is searched in parts, one after the other, and what they find is merged.
+    The search tables are held by every task and take about fifty times the size of the test
+    items, so a test set of more than ``max_test_bytes`` is searched in parts, one after the
+    other, and what they find is merged.
     """
     items = tests.where(F.col(item_text).isNotNull()).select(
         F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
