@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from .corpus import other_columns, quoted, stage
 
@@ -63,13 +64,16 @@ def draw_counts(rows: list[int], sizes: list[int], rng: random.Random) -> list[l
     return matrix
 
 
-def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 17, bin_rows: int = 500_000) -> DataFrame:
+def shuffle_into_shards(
+    df: DataFrame, shards: int = 16, seed: int = 17, bin_rows: int = 500_000, bin_bytes: int = 128_000_000
+) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     Every order of the table is equally likely.  Shard sizes differ by one row at most.
     Nulls, equal rows and empty texts are rows like any other, an empty table stays
     empty, and columns named ``shard`` or ``slot`` are replaced.  The slots of a shard
-    are numbered in bins of about ``bin_rows`` rows, so no task holds a whole shard.
+    are numbered in bins of about ``bin_rows`` rows or ``bin_bytes`` bytes of text, whichever
+    is less, so no task holds a whole shard.
 
     The input is written once, in its locally permuted order, below the shared
     checkpoint folder: repeated tasks then see the same partitions.
@@ -83,7 +87,10 @@ def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 17, bin_row
         .withColumn(_BLOCK, F.spark_partition_id())
         .withColumn(_RANK, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     )
-    rows = stage(local, "shards")
+    # Text is measured while it is written, without another pass.
+    texts = [F.octet_length(quoted(c)) for c in columns if isinstance(df.schema[c].dataType, (StringType, BinaryType))]
+    size, written = sum((F.coalesce(t, F.lit(0)).cast("long") for t in texts), F.lit(0).cast("long")), Observation()
+    rows = stage(local.observe(written, F.sum(size).alias("bytes")), "shards")
     # One count per input partition comes to the driver, never a row of data.
     counts = sorted((r[_BLOCK], r["count"]) for r in rows.groupBy(_BLOCK).count().collect())
     total = sum(n for _, n in counts)
@@ -93,8 +100,9 @@ def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 17, bin_row
         (block, [sum(line[: i + 1]) for i in range(shards)]) for (block, _), line in zip(counts, matrix, strict=True)
     ]
     ends = spark.createDataFrame(bounds, f"{_BLOCK} int, __shard_ends array<long>")
-    bins = max(1, math.ceil(total / shards / bin_rows))
+    bins = max(1, math.ceil(total / shards / bin_rows), math.ceil((written.get.get("bytes") or 0) / shards / bin_bytes))
     sent = (
+        # Eight bytes for each input partition and shard; the rows stay where they are.
         rows.join(F.broadcast(ends), _BLOCK)
         .withColumn("shard", F.expr(f"size(filter(__shard_ends, x -> x <= {_RANK}))"))
         .withColumn(_KEY, F.xxhash64(F.lit(seed + 1), _ROW))

@@ -181,6 +181,15 @@ def test_licences_are_found_and_confirmed(spark, odd_docs):
     assert licences.scan(odd_docs, model).count() == 0
 
 
+def test_bins_of_long_texts_stay_gapless(spark):
+    df = spark.range(90).select("id", F.repeat(F.lit("é"), 500).alias("text"), F.lit(None).cast("binary").alias("data"))
+    cut = sharding.shuffle_into_shards(df, shards=2, bin_bytes=4_000)  # twelve bins in each shard
+    assert cut.columns == ["id", "text", "data", "shard", "slot"]
+    rows = cut.collect()
+    assert sorted(r["id"] for r in rows) == list(range(90))
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, i) for s in range(2) for i in range(45)]
+
+
 def test_whole_documents_are_sharded(spark, scratch_dir, monkeypatch):
     docs = spark.createDataFrame([(i, f"text {i}", "en") for i in range(40)], "doc_id long, text string, lang string")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
