@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOUND = "query_id long, vec_id long, score double"
+# A query meets most leaves and keeps k rows of each until the best are picked.
+QUERIES_AT_ONCE = 500
 
 
 class Forest:
@@ -78,8 +80,15 @@ def search(
 ) -> pd.DataFrame:
     """The ``k`` rows of largest inner product with each query among its leaves' rows.
 
-    ``ids`` must be in ascending order.
+    ``ids`` must be in ascending order.  Memory beyond the result is bounded, whatever the number of queries.
     """
+    steps = [slice(i, i + QUERIES_AT_ONCE) for i in range(0, len(queries), QUERIES_AT_ONCE)]
+    return pd.concat([_search_few(rows, ids, queries[s], query_ids[s], k, forest, wanted) for s in steps])
+
+
+def _search_few(
+    rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, forest: Forest, wanted: int
+) -> pd.DataFrame:
     places = queries @ np.array(forest.directions or [np.zeros(rows.shape[1])]).T
     visitors: dict[int, list[int]] = {}
     for i, place in enumerate(places.tolist()):

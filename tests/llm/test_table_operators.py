@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -90,6 +91,22 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(41)}, 98: 98, 99: 98, 100: 98, 60: 60, 61: 60}
 
 
+def test_neighbour_search_memory_does_not_grow_with_queries():
+    rng = np.random.default_rng(3)
+    rows, ids = rng.standard_normal((4000, 8)), np.arange(4000)
+    forest = neighbours.Forest(rows, 4, 64, rng)
+
+    def peak(n):
+        tracemalloc.start()
+        found = neighbours.search(rows, ids, rows[:n], ids[:n], 20, forest, 5000)
+        assert (found.groupby("query_id").size() == 20).all() and found["query_id"].nunique() == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(4000) < 2 * peak(500)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = rng.standard_normal((3000, 16)) + 2 * rng.standard_normal((10, 16)).repeat(300, 0)
