@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import posixpath
 import re
 import uuid
@@ -227,7 +228,7 @@ def workbook_cells(
     folder: str,
     name_pattern: str | None = None,
     recursive: bool = True,
-    chunk_rows: int = 10_000,
+    chunk_rows: int = 1_000,
 ) -> DataFrame:
     """Long-form rows of the first sheet of every ``.xlsx`` file below
     ``folder`` (``CELL_SCHEMA``); unreadable files, such as binary ``.xls``
@@ -384,15 +385,18 @@ def _cell_xml(ref: str, v) -> str:
 
 
 def workbook_bytes(columns: list[str], rows) -> bytes:
-    """A minimal one-sheet .xlsx holding a header row and ``rows``."""
+    """A minimal one-sheet .xlsx holding a header row and ``rows``.
+
+    The sheet is held once, as UTF-8; a text buffer would take four bytes for each character.
+    """
     letters = [_column_letters(i) for i in range(len(columns))]
-    out = io.StringIO()
-    out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>')
-    out.write(f'<worksheet xmlns="{_NS["m"]}"><sheetData>')
-    out.write('<row r="1">' + "".join(_cell_xml(f"{l}1", c) for l, c in zip(letters, columns)) + "</row>")
-    for n, row in enumerate(rows, start=2):
-        out.write(f'<row r="{n}">' + "".join(_cell_xml(f"{l}{n}", v) for l, v in zip(letters, row)) + "</row>")
-    out.write("</sheetData></worksheet>")
+    out = io.BytesIO()
+    out.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>')
+    out.write(f'<worksheet xmlns="{_NS["m"]}"><sheetData>'.encode())
+    for n, row in enumerate(itertools.chain([columns], rows), start=1):
+        cells = "".join(_cell_xml(f"{l}{n}", v) for l, v in zip(letters, row))
+        out.write(f'<row r="{n}">{cells}</row>'.encode())
+    out.write(b"</sheetData></worksheet>")
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr(
@@ -439,7 +443,7 @@ def workbook_bytes(columns: list[str], rows) -> bytes:
             '<cellStyleXfs count="1"><xf numFmtId="0"/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0"/>'
             '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>',
         )
-        zf.writestr("xl/worksheets/sheet1.xml", out.getvalue())
+        zf.writestr("xl/worksheets/sheet1.xml", out.getbuffer())
     return buf.getvalue()
 
 

@@ -1,6 +1,7 @@
 """Workbook writer and reader: exact round trips and unreadable files."""
 
 import os
+import tracemalloc
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def test_sheet_round_trip_of_odd_values():
     assert got == ODD_TEXTS
 
 
+def test_written_sheet_is_held_once():
+    texts = [("x" * 1000,)] * 5000
+    tracemalloc.start()
+    wb.workbook_bytes(["text"], texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * 1000 * 5000
+
+
 def test_write_then_read(spark, scratch_dir):
     rows = [(f"dir{i % 2}/book_{i % 3}.xlsx", i, f"r{i}", t) for i, t in enumerate(ODD_TEXTS * 3)]
     df = spark.createDataFrame(rows, "src string, n long, name string, text string")
