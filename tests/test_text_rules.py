@@ -181,3 +181,19 @@ def test_layout_rules_accept_any_white_space_and_line_end(spark):
 def test_spaces_in_classes_and_escapes_stay():
     assert to_java(r"a b[ $\]]c\ d\s e\$").pattern == r"(?Umd)a\sb[ $\]]c\sd\s\se\$"
     assert to_java("a b$", exact=True).pattern == "(?Umd)a b$"
+
+
+def test_rule_set_reads_a_text_once_and_matches_single_rules(spark):
+    # Made-up lines with the white space and control characters that regex dialects treat differently.
+    texts = [
+        None, "", "\x1c검 사 : a\x1f\r\n검\u3000체\x85: b \n", "등록번호\xa0:\x1c12345678", "검 체 :◎ 육 안 소 견\nx\n ◎ 병 리 진 단\ny\n결과 입력 : 가",
+        "등록번호 : 12345678\n등록번호 : 87654321\n", "결과 입력 :\u2003가나\n병리전문의 : 다라/마바  \n",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "row_id int, text string")
+    rules = site_rules()
+    whole = st.structure_reports(df, "text", rules, stats=True, clean=False)
+    single = st.strip_boilerplate(df, "text", rules.removals, "residual")
+    for rule in rules.fields:
+        single = st.extract_rule(single, "residual", rule, f"extracted_{rule.key}", stats=True)
+    assert whole.orderBy("row_id").collect() == single.select(*whole.columns).orderBy("row_id").collect()
+    assert "regexp" not in whole.select("residual")._jdf.queryExecution().optimizedPlan().toString()
