@@ -3,19 +3,24 @@
 A policy map says, per target field, which method protects it.  The map is
 resolved while the plan is built, so each protected column becomes one
 expression in a single projection.  Only serial numbers add a shuffle (they
-need a global order); format-preserving tokens and HMACs run as JVM
-expressions against key material joined in from a broadcast one-row table.
+need a global order).  Format-preserving tokens are computed over batches of
+rows; HMACs run as JVM expressions against key material joined in from a
+broadcast one-row table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates
-from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many
+from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt
+from ..functions.ff3_batch import encrypt_values
 from ..functions.hashing import HmacKey, hmac_sha256_hex
 from ..functions.hashing import detach as detach_hmac
 from ..functions.ids import drop_float_suffix, pad_id
@@ -110,21 +115,24 @@ def tokenize(df: DataFrame, columns: dict[str, str], cipher: Cipher) -> DataFram
         padded, hy = _fpe_input(F.col(c), kind == "numeric")
         staged[f"__fpe_in_{c}"] = padded
         staged[f"__fpe_hy_{c}"] = hy
-    out = cipher.attach(df.withColumns(staged))
-    # Columns over one alphabet share one AES call per round (a workbook twin
-    # rides along with its extracted field).
-    tokens: dict[str, Column] = {}
-    for kind, alphabet in (("numeric", DIGITS), ("alphanumeric", ALPHANUMERIC)):
-        group = [c for c, k in columns.items() if (k == "numeric") == (kind == "numeric")]
-        if len(group) == 1:
-            tokens[f"__fpe_tok_{group[0]}"] = ff3_encrypt(f"__fpe_in_{group[0]}", alphabet)
-        elif group:
-            out = out.withColumn(f"__fpe_many_{kind}", ff3_encrypt_many([f"__fpe_in_{c}" for c in group], alphabet))
-            for j, c in enumerate(group, start=1):
-                tokens[f"__fpe_tok_{c}"] = F.element_at(F.col(f"__fpe_many_{kind}"), j)
-    out = out.withColumns(tokens)
-    out = out.withColumns({c: _with_hyphen(F.col(f"__fpe_tok_{c}"), F.col(f"__fpe_hy_{c}")) for c in columns})
-    return detach(out).select(*order)
+    # One call for all columns: a value that a row holds twice (a workbook twin) is encrypted once.
+    alphabets = [DIGITS if kind == "numeric" else ALPHANUMERIC for kind in columns.values()]
+    encrypt = F.arrow_udf(_batch_tokens(alphabets, cipher), ", ".join(f"t{i} string" for i in range(len(columns))))
+    out = df.withColumns(staged).withColumn("__fpe_tok", encrypt(*[F.col(f"__fpe_in_{c}") for c in columns]))
+    tokens = {c: _with_hyphen(F.col(f"__fpe_tok.t{i}"), F.col(f"__fpe_hy_{c}")) for i, c in enumerate(columns)}
+    return out.withColumns(tokens).select(*order)
+
+
+def _batch_tokens(alphabets: list[str], cipher: Cipher) -> Callable[..., pa.Array]:
+    def tokens(*columns):
+        values, found = [c.to_pylist() for c in columns], {}
+        for alphabet in set(alphabets):
+            mine = chain.from_iterable(v for v, a in zip(values, alphabets, strict=True) if a == alphabet)
+            found[alphabet] = encrypt_values(mine, alphabet, cipher)
+        out = [pa.array(map(found[a].get, v), pa.string()) for v, a in zip(values, alphabets, strict=True)]
+        return pa.StructArray.from_arrays(out, names=[f"t{i}" for i in range(len(out))])
+
+    return tokens
 
 
 def detokenize(df: DataFrame, column: str, out_col: str, cipher: Cipher, alphabet: str = DIGITS) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many, max_length, _tweak_halves
+from reportforge.functions.ff3_batch import aes_blocks, encrypt_values
 from reportforge.functions.hashing import HmacKey
 from reportforge.operators import deidentify as deid
 from reportforge.operators.ordinal import serial_numbers, with_ordinal
@@ -110,6 +111,23 @@ def test_batched_columns_match_single_tokens(spark):
         assert list(r["n"]) == [r["t1"], r["t2"]]
 
 
+def test_batch_tokens_match_single_tokens(spark):
+    rng, cipher = random.Random(6), Cipher(FF31_KEY, FF31_TWEAK)
+    for alphabet, longest in ((DIGITS, 57), (ALPHANUMERIC, 33)):
+        values = ["".join(rng.choice(alphabet) for _ in range(n)) for n in range(1, longest + 1)]
+        values += [None, "", "12-4", values[7], "0" * 8]
+        tokens = encrypt_values(values, alphabet, cipher)
+        assert [tokens.get(v) for v in values] == _enc(spark, cipher, values, alphabet)
+
+
+def test_batch_encrypts_as_spark_does(spark):
+    blocks = random.Random(7).randbytes(160)
+    for size in (16, 24, 32):
+        key = bytes(range(size))
+        whole = spark.sql("SELECT aes_encrypt(:b, :key, 'ECB', 'PKCS')", {"b": blocks, "key": key}).first()[0]
+        assert aes_blocks(blocks, key) == bytes(whole[:160])
+
+
 def test_bad_symbols_give_null(spark):
     assert _enc(spark, Cipher(FF31_KEY, FF31_TWEAK), ["12a45678", None, "1"]) == [None, None, None]
 
