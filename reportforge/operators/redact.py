@@ -10,21 +10,27 @@ match (the label) stays.  Each rule is rewritten once on the driver as
   text from the gaps (``split``) and the rewritten matches, all with array
   functions inside the row.
 
-No Python runs and no row leaves its partition, except for serial numbers,
-which need the global order of the matching rows.
+Those serve a single rule.  A list of rules would read the text several times for each, so
+:func:`edit_in_text` runs it over batches of texts that are decoded once.
+
+No row leaves its partition, except for serial numbers, which need the global order of the
+matching rows.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, _feistel, detach
-from ..functions.text import to_java
+from ..functions.ff3_batch import encrypt_values
+from ..functions.text import to_java, to_python
 from .ordinal import serial_text, with_ordinal
 
 
@@ -34,6 +40,7 @@ class SplitRule:
     pre: int
     value: int
     post: int
+    python: str  # the same for Python's ``re``
 
 
 def _group_span(pattern: str, name: str) -> tuple[int, int]:
@@ -72,7 +79,8 @@ def split_rule(pattern: str, group: str | None = None, multiline: bool = True, e
     s, e = _group_span(pattern, name)
     wrapped = f"(?P<pre>{pattern[:s]}){pattern[s:e]}(?P<post>{pattern[e:]})"
     idx = re.compile(wrapped).groupindex
-    return SplitRule(to_java(wrapped, multiline, exact).pattern, idx["pre"], idx[name], idx["post"])
+    spark_pattern, python = to_java(wrapped, multiline, exact).pattern, to_python(wrapped, multiline, exact)
+    return SplitRule(spark_pattern, idx["pre"], idx[name], idx["post"], python)
 
 
 def _escape_replacement(s: str) -> str:
@@ -207,3 +215,88 @@ def serial_in_text(
 
 
 ALPHABETS = {"fpe_numeric": DIGITS, "fpe_alphanumeric": ALPHANUMERIC}
+
+
+@dataclass(frozen=True)
+class Edit:
+    """Every value of ``rule`` is replaced by ``method``; ``first_col`` receives the first token."""
+
+    rule: SplitRule
+    method: str
+    mask: str | None = None
+    first_col: str | None = None
+
+
+def _age_group(age: str, width: int) -> str | None:
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", age.strip()):
+        return None
+    return str(math.floor(float(age) / width) * width)
+
+
+def _age_to_10year_group(age: str) -> str | None:
+    group = _age_group(age, 100)
+    return group and group.rjust(2, "0")
+
+
+# As the column functions of the same names.
+_NEW_VALUE = {
+    "year_to_january_first": lambda date: f"{date[:4]}-01-01",
+    "month_to_first_day": lambda date: f"{date[:7]}-01",
+    "age_to_5year_group": lambda age: _age_group(age, 10),
+    "age_to_10year_group": _age_to_10year_group,
+}
+
+
+def _tokens(values: set[str], alphabet: str, cipher: Cipher) -> dict[str, str]:
+    """Tokens as :func:`token_values` makes them."""
+    padded = {v: v.replace("-", "").rjust(8, "0") for v in values}
+    found, out = encrypt_values(padded.values(), alphabet, cipher), {}
+    for value, symbols in padded.items():
+        if token := found.get(symbols):
+            hyphen = value.find("-")
+            out[value] = token if hyphen < 0 else f"{token[:hyphen]}-{token[hyphen:]}"
+    return out
+
+
+def edit_in_text(df: DataFrame, text_col: str, edits: list[Edit], cipher: Cipher) -> DataFrame:
+    """Apply the edits in order, each to the text that the one before it left.
+
+    Does for many rules what :func:`mask_in_text`, :func:`replace_each_value` and
+    :func:`tokenize_in_text` do for one.
+    """
+    for e in edits:
+        if e.method not in {"masking", *ALPHABETS, *_NEW_VALUE}:
+            raise ValueError(f"policy {e.method!r} has no in-text form")
+    firsts = [i for i, e in enumerate(edits) if e.first_col]
+    schema = ", ".join(["text string", *[f"first_{i} string" for i in firsts]])
+    out = df.withColumn("__edited", F.arrow_udf(_editor(edits, cipher), schema)(F.col(text_col)))
+    cols = {text_col: F.col("__edited.text")} | {edits[i].first_col: F.col(f"__edited.first_{i}") for i in firsts}
+    return out.withColumns(cols).drop("__edited")
+
+
+def _editor(edits: list[Edit], cipher: Cipher) -> Callable[[pa.Array], pa.Array]:
+    def run(texts):
+        now, columns = texts.to_pylist(), {}
+        for i, e in enumerate(edits):
+            find, group = re.compile(e.rule.python).finditer, e.rule.value
+            spans = [[m.span(group) for m in find(text)] if text else [] for text in now]
+            values = {text[a:b] for text, found in zip(now, spans, strict=True) for a, b in found}
+            if e.method == "masking":
+                new = dict.fromkeys(values, e.mask or "")
+            elif e.method in ALPHABETS:
+                new = _tokens(values, ALPHABETS[e.method], cipher)
+            else:
+                new = {v: changed for v in values if (changed := _NEW_VALUE[e.method](v)) is not None}
+            if e.first_col:
+                first = [new.get(text[slice(*found[0])]) if found else None for text, found in zip(now, spans, strict=True)]
+                columns[f"first_{i}"] = pa.array(first, pa.string())
+            for row, found in enumerate(spans):
+                if found:
+                    text, parts, end = now[row], [], 0
+                    for a, b in found:
+                        parts += [text[end:a], new.get(text[a:b], text[a:b])]
+                        end = b
+                    now[row] = "".join(parts) + text[end:]
+        return pa.StructArray.from_arrays([pa.array(now, pa.string()), *columns.values()], names=["text", *columns])
+
+    return run

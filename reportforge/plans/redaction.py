@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import age_to_5year_group, age_to_10year_group
 from ..functions.ff3 import Cipher
 from ..functions.text import java, nonblank_or_null, trim_ws
 from ..operators import redact as rd
@@ -99,41 +98,28 @@ def _redact_labelled(
     ``labelled`` has the patterns of fields whose column rule does not fit.  The first token or
     serial number of a field in ``copies`` is kept as ``<field>_deid``.
     """
+    edits: list[rd.Edit] = []
     for rule in site_rules().fields:
         p = policies.get(rule.key)
         if p is None or not p.applies:
             continue
         patterns = [rd.split_rule(r, exact=exact) for r in labelled.get(rule.key, (rule.pattern,))]
-        sr = patterns[0]
         copy_col = f"{rule.key}_deid" if rule.key in copies else None
-        if p.method in rd.ALPHABETS:
-            df = df.drop(copy_col) if copy_col else df
-            df = rd.tokenize_in_text(df, "text", sr, cipher, rd.ALPHABETS[p.method], first_col=copy_col)
-        elif p.method == "serial_number":
+        if p.method == "serial_number":
             df = df.drop(copy_col) if copy_col else df
             # Serial numbering reads its input twice (matching rows, then the
-            # join back).  Staging the text so far runs the chain above once,
-            # and keeps the match filter from being pushed down through (and
-            # inlining) every earlier rewrite.  The stage still holds
-            # identifiers, so it goes to the stage area, not the release.
+            # join back).  Staging the text so far runs the edits above once.
+            # The stage still holds identifiers, so it goes to the stage area,
+            # not the release.
             path = new_stage_path(df.sparkSession, "redaction_partial")
-            df.write.parquet(path)
-            df = df.sparkSession.read.parquet(path)
-            df = rd.serial_in_text(df, "text", sr, "row_id", first_col=copy_col)
+            rd.edit_in_text(df, "text", edits, cipher).write.parquet(path)
+            df, edits = df.sparkSession.read.parquet(path), []
+            df = rd.serial_in_text(df, "text", patterns[0], "row_id", first_col=copy_col)
         elif p.method == "masking":
-            for pattern in patterns:
-                df = df.withColumn("text", rd.mask_in_text(F.col("text"), pattern, p.mask or ""))
-        elif p.method == "year_to_january_first":
-            df = rd.replace_each_value(df, "text", sr, rd.year_first_values)
-        elif p.method == "month_to_first_day":
-            df = rd.replace_each_value(df, "text", sr, rd.month_first_values)
-        elif p.method == "age_to_5year_group":
-            df = rd.replace_each_value(df, "text", sr, lambda ages: F.transform(ages, age_to_5year_group))
-        elif p.method == "age_to_10year_group":
-            df = rd.replace_each_value(df, "text", sr, lambda ages: F.transform(ages, age_to_10year_group))
+            edits += [rd.Edit(pattern, p.method, p.mask) for pattern in patterns]
         else:
-            raise ValueError(f"policy {p.method!r} has no in-text form")
-    return df
+            edits.append(rd.Edit(patterns[0], p.method, first_col=copy_col if p.method in rd.ALPHABETS else None))
+    return rd.edit_in_text(df, "text", edits, cipher)
 
 
 def redact_text(spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> DataFrame:

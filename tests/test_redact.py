@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from reportforge.functions.dates import age_to_10year_group
 from reportforge.functions.ff3 import Cipher
 from reportforge.operators import redact as rd
 from reportforge.plans import redaction
@@ -94,6 +95,25 @@ def test_in_text_tokens_equal_column_tokens(spark):
     assert each[1].endswith(f"재검 등록번호 : {tok[2]}")
 
 
+def test_edits_together_match_single_rules_without_reading_the_text_for_each(spark):
+    # Made-up values: hyphens, digits of another script, a day that does not exist.
+    texts = [*TEXTS, (5, "등록번호 : 12-34\n결 과 일 : 2031-02-31\n나이 : ٣\n나이 : 103"), (6, "")]
+    df = spark.createDataFrame(texts, "row_id long, text string")
+    pid, date = rd.split_rule(r"등록번호\s*:\s*(?P<pid>[0-9-]+)"), rd.split_rule(r"결 과 일\s*:\s*(?P<d>\d{4}-\d{2}-\d{2})")
+    age, name = rd.split_rule(r"나이\s*:(?:[^/\n]*/)?\s*(?P<age>\d{1,3})"), rd.split_rule(r"환 자 명\s*:\s*(?P<pname>[가-힣]+)")
+    edits = [
+        rd.Edit(pid, "fpe_numeric", first_col="first"), rd.Edit(date, "month_to_first_day"),
+        rd.Edit(age, "age_to_10year_group"), rd.Edit(name, "masking", "$1\\O"),
+    ]
+    together = rd.edit_in_text(df, "text", edits, CIPHER)
+    single = rd.tokenize_in_text(df, "text", pid, CIPHER, first_col="first")
+    single = rd.replace_each_value(single, "text", date, rd.month_first_values)
+    single = rd.replace_each_value(single, "text", age, lambda ages: F.transform(ages, age_to_10year_group))
+    single = single.withColumn("text", rd.mask_in_text(F.col("text"), name, "$1\\O"))
+    assert together.orderBy("row_id").collect() == single.select(*together.columns).orderBy("row_id").collect()
+    assert "regexp" not in together._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_identifier_stays_in_redacted_reports(spark, sf0001):
     def labelled(label, value, text):
         return re.findall(rf"{label}\s*:\s*{value}", text)
