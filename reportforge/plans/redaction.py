@@ -149,13 +149,13 @@ def deidentify_sections(spark: SparkSession, data_dir: str, cipher: Cipher | Non
         LABELLED_RULES | {"gross_pathologist": NAME_RULES[2:]},
         exact=False,
     )
-    cut = lambda column, name: nonblank_or_null(trim_ws(F.regexp_extract(column, java(REPORT_SECTIONS[name]), 1)))
-    sections = {f"{name}_raw": cut("raw", name) for name in REPORT_SECTIONS}
-    sections |= {f"{name}_deid": cut("text", name) for name in REPORT_SECTIONS}
-    named = st.clean_gross_findings(sections["gross_findings_deid"])
-    sections["gross_findings_deid"] = nonblank_or_null(trim_ws(named))
+    for column, suffix in (("raw", "raw"), ("text", "deid")):
+        redacted = st.first_captures(redacted, column, {f"{name}_{suffix}": p for name, p in REPORT_SECTIONS.items()})
+    named = st.clean_gross_findings(F.col("gross_findings_deid"))
+    redacted = redacted.withColumn("gross_findings_deid", nonblank_or_null(trim_ws(named)))
+    sections = [f"{name}_{suffix}" for suffix in ("raw", "deid") for name in REPORT_SECTIONS]
     path = new_stage_path(spark, "report_sections")
-    redacted.select("row_id", *[c.alias(name) for name, c in sections.items()]).write.parquet(path)
+    redacted.select("row_id", *sections).write.parquet(path)
     staged = spark.read.parquet(path)
     staged.select(*[c for c in sections if c.endswith("_deid")]).write.parquet(new_output_path(spark, "release", "sections"))
     return staged

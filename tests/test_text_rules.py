@@ -197,3 +197,10 @@ def test_rule_set_reads_a_text_once_and_matches_single_rules(spark):
         single = st.extract_rule(single, "residual", rule, f"extracted_{rule.key}", stats=True)
     assert whole.orderBy("row_id").collect() == single.select(*whole.columns).orderBy("row_id").collect()
     assert "regexp" not in whole.select("residual")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_first_captures_leave_the_text_and_read_it_once(spark):
+    df = spark.createDataFrame([(1, "a: x \na: y\nb:\u3000\n"), (2, "c"), (3, None)], "id int, text string")
+    out = st.first_captures(df, "text", {"a": r"^a:(?P<a>.*)$", "b": r"b:(?P<b>[^\n]*)"})
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "a: x \na: y\nb:\u3000\n", "x", None), (2, "c", None, None), (3, None, None, None)]
+    assert "regexp_extract" not in out._jdf.queryExecution().optimizedPlan().toString()
