@@ -51,12 +51,15 @@ def add_columns(
     fields: str,
     worker: Callable[[], Callable[[pa.Array], list[pa.Array]]],
     keep: list[str] | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Append columns computed from one source column, an Arrow batch at a time.
 
     ``worker`` runs once per task and returns the function that turns a batch of
     ``source`` into one array per field.  ``keep`` names the columns of ``df`` to
     carry along (all by default); one that has the name of a new field is replaced.
+    With ``rows``, a batch is worked on and handed over in parts of so many rows, which
+    bounds what a task holds beside the batch itself.
     """
     new = StructType.fromDDL(fields)
     kept = other_columns(df.select(*map(quoted, df.columns if keep is None else keep)), *new.names)
@@ -66,6 +69,8 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = worker()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *work(batch.columns[-1])], names=schema.names)
+            for start in range(0, len(batch), rows or max(1, len(batch))):
+                part = batch.slice(start, rows)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.columns[-1])], names=schema.names)
 
     return df.select(*map(quoted, kept), value.alias("__source")).mapInArrow(run, schema)

@@ -72,17 +72,23 @@ class Pieces:
         spaced = pc.match_substring_regex(lined, "^ |  | $|^$")
         words = pc.split_pattern(lined.filter(pc.invert(spaced)), " ")
         distinct = words.flatten().dictionary_encode()
-        entries = distinct.dictionary.to_pylist()
-        spelled = zip(entries, self.model.encode(entries, num_threads=1), strict=True)
-        # What follows a line feed has no space before it, though the model puts one there.
-        known = pa.array([ids[1:] if word[:1] == "\n" else ids for word, ids in spelled], _IDS)
-        ids = known.take(distinct.indices)
+        ids = self._spell(distinct.dictionary).take(distinct.indices)
         joined = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
         apart = spaced.to_numpy(zero_copy_only=False)
         places = np.argsort(np.argsort(apart, kind="stable"))
         whole = self._encode_whole(texts.filter(spaced))
         return pa.concat_arrays([joined, whole]).take(pa.array(places))
 
+    def _spell(self, words: pa.Array, at_once: int = 4000) -> pa.ListArray:
+        """Ids of distinct words; only ``at_once`` of them are held as Python objects."""
+        parts = []
+        for start in range(0, max(1, len(words)), at_once):
+            entries = words.slice(start, at_once).to_pylist()
+            spelled = zip(entries, self.model.encode(entries, num_threads=1), strict=True)
+            # What follows a line feed has no space before it, though the model puts one there.
+            parts.append(pa.array([ids[1:] if word[:1] == "\n" else ids for word, ids in spelled], _IDS))
+        return pa.concat_arrays(parts)
+
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(self.model.encode(texts.to_pylist(), num_threads=1), _IDS)
 
@@ -223,14 +229,9 @@ def _ordinary(docs: DataFrame, text: str, model: bytes, keep: list[str]) -> Data
     def worker() -> Callable[[pa.Array], list[pa.Array]]:
         pieces = Pieces(model)
 
-        def encode_batch(texts: pa.Array) -> list[pa.Array]:
-            # Slices bound what the words of a batch take in memory.
-            slices = (texts.slice(i, 1500) for i in range(0, max(1, len(texts)), 1500))
-            return [pa.concat_arrays([pieces.encode(pc.fill_null(part, "")) for part in slices])]
-
-        return encode_batch
+        return lambda texts: [pieces.encode(pc.fill_null(texts, ""))]
 
-    return add_columns(docs, text, "ids array<int>", worker, keep)
+    return add_columns(docs, text, "ids array<int>", worker, keep, rows=1000)
 
 
 def _giant(docs: DataFrame, text: str, model: bytes, keep: list[str], chunk: int) -> DataFrame:
@@ -372,16 +373,12 @@ def decode(
             for i, p in enumerate(pieces)
         ]
 
-        def texts_of(rows: pa.Array) -> pa.Array:
+        def texts(rows: pa.Array) -> list[pa.Array]:
             ends = rows.offsets.to_pylist()
             parts = table[rows.values.to_numpy(zero_copy_only=False)[ends[0] : ends[-1]]].tolist()
             whole = (b"".join(parts[a - ends[0] : b - ends[0]]) for a, b in zip(ends, ends[1:], strict=False))
-            return pa.array([t.removeprefix(b" ").decode(errors="replace") for t in whole], pa.string())
-
-        def texts(rows: pa.Array) -> list[pa.Array]:
-            # Slices bound what the pieces of a batch take in memory.
-            return [pa.concat_arrays([texts_of(rows.slice(i, 500)) for i in range(0, max(1, len(rows)), 500)])]
+            return [pa.array([t.removeprefix(b" ").decode(errors="replace") for t in whole], pa.string())]
 
         return texts
 
-    return add_columns(encoded, ids, "decoded string", worker, keep)
+    return add_columns(encoded, ids, "decoded string", worker, keep, rows=500)

@@ -4,9 +4,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from reportforge.llm import decontamination, language, packing, pieces, toxicity
+from reportforge.llm.corpus import add_columns
 
 
 def _rows(df, *columns):
@@ -58,6 +60,20 @@ def test_encoding_equals_the_library(spark, odd_docs, model_file):
         assert all(r["decoded"] == (r["text"] or "") for r in pieces.decode(encoded, model_file).collect())
 
 
+def test_batches_are_worked_on_in_parts(spark, model_file):
+    sizes = lambda: lambda ids: [pa.array([len(ids)] * len(ids), pa.int64())]
+    rows = add_columns(spark.range(0, 5, 1, 1), "id", "n long", sizes, rows=2).collect()
+    assert [tuple(r) for r in rows] == [(0, 2), (1, 2), (2, 2), (3, 2), (4, 1)]
+
+    # Made-up words: more of them, and more texts, than are worked on at once.
+    texts = [f"word{i} and {i * 7919} more\nof{i}" for i in range(2500)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    library = SentencePieceProcessor(model_file=model_file)
+    decoded = pieces.decode(pieces.encode(docs, model_file), model_file).collect()
+    assert [r["ids"] for r in decoded] == [library.encode(t or "") for t in texts]
+    assert [r["decoded"] for r in decoded] == [t or "" for t in texts]
+
+
 def test_packing_loses_no_token(spark):
     rng = random.Random(1)
     docs = [(i, [rng.randrange(1, 9) for _ in range(n)]) for i, n in enumerate([0, 1, 5, 8, 9, 40, 3, 3, 7])]
