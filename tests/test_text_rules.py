@@ -204,3 +204,11 @@ def test_first_captures_leave_the_text_and_read_it_once(spark):
     out = st.first_captures(df, "text", {"a": r"^a:(?P<a>.*)$", "b": r"b:(?P<b>[^\n]*)"})
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "a: x \na: y\nb:\u3000\n", "x", None), (2, "c", None, None), (3, None, None, None)]
     assert "regexp_extract" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_white_space_before_a_rule_goes_with_its_match(spark):
+    # The second rule has an alternative, so it is tried as it stands.
+    rules = RuleSet((), (Rule("code", r"\s*Code\s*:\s*(?P<code>[A-Z]+)"), Rule("kind", r"\s*(?P<kind>old|new)")))
+    df = spark.createDataFrame([("a \n\u3000Code: X  \tCode:Y \n new b",), ("Code",), (None,)], "text string")
+    out = st.structure_reports(df, "text", rules).select("extracted_code", "extracted_kind", "residual").collect()
+    assert [tuple(r) for r in out] == [("X", "new", "a b"), (None, None, "Code"), (None, None, None)]
