@@ -283,11 +283,13 @@ def audit_rows(covered: list[tuple[str, str]], measured: dict[str, int]) -> list
 AUDIT_SCHEMA = "column_name string, policy string, n_rows long, n_null_in long, n_changed long"
 
 
-def _contains_in(column: str):
-    def check(v: Column) -> Column:
-        return F.instr(F.col(column), v) > 0
+def _contained_in(text: Column) -> Callable[[Column], Column]:
+    return lambda v: F.instr(text, v) > 0
 
-    return check
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def leaking_columns(df: DataFrame, policies: dict[str, Policy], released: list[str], min_length: int = 3) -> Column:
@@ -305,7 +307,10 @@ def leaking_columns(df: DataFrame, policies: dict[str, Policy], released: list[s
     if not sources:
         return F.array().cast("array<string>")
     protected = F.filter(F.array(*sources), lambda v: v.isNotNull() & (F.length(v) >= min_length))
-    return F.array_compact(F.array(*[F.when(F.exists(protected, _contains_in(c)), c) for c in released]))
+    # Few values appear anywhere in the row, and only those are looked for column by column.
+    appearing = _once(F.concat_ws("\n", *released), lambda row: F.filter(protected, _contained_in(row)))
+    leaks = lambda found: F.array(*[F.when(F.exists(found, _contained_in(F.col(c))), c) for c in released])
+    return F.array_compact(_once(appearing, leaks))
 
 
 def rare_groups(release: DataFrame, columns: list[str], person: str, k: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks of workbook values against the values extracted from the report."""
 
+from reportforge.operators import deidentify as deid
 from reportforge.operators import validate as val
 
 
@@ -24,3 +25,12 @@ def test_twins_agree_when_written_alike_or_alike_once_normalized(spark):
     ]
     dropped = {r["column_name"]: r["dropped"] for r in val.prune_verified(df, ["result_date"]).collect()}
     assert dropped == {"residual": True, "extracted_result_date": False}
+
+
+def test_leaks_are_found_column_by_column(spark):
+    policies = {"id": deid.Policy("anonymization", "masking", "O"), "name": deid.Policy("anonymization", "masking", "O")}
+    # Made-up values; "34\nab" appears only where two cells meet, and "ab" is too short.
+    rows = [("1234", "ab", "x1234", "1234", None), ("34\nab", None, "1234", "abc", "c"), (None, "한글이", "", None, "(한글이)")]
+    df = spark.createDataFrame(rows, "__in_extracted_id string, __in_extracted_name string, a string, b string, c string")
+    leaks = df.select(deid.leaking_columns(df, policies, ["a", "b", "c"]).alias("leaks"))
+    assert [r["leaks"] for r in leaks.collect()] == [["a", "b"], [], ["c"]]
