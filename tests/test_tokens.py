@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from reportforge.functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt, ff3_encrypt, ff3_encrypt_many, max_length, _tweak_halves
-from reportforge.functions.ff3_batch import aes_blocks, encrypt_values
+from reportforge.functions.ff3_batch import _encrypt_long, aes_blocks, encrypt_values
 from reportforge.functions.hashing import HmacKey
 from reportforge.operators import deidentify as deid
 from reportforge.operators.ordinal import serial_numbers, with_ordinal
@@ -120,6 +120,14 @@ def test_batch_tokens_match_single_tokens(spark):
         assert [tokens.get(v) for v in values] == _enc(spark, cipher, values, alphabet)
 
 
+def test_short_values_get_the_tokens_of_plain_integer_arithmetic():
+    rng, cipher = random.Random(4), Cipher(FF31_KEY, FF31_TWEAK)
+    for alphabet in (DIGITS, ALPHANUMERIC):
+        for n in range(2, 21):
+            values = [alphabet[0] * n, alphabet[-1] * n, *("".join(rng.choices(alphabet, k=n)) for _ in range(20))]
+            assert encrypt_values(values, alphabet, cipher) == _encrypt_long(values, alphabet, cipher)
+
+
 def test_batch_encrypts_as_spark_does(spark):
     blocks = random.Random(7).randbytes(160)
     for size in (16, 24, 32):
