@@ -212,3 +212,13 @@ def test_white_space_before_a_rule_goes_with_its_match(spark):
     df = spark.createDataFrame([("a \n\u3000Code: X  \tCode:Y \n new b",), ("Code",), (None,)], "text string")
     out = st.structure_reports(df, "text", rules).select("extracted_code", "extracted_kind", "residual").collect()
     assert [tuple(r) for r in out] == [("X", "new", "a b"), (None, None, "Code"), (None, None, None)]
+
+
+def test_page_headers_are_looked_for_only_where_the_institution_can_be(spark):
+    header, footer = pathology_rules("^[가-힣]+ 병리과").removals[2:4]
+    assert header.holds == footer.holds == "병리과"
+    assert {r.holds for site in ("^병원|의원", "^병리과[0-9]") for r in pathology_rules(site).removals} == {""}
+    # A made-up report.
+    df = spark.createDataFrame([("a\n가나 병리과\nx\n검 체 : y\nb",), ("a\n가나 외과\nb",), (None,)], "text string")
+    left = st.strip_boilerplate(df, "text", (header, footer)).collect()
+    assert [r["text"] for r in left] == ["a\nb", "a\n가나 외과\nb", None]
