@@ -222,3 +222,11 @@ def test_page_headers_are_looked_for_only_where_the_institution_can_be(spark):
     df = spark.createDataFrame([("a\n가나 병리과\nx\n검 체 : y\nb",), ("a\n가나 외과\nb",), (None,)], "text string")
     left = st.strip_boilerplate(df, "text", (header, footer)).collect()
     assert [r["text"] for r in left] == ["a\nb", "a\n가나 외과\nb", None]
+
+
+def test_filters_on_fields_do_not_run_the_rules_again(spark):
+    rules = RuleSet((), (Rule("code", r"Code: (?P<code>[A-Z]+)"),))
+    df = spark.createDataFrame([("Code: X",), ("none",)], "text string")
+    found = st.structure_reports(df, "text", rules).where("extracted_code is not null")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["extracted_code"] for r in found.collect()] == ["X"]
