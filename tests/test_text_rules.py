@@ -1,9 +1,12 @@
 """Rule compilation and the extract-then-consume semantics of structuring."""
 
+import time
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reportforge.functions.text import count_groups, is_blank, to_java, trim_ws
+from reportforge.functions.text import count_groups, delete_matches, is_blank, to_java, trim_ws
 from reportforge.operators import structure as st
 from reportforge.rules import Guard, Rule, RuleSet, pathology_rules
 
@@ -230,3 +233,29 @@ def test_filters_on_fields_do_not_run_the_rules_again(spark):
     found = st.structure_reports(df, "text", rules).where("extracted_code is not null")
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert [r["extracted_code"] for r in found.collect()] == ["X"]
+
+
+def test_line_starts_page_numbers_and_blocks_are_found_as_single_rules_find_them(spark):
+    # Made-up lines: fields within a line, after blank lines and twice, page numbers over two lines, unfinished blocks.
+    texts = [
+        "x 검 사 : a\n \n\u3000검 사 : b\nc", "\n 검 사 : a\r\n검 사 : b", "검 체 : a 검 체 : b\n", "a 조직병리 검사 결과지\n조직병리 검사 결과지",
+        "a 1\n/ 2 \nb 3 / 4\n12 / 3\n5/6/7", "1 / 2", " 1 / 2", "◎ 육 안 소 견\na\n\n b\n ◎ 병 리 진 단\nc\n◎ 병 리 진 단\n", "◎ 육 안 소 견\na\nb",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "row_id int, text string")
+    rules = site_rules()
+    whole = st.structure_reports(df, "text", rules, stats=True, clean=False)
+    single = df.withColumn("residual", F.col("text"))
+    for rule in rules.removals:
+        single = single.withColumn("residual", delete_matches(F.col("residual"), to_java(rule.pattern).pattern))
+    for rule in rules.fields:
+        single = st.extract_rule(single, "residual", rule, f"extracted_{rule.key}", stats=True)
+    assert whole.orderBy("row_id").collect() == single.select(*whole.columns).orderBy("row_id").collect()
+
+
+def test_a_wide_gap_does_not_slow_the_search_for_page_numbers():
+    # Trying the rule at each of the spaces would take the square of their number.
+    text = "a" + " " * 60_000 + "b  1 / 2"
+    start = time.perf_counter()
+    left = st._rule_runner(RuleSet(site_rules().removals, ()))(pa.array([text]))
+    assert left.field("text").to_pylist() == [text[:-7]]
+    assert time.perf_counter() - start < 2
