@@ -10,6 +10,7 @@ broadcast one-row table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -23,11 +24,13 @@ from ..functions.ff3 import ALPHANUMERIC, DIGITS, Cipher, detach, ff3_decrypt
 from ..functions.ff3_batch import encrypt_values
 from ..functions.hashing import HmacKey, hmac_sha256_hex
 from ..functions.hashing import detach as detach_hmac
-from ..functions.ids import drop_float_suffix, pad_id
-from ..functions.text import trim_ws
+from ..functions.ids import pad_id
+from ..functions.text import WHITE_SPACE
 from ..rules import METHODS, POLICIES
 from .ordinal import serial_numbers
 
+_WHOLE_FLOAT = re.compile(r"^([0-9]+)\.0+\Z")
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -79,15 +82,11 @@ def policies_from_table(policy_df: DataFrame) -> dict[str, Policy]:
 # ---------------------------------------------------------------- tokens
 
 
-def _fpe_input(c: Column, numeric: bool) -> tuple[Column, Column]:
-    """(padded symbols or null, 1-based offset of the first hyphen or 0)."""
-    t = drop_float_suffix(trim_ws(c)) if numeric else c
-    hy = F.coalesce(F.instr(t, "-"), F.lit(0))
-    d = F.replace(t, F.lit("-"), F.lit(""))
-    padded = F.lpad(d, F.greatest(F.length(d), F.lit(8)), "0")
+def _token_input(value: str, numeric: bool) -> tuple[str, int]:
+    """Symbols to encrypt, and the 1-based offset of the first hyphen or 0."""
     if numeric:
-        padded = F.when(d.rlike(r"^[0-9]+$"), padded)
-    return padded, hy
+        value = _WHOLE_FLOAT.sub(r"\1", value.strip(WHITE_SPACE))
+    return value.replace("-", "").rjust(8, "0"), value.find("-") + 1
 
 
 def _with_hyphen(token: Column, hy: Column) -> Column:
@@ -110,26 +109,25 @@ def tokenize(df: DataFrame, columns: dict[str, str], cipher: Cipher) -> DataFram
     if not columns:
         return df
     order = df.columns
-    staged = {}
-    for c, kind in columns.items():
-        padded, hy = _fpe_input(F.col(c), kind == "numeric")
-        staged[f"__fpe_in_{c}"] = padded
-        staged[f"__fpe_hy_{c}"] = hy
     # One call for all columns: a value that a row holds twice (a workbook twin) is encrypted once.
-    alphabets = [DIGITS if kind == "numeric" else ALPHANUMERIC for kind in columns.values()]
-    encrypt = F.arrow_udf(_batch_tokens(alphabets, cipher), ", ".join(f"t{i} string" for i in range(len(columns))))
-    out = df.withColumns(staged).withColumn("__fpe_tok", encrypt(*[F.col(f"__fpe_in_{c}") for c in columns]))
-    tokens = {c: _with_hyphen(F.col(f"__fpe_tok.t{i}"), F.col(f"__fpe_hy_{c}")) for i, c in enumerate(columns)}
-    return out.withColumns(tokens).select(*order)
+    encrypt = F.arrow_udf(_batch_tokens(list(columns.values()), cipher), ", ".join(f"t{i} string" for i in range(len(columns))))
+    out = df.withColumn("__tokens", encrypt(*[F.col(c).cast("string") for c in columns]))
+    return out.withColumns({c: F.col(f"__tokens.t{i}") for i, c in enumerate(columns)}).select(*order)
 
 
-def _batch_tokens(alphabets: list[str], cipher: Cipher) -> Callable[..., pa.Array]:
+def _batch_tokens(kinds: list[str], cipher: Cipher) -> Callable[..., pa.Array]:
     def tokens(*columns):
         values, found = [c.to_pylist() for c in columns], {}
-        for alphabet in set(alphabets):
-            mine = chain.from_iterable(v for v, a in zip(values, alphabets, strict=True) if a == alphabet)
-            found[alphabet] = encrypt_values(mine, alphabet, cipher)
-        out = [pa.array(map(found[a].get, v), pa.string()) for v, a in zip(values, alphabets, strict=True)]
+        for kind in set(kinds):
+            mine = set(chain.from_iterable(v for v, k in zip(values, kinds, strict=True) if k == kind)) - {None}
+            inputs = {v: _token_input(v, kind == "numeric") for v in mine}
+            token = encrypt_values((symbols for symbols, _ in inputs.values()), DIGITS if kind == "numeric" else ALPHANUMERIC, cipher)
+            found[kind] = {
+                v: f"{token[symbols][: hyphen - 1]}-{token[symbols][hyphen - 1 :]}" if hyphen else token[symbols]
+                for v, (symbols, hyphen) in inputs.items()
+                if symbols in token
+            }
+        out = [pa.array(map(found[k].get, v), pa.string()) for v, k in zip(values, kinds, strict=True)]
         return pa.StructArray.from_arrays(out, names=[f"t{i}" for i in range(len(out))])
 
     return tokens
@@ -212,23 +210,22 @@ def deidentify(
     if not policies:
         raise ValueError("empty policy set")
     covered = covered_columns(df, policies)
+    serial = [c for c, method in covered if method == "serial_number"]
+    if keep_inputs:
+        df = df.withColumns({f"__in_{c}": F.col(c) for c in serial})
+    if serial:
+        # First, so that the shuffle carries each value once and not also what becomes of it.
+        df = serial_numbers(df, serial, key, start=serial_start)
     if keep_inputs:
-        df = df.withColumns({f"__in_{c}": F.col(c) for c, _ in covered})
+        df = df.withColumns({f"__in_{c}": F.col(c) for c, _ in covered if c not in serial})
     scalar: dict[str, Column] = {}
     fpe_num: dict[str, str] = {}
     fpe_alnum: dict[str, str] = {}
     hashed: list[str] = []
-    serial_targets: list[list[str]] = []
     for target, p in policies.items():
-        if not p.applies:
-            continue
-        cols = target_columns(df, target)
-        if not cols:
-            continue
-        if p.method == "serial_number":
-            serial_targets.append(cols)
+        if not p.applies or p.method == "serial_number":
             continue
-        for c in cols:
+        for c in target_columns(df, target):
             if p.method == "fpe_numeric":
                 fpe_num[c] = "numeric"
             elif p.method == "fpe_alphanumeric":
@@ -253,9 +250,6 @@ def deidentify(
         if hmac_key is None:
             raise ValueError("hash policy needs an HMAC key")
         df = hash_ids(df, c, c, hmac_key)
-    if serial_targets:
-        flat = [c for cols in serial_targets for c in cols]
-        df = serial_numbers(df, flat, key, start=serial_start)
     return df
 
 
@@ -265,12 +259,14 @@ def audit_measures(covered: list[tuple[str, str]]) -> list[Column]:
     Need the ``__in_<column>`` inputs kept by :func:`deidentify`.  They can be observed while
     the table is written, so the audit costs no pass of its own.
     """
+    # ``count_if`` would add a column for each condition to every row.
+    number = lambda condition: F.count(F.when(condition, 1))
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c, _ in covered:
         inp, out = F.col(f"__in_{c}"), F.col(c)
         aggs += [
-            F.count_if(inp.isNull()).alias(f"{c}__null"),
-            F.count_if(~inp.eqNullSafe(out)).alias(f"{c}__changed"),
+            number(inp.isNull()).alias(f"{c}__null"),
+            number(~inp.eqNullSafe(out)).alias(f"{c}__changed"),
         ]
     return aggs
 
@@ -284,7 +280,7 @@ AUDIT_SCHEMA = "column_name string, policy string, n_rows long, n_null_in long,
 
 
 def _contained_in(text: Column) -> Callable[[Column], Column]:
-    return lambda v: F.instr(text, v) > 0
+    return lambda v: text.contains(v)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -2,11 +2,14 @@
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from reportforge.operators import deidentify as deid
 from reportforge.plans import pathology as P
 
 
@@ -92,3 +95,22 @@ def test_filters_on_the_stage_do_not_rerun_the_rule_chain(spark, data_root):
     assert regex_calls(staged) == 0
     assert regex_calls(lazy) > 25
     assert staged.count() == lazy.count()
+
+
+def test_generated_code_is_small_enough_to_be_compiled(run, spark, data_root):
+    # The JVM interprets methods of more than 8,000 bytes, which makes each row several times slower.
+    data_dir = os.path.join(data_root, "sf0.001")
+    policies, columns = P.load_policies(spark, data_dir), P.release_columns(P.site_rules())
+    released = P.deidentified_frame(run.structured, policies, keep_inputs=True)
+    measures = deid.audit_measures(deid.covered_columns(run.structured, policies))
+    work = released.observe(Observation(), *measures).select(*columns, deid.leaking_columns(released, policies, columns))
+    buf, adaptive = io.StringIO(), spark.conf.get("spark.sql.adaptive.enabled")
+    # An adaptive plan has no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with redirect_stdout(buf):
+            work.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
+    assert sizes and max(sizes) <= 8000
